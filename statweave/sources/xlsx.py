@@ -24,6 +24,15 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Executors run this module's parsers; shipping it by value means they need
 # only PySpark and pandas installed, not this package.
@@ -35,12 +44,6 @@ _NS_PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
 _M = "{%s}" % _NS_MAIN
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
-SHEET_SCHEMA = (
-    "file_id bigint, sheet_pos int, sheet string, "
-    "rows array<struct<row_idx: int, cells: array<struct<col_idx: int, text: string, number: double>>>>"
-)
-
-
 def _col_number(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -141,43 +144,98 @@ def _sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> list[dict]
     return rows
 
 
-def decode_workbook(content: bytes | None) -> list[tuple[int, str, list[dict]]]:
-    """Every sheet of one workbook as ``(sheet_pos, name, rows)``; unreadable files give none."""
+def decode_workbook(content: bytes | None, only_sheet: str | None = None) -> list[tuple[int, str, list[dict]]]:
+    """Sheets of one workbook as ``(sheet_pos, name, rows)``; unreadable files give none.
+
+    With ``only_sheet`` just the sheet of that exact name is decoded (if any).
+    """
     if not content:
         return []
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         sheets, shared = _sheet_parts(z)
+        if only_sheet is not None:
+            sheets = [(n, p) for n, p in sheets if n == only_sheet][:1]
+            if not sheets:
+                return []
         strings = _shared_strings(z, shared)
         return [
             (pos, name, _sheet_rows(z, part, strings) if part in z.namelist() else [])
             for pos, (name, part) in enumerate(sheets, start=1)
         ]
-    except (zipfile.BadZipFile, ET.ParseError, KeyError):
+    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError):
         return []
 
 
-def workbook_sheets(files: DataFrame, id_col: str = "file_id", content_col: str = "content") -> DataFrame:
-    """One row per sheet of every workbook: ``(file_id, sheet_pos, sheet, rows)``.
+_ROWS_TYPE = ArrayType(StructType([
+    StructField("row_idx", IntegerType()),
+    StructField("cells", ArrayType(StructType([
+        StructField("col_idx", IntegerType()),
+        StructField("text", StringType()),
+        StructField("number", DoubleType()),
+    ]))),
+]))
+
+
+def workbook_sheets(files: DataFrame, id_col: str = "file_id", content_col: str = "content",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per sheet of every workbook: ``(file_id, *keep, sheet_pos, sheet, rows)``.
 
     ``rows`` holds the stored rows in sheet order; each cell carries its 1-based
     column and either ``text`` (shared or inline string) or ``number``. Omitted
-    cells are absent. Only the two needed columns are shipped to Python.
+    cells are absent. Only the id, the bytes and ``keep`` go to Python.
+    """
+    src = files.select(files[id_col].cast("bigint").alias("file_id"), *keep, files[content_col].alias("content"))
+    out_schema = StructType(
+        [f for f in src.schema.fields if f.name != "content"]
+        + [StructField("sheet_pos", IntegerType()), StructField("sheet", StringType()),
+           StructField("rows", _ROWS_TYPE)]
+    )
+    passthrough = [f.name for f in src.schema.fields if f.name != "content"]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out: dict[str, list] = {n: [] for n in passthrough + ["sheet_pos", "sheet", "rows"]}
+            for rec in b.to_dict("records"):
+                for sheet_pos, name, sheet_rows in decode_workbook(rec["content"]):
+                    for n in passthrough:
+                        out[n].append(rec[n])
+                    out["sheet_pos"].append(sheet_pos)
+                    out["sheet"].append(name)
+                    out["rows"].append(sheet_rows)
+            yield pd.DataFrame(out, columns=list(out))
+
+    return src.mapInPandas(decode, out_schema)
+
+
+def named_sheet(files: DataFrame, sheet_col: str, id_col: str = "file_id", content_col: str = "content",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Exactly one row per workbook with the sheet named by its ``sheet_col`` value.
+
+    Returns ``(file_id, *keep, has_sheet, rows)``; ``has_sheet`` is false and
+    ``rows`` empty when the workbook has no sheet of that name. Sheets are
+    chosen by name, never by position, and the others are not decoded.
     """
+    src = files.select(
+        files[id_col].cast("bigint").alias("file_id"), *keep,
+        files[sheet_col].alias("wanted_sheet"), files[content_col].alias("content"),
+    )
+    passthrough = [f.name for f in src.schema.fields if f.name not in ("content", "wanted_sheet")]
+    out_schema = StructType(
+        [f for f in src.schema.fields if f.name in passthrough]
+        + [StructField("has_sheet", BooleanType()), StructField("rows", _ROWS_TYPE)]
+    )
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            ids, pos, names, rows = [], [], [], []
-            for fid, content in zip(b["file_id"], b["content"]):
-                for sheet_pos, name, sheet_rows in decode_workbook(content):
-                    ids.append(fid)
-                    pos.append(sheet_pos)
-                    names.append(name)
-                    rows.append(sheet_rows)
-            yield pd.DataFrame(
-                {"file_id": pd.array(ids, dtype="int64"), "sheet_pos": pd.array(pos, dtype="int32"),
-                 "sheet": pd.array(names, dtype=object), "rows": pd.Series(rows, dtype=object)}
-            )
-
-    src = files.select(files[id_col].cast("bigint").alias("file_id"), files[content_col].alias("content"))
-    return src.mapInPandas(decode, SHEET_SCHEMA)
+            out: dict[str, list] = {n: [] for n in passthrough + ["has_sheet", "rows"]}
+            for rec in b.to_dict("records"):
+                wanted = rec["wanted_sheet"]
+                found = decode_workbook(rec["content"], wanted) if wanted is not None else []
+                for n in passthrough:
+                    out[n].append(rec[n])
+                out["has_sheet"].append(bool(found))
+                out["rows"].append(found[0][2] if found else [])
+            yield pd.DataFrame(out, columns=list(out))
+
+    return src.mapInPandas(decode, out_schema)
