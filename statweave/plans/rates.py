@@ -33,14 +33,15 @@ FX_PREAMBLE_ROWS = 2
 FX_DATE_CELL, FX_UNITS_CELL, FX_VALUE_CELL = 0, 1, 2
 
 
-def page_tables(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
+def page_tables(spark: SparkSession, root: str, prefix: str | None = None,
+                pages: DataFrame | None = None) -> DataFrame:
     """Each distinct rate page once: ``(page_id, source_id, fetched_at, rows)``.
 
     Pages are parsed first and de-duplicated afterwards, so the exchange moves
     the compact parsed rows rather than raw HTML. Copies of a page are
     identical rows, so keeping either one is the same.
     """
-    pages = read_table(spark, root, "rate_pages")
+    pages = pages if pages is not None else read_table(spark, root, "rate_pages")
     if prefix is not None:
         pages = pages.where(F.col("source_id").startswith(prefix))
     parsed = first_table_rows(pages, keep=("source_id", "fetched_at"))
@@ -103,9 +104,9 @@ def _with_indicator(spark: SparkSession, root: str, rows: DataFrame) -> DataFram
     return rows.join(cat, "source_id", "left")
 
 
-def policy_rate_rows(spark: SparkSession, root: str) -> DataFrame:
+def policy_rate_rows(spark: SparkSession, root: str, pages: DataFrame | None = None) -> DataFrame:
     """Key-rate rows with page metadata: date and value found by column title."""
-    tables = page_tables(spark, root, "key_rate").where(F.col("source_id") == "key_rate")
+    tables = page_tables(spark, root, "key_rate", pages).where(F.col("source_id") == "key_rate")
     header = F.get(F.col("rows"), 0)
     date_idx = F.array_position(header, KEY_RATE_DATE).cast("int") - 1
     value_idx = F.array_position(header, KEY_RATE_VALUE).cast("int") - 1
@@ -113,9 +114,10 @@ def policy_rate_rows(spark: SparkSession, root: str) -> DataFrame:
     return _with_indicator(spark, root, rows)
 
 
-def exchange_rate_rows(spark: SparkSession, root: str, with_units: bool = False) -> DataFrame:
+def exchange_rate_rows(spark: SparkSession, root: str, with_units: bool = False,
+                       pages: DataFrame | None = None) -> DataFrame:
     """Exchange-rate rows with page metadata: date and quote read by cell position."""
-    tables = page_tables(spark, root, "fx_")
+    tables = page_tables(spark, root, "fx_", pages)
     rows = _series_rows(
         tables, F.lit(FX_DATE_CELL), F.lit(FX_VALUE_CELL), skip=FX_PREAMBLE_ROWS,
         units_idx=F.lit(FX_UNITS_CELL) if with_units else None,
@@ -149,10 +151,12 @@ def exchange_rate_per_unit(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("page_id", "indicator", "units", per_unit.alias("value"), "date_from", "date_to")
 
 
-def all_rate_rows(spark: SparkSession, root: str) -> DataFrame:
+def all_rate_rows(spark: SparkSession, root: str, pages: DataFrame | None = None) -> DataFrame:
     """Key-rate and exchange-rate rows together, with source, fetch time and row position."""
     cols = ["page_id", "source_id", "fetched_at", "pos", "indicator", "value", "date_from", "date_to"]
-    return policy_rate_rows(spark, root).select(cols).unionByName(exchange_rate_rows(spark, root).select(cols))
+    return policy_rate_rows(spark, root, pages).select(cols).unionByName(
+        exchange_rate_rows(spark, root, pages=pages).select(cols)
+    )
 
 
 def close_open_intervals(rows: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:

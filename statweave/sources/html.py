@@ -17,7 +17,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 # Executors run this module's parsers; shipping it by value means they need
 # only PySpark and pandas installed, not this package.
@@ -128,9 +128,6 @@ def titled_anchors(html: str | None, attr: str = "data-zoom-title") -> list[tupl
     return p.anchors
 
 
-ANCHOR_SCHEMA = "page_id bigint, pos int, title string, href string"
-
-
 def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per page: ``(page_id, *keep, rows)`` with the first table as an array of row arrays.
@@ -157,22 +154,26 @@ def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str =
 
 
 def anchor_rows(pages: DataFrame, attr: str = "data-zoom-title", id_col: str = "page_id",
-                html_col: str = "html") -> DataFrame:
-    """One row per anchor carrying ``attr``: ``(page_id, pos, title, href)``, pos 1-based."""
+                html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per anchor carrying ``attr``: ``(page_id, *keep, pos, title, href)``, pos 1-based."""
+    src = pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html"))
+    passthrough = [f.name for f in src.schema.fields if f.name != "html"]
+    out_schema = StructType(
+        [f for f in src.schema.fields if f.name != "html"]
+        + [StructField("pos", IntegerType()), StructField("title", StringType()),
+           StructField("href", StringType())]
+    )
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            ids, pos, titles, hrefs = [], [], [], []
-            for pid, h in zip(b["page_id"], b["html"]):
-                for i, (title, href) in enumerate(titled_anchors(h, attr), start=1):
-                    ids.append(pid)
-                    pos.append(i)
-                    titles.append(title)
-                    hrefs.append(href)
-            yield pd.DataFrame(
-                {"page_id": pd.array(ids, dtype="int64"), "pos": pd.array(pos, dtype="int32"),
-                 "title": pd.array(titles, dtype=object), "href": pd.array(hrefs, dtype=object)}
-            )
-
-    src = pages.select(pages[id_col].cast("bigint").alias("page_id"), pages[html_col].alias("html"))
-    return src.mapInPandas(parse, ANCHOR_SCHEMA)
+            out: dict[str, list] = {n: [] for n in passthrough + ["pos", "title", "href"]}
+            for rec in b.to_dict("records"):
+                for i, (title, href) in enumerate(titled_anchors(rec["html"], attr), start=1):
+                    for n in passthrough:
+                        out[n].append(rec[n])
+                    out["pos"].append(i)
+                    out["title"].append(title)
+                    out["href"].append(href)
+            yield pd.DataFrame(out, columns=list(out))
+
+    return src.mapInPandas(parse, out_schema)
