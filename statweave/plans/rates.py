@@ -45,6 +45,10 @@ def page_tables(spark: SparkSession, root: str, prefix: str | None = None,
     if prefix is not None:
         pages = pages.where(F.col("source_id").startswith(prefix))
     parsed = first_table_rows(pages, keep=("source_id", "fetched_at"))
+    if pages.isStreaming:
+        # A stream feeds newest-wins merges, where a page seen twice is harmless;
+        # skipping the de-duplication keeps the stream free of unbounded state.
+        return parsed
     return parsed.dropDuplicates(["page_id"])
 
 

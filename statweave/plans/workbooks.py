@@ -25,6 +25,16 @@ NATIONAL_SUFFIX = "ФЕДЕРАЦИЯ"
 DISTRICT_SUFFIX = "ФЕДЕРАЛЬНЫЙ ОКРУГ"
 _CELLS_TYPE = "array<struct<col_idx: int, text: string, number: double>>"
 
+# Reference SQL (DuckDB dialect) over the landed tables for duplicate_workbook_files.
+DUPLICATE_FILES_SQL = """
+SELECT url, count(*) AS copies,
+       list(file_id ORDER BY fetched_at, file_id)[1] AS first_file_id,
+       list(file_id ORDER BY file_id) AS file_ids
+FROM workbook_files
+GROUP BY url, content
+HAVING count(*) > 1
+"""
+
 
 def _non_empty(c: Column) -> Column:
     return (c["text"].isNotNull() & (c["text"] != "")) | c["number"].isNotNull()
