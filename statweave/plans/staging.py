@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +25,16 @@ MAX_FIELDS = 8
 
 
 def staged_lines(tables: DataFrame) -> DataFrame:
-    """Lines of each page's staged file: ``(kind, page_id, line_no, line)``."""
+    """Each page's staged file as one row: ``(kind, page_id, lines)``."""
     is_fx = F.col("source_id").startswith("fx_")
     header = F.when(is_fx, F.array(*[F.lit(h) for h in FX_HEADER])).otherwise(
         F.array(*[F.lit(h) for h in KEY_RATE_HEADER])
     )
     body = F.when(is_fx, F.col("rows")).otherwise(F.slice("rows", 2, F.greatest(F.size("rows") - 1, F.lit(0))))
-    lines = F.concat(F.array(header), body)
-    out = tables.select(
-        F.when(is_fx, F.lit("fx")).otherwise(F.lit("key_rate")).alias("kind"), "page_id",
-        F.posexplode(lines).alias("pos", "fields"),
+    lines = F.transform(F.concat(F.array(header), body), csv_line)
+    return tables.select(
+        F.when(is_fx, F.lit("fx")).otherwise(F.lit("key_rate")).alias("kind"), "page_id", lines.alias("lines")
     )
-    return out.select("kind", "page_id", (F.col("pos") + 1).cast("int").alias("line_no"),
-                      csv_line(F.col("fields")).alias("line"))
 
 
 def stage_rate_tables(spark: SparkSession, root: str, output: str | None = None) -> str:
@@ -45,10 +43,10 @@ def stage_rate_tables(spark: SparkSession, root: str, output: str | None = None)
     Files land in ``<output>/<kind>/page_id=<id>/``; returns ``output``.
     """
     path = output or work_dir(spark, "rate_csv_staging")
-    lines = staged_lines(page_tables(spark, root)).cache()
+    staged = staged_lines(page_tables(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     for kind in ("key_rate", "fx"):
-        write_line_files(lines.where(F.col("kind") == kind), os.path.join(path, kind), "page_id")
-    lines.unpersist()
+        write_line_files(staged.where(F.col("kind") == kind), os.path.join(path, kind), "page_id")
+    staged.unpersist()
     return path
 
 

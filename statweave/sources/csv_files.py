@@ -30,16 +30,16 @@ def csv_line(fields: Column) -> Column:
     return F.array_join(F.transform(fields, csv_field), ",")
 
 
-def write_line_files(lines: DataFrame, path: str, file_col: str) -> None:
-    """Write ``(file_col, line_no, line)`` rows as one text file per ``file_col`` value.
+def write_line_files(docs: DataFrame, path: str, file_col: str, lines_col: str = "lines") -> None:
+    """Write one text file per row of ``docs``: its ``lines`` array, in order, under ``file_col=<id>``.
 
-    Callers produce all lines of a file inside one task (they come from one
-    document row), so no shuffle is needed; the local sort orders lines and
-    satisfies the writer's grouping by the partition column.
+    A document's lines are exploded from its own row, so they are all produced
+    by one task and land in one file without a shuffle; the local sort keeps
+    them in order and satisfies the writer's grouping by the partition column.
     """
+    rows = docs.select(file_col, F.posexplode(lines_col).alias("line_no", "line"))
     (
-        lines.select(file_col, "line_no", "line")
-        .sortWithinPartitions(file_col, "line_no")
+        rows.sortWithinPartitions(file_col, "line_no")
         .drop("line_no")
         .write.mode("overwrite")
         .partitionBy(file_col)
