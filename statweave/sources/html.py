@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from statweave.tables import spread
+
 # Executors run this module's parsers; shipping it by value means they need
 # only PySpark and pandas installed, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -137,7 +139,8 @@ def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str =
     shuffle; ``posexplode`` turns it into cells when needed. ``keep`` names
     columns passed through unchanged next to the parsed table.
     """
-    src = pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html"))
+    src = spread(pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html")),
+                 "page_id")
     out_schema = StructType(
         [f for f in src.schema.fields if f.name != "html"]
         + [StructField("rows", ArrayType(ArrayType(StringType())))]
@@ -156,7 +159,8 @@ def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str =
 def anchor_rows(pages: DataFrame, attr: str = "data-zoom-title", id_col: str = "page_id",
                 html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per anchor carrying ``attr``: ``(page_id, *keep, pos, title, href)``, pos 1-based."""
-    src = pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html"))
+    src = spread(pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html")),
+                 "page_id")
     passthrough = [f.name for f in src.schema.fields if f.name != "html"]
     out_schema = StructType(
         [f for f in src.schema.fields if f.name != "html"]

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statweave.tables import spread
+
 MESSAGE_SCHEMA = """
 CodeLists STRUCT<CodeList: ARRAY<STRUCT<
     _id: STRING,
@@ -73,6 +75,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     travel through the rest of the plan.
     """
     extra = [c for c in ("request_id", "dataset_id", "fetched_at") if c in messages.columns]
+    messages = spread(messages, "message_id")
     parsed = messages.select("message_id", *extra, parse_body(F.col("body")).alias("m"))
     return parsed.select(
         "message_id", *extra, F.col("m.code_lists").alias("code_lists"), F.col("m.series").alias("series")

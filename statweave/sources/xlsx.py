@@ -34,6 +34,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from statweave.tables import spread
+
 # Executors run this module's parsers; shipping it by value means they need
 # only PySpark and pandas installed, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -185,7 +187,8 @@ def workbook_sheets(files: DataFrame, id_col: str = "file_id", content_col: str
     column and either ``text`` (shared or inline string) or ``number``. Omitted
     cells are absent. Only the id, the bytes and ``keep`` go to Python.
     """
-    src = files.select(files[id_col].cast("bigint").alias("file_id"), *keep, files[content_col].alias("content"))
+    src = spread(files.select(files[id_col].cast("bigint").alias("file_id"), *keep, files[content_col].alias("content")),
+                 "file_id")
     out_schema = StructType(
         [f for f in src.schema.fields if f.name != "content"]
         + [StructField("sheet_pos", IntegerType()), StructField("sheet", StringType()),
@@ -216,10 +219,10 @@ def named_sheet(files: DataFrame, sheet_col: str, id_col: str = "file_id", conte
     ``rows`` empty when the workbook has no sheet of that name. Sheets are
     chosen by name, never by position, and the others are not decoded.
     """
-    src = files.select(
+    src = spread(files.select(
         files[id_col].cast("bigint").alias("file_id"), *keep,
         files[sheet_col].alias("wanted_sheet"), files[content_col].alias("content"),
-    )
+    ), "file_id")
     passthrough = [f.name for f in src.schema.fields if f.name not in ("content", "wanted_sheet")]
     out_schema = StructType(
         [f for f in src.schema.fields if f.name in passthrough]

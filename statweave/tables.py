@@ -42,6 +42,24 @@ def rate_pages(spark: SparkSession, root: str, prefix: str | None = None) -> Dat
     return pages.dropDuplicates(["page_id"])
 
 
+def spread(docs: DataFrame, key: str) -> DataFrame:
+    """Spread landed documents over all cores before CPU-heavy parsing.
+
+    A table of large documents can scan into fewer partitions than there are
+    cores (a few Parquet row groups hold many documents), and parsing is then
+    bound to those few tasks. When the scan is narrower than the cluster, the
+    documents are hash-partitioned by ``key`` into one partition per core; the
+    explicit count keeps adaptive execution from merging them back. Streams
+    and already wide scans are left as they are.
+    """
+    if docs.isStreaming:
+        return docs
+    target = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= target:
+        return docs
+    return docs.repartition(target, key)
+
+
 def _shared_base(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
