@@ -1,8 +1,9 @@
 """HTML pages as Spark rows: the first table of a page and its titled links.
 
 Spark has no HTML reader and its ``xpath`` functions reject real-world markup, so
-the pages are tokenized with the standard library's ``html.parser`` inside
-``mapInPandas``. That tokenizer behaves like a browser where it matters here:
+pages are tokenized in Python inside ``mapInPandas``: tables with one compiled
+regular expression (C speed, the bulk of the bytes), links with the standard
+library's ``html.parser``. Both behave like a browser where it matters here:
 entities are decoded, ``<script>``/``<style>`` bodies and comments are not
 markup, and omitted ``</td>`` / ``</tr>`` tags are implied. Each page is parsed
 by exactly one task, and everything after the tokenizer is ordinary Spark.
@@ -10,8 +11,10 @@ by exactly one task, and everything after the tokenizer is ordinary Spark.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,76 +33,73 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ASCII_SPACE = " \t\n\r\f"
 
 
-class _FirstTableParser(HTMLParser):
-    """Collects the rows of the first ``<table>`` as lists of cell texts."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.rows: list[list[str]] = []
-        self._depth = 0  # nesting depth inside the first table
-        self._done = False
-        self._row: list[str] | None = None
-        self._cell: list[str] | None = None
-
-    def _close_cell(self) -> None:
-        if self._cell is not None and self._row is not None:
-            self._row.append("".join(self._cell).strip(ASCII_SPACE))
-        self._cell = None
-
-    def _close_row(self) -> None:
-        self._close_cell()
-        if self._row is not None:
-            self.rows.append(self._row)
-        self._row = None
-
-    def handle_starttag(self, tag, attrs):
-        if self._done:
-            return
-        if tag == "table":
-            self._depth += 1
-            return
-        if self._depth != 1:
-            return
-        if tag == "tr":
-            self._close_row()
-            self._row = []
-        elif tag in ("td", "th"):
-            self._close_cell()
-            if self._row is None:
-                self._row = []
-            self._cell = []
-
-    def handle_endtag(self, tag):
-        if self._done or self._depth == 0:
-            return
-        if tag == "table":
-            self._depth -= 1
-            if self._depth == 0:
-                self._close_row()
-                self._done = True
-            return
-        if self._depth != 1:
-            return
-        if tag in ("td", "th"):
-            self._close_cell()
-        elif tag == "tr":
-            self._close_row()
-
-    def handle_data(self, data):
-        if self._cell is not None and not self._done:
-            self._cell.append(data)
+# One HTML token, matched the way an HTML tokenizer splits a page: comments,
+# declarations and processing instructions (ignored), script and style elements
+# whose bodies are raw text, start and end tags (attribute values may hold '>'),
+# runs of text, and a '<' that does not open a tag (text).
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(script|style)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
+      | <![^>]*>?
+      | <\?[^>]*>?
+      | <(/?)([a-zA-Z][^\s/>]*)(?:[^>"']|"[^"]*"|'[^']*')*>
+      | [^<]+
+      | <""",
+    re.S | re.X | re.I,
+)
+_CELL_TAGS = ("td", "th")
 
 
 def first_table(html: str | None) -> list[list[str]]:
-    """Rows of the first table of a page, each a list of cell texts (colspan counts once)."""
+    """Rows of the first ``<table>`` of a page, each a list of cell texts (a colspan cell counts once).
+
+    Cell text is the decoded text of everything inside the cell, nested markup
+    included, with ASCII white space trimmed. ``<tr>``, ``<td>`` and ``<th>``
+    close an open cell or row as a browser does when end tags are omitted;
+    tables nested inside a cell contribute text only.
+    """
     if not html:
         return []
-    p = _FirstTableParser()
-    p.feed(html)
-    p.close()
-    if not p._done:
-        p._close_row()
-    return p.rows
+    rows: list[list[str]] = []
+    row: list[str] | None = None
+    cell: list[str] | None = None
+    depth = 0
+    for m in _TOKEN.finditer(html):
+        name = m.group(3)
+        if name is None:
+            tok = m.group(0)
+            if cell is not None and (tok[0] != "<" or tok == "<"):
+                cell.append(unescape(tok))
+            continue
+        name = name.lower()
+        closing = m.group(2) == "/"
+        if name == "table":
+            if not closing:
+                depth += 1
+            elif depth > 0:
+                depth -= 1
+                if depth == 0:
+                    break
+            continue
+        if depth != 1:
+            continue
+        if name in _CELL_TAGS or name == "tr":
+            if cell is not None:
+                row.append("".join(cell).strip(ASCII_SPACE))
+                cell = None
+            if name == "tr":
+                if row is not None:
+                    rows.append(row)
+                row = None if closing else []
+            elif not closing:
+                if row is None:
+                    row = []
+                cell = []
+    if cell is not None:
+        row.append("".join(cell).strip(ASCII_SPACE))
+    if row is not None:
+        rows.append(row)
+    return rows
 
 
 class _AnchorParser(HTMLParser):
