@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statweave.functions.parse import parse_dotted_date, parse_locale_number
+from statweave.operators.nested import explode_rows
 from statweave.plans.rates import KEY_RATE_DATE, _preamble_rows, _value_cell, page_tables
 from statweave.plans.workbooks import FIRST_DATA_ROW, HEADER_ROW, REGION_COL, data_sheets, matrix_layout
 from statweave.sources.sinks import publish_parquet
@@ -26,10 +27,10 @@ def _bad(text, parsed) -> F.Column:
 def workbook_bad_cells(spark: SparkSession, root: str) -> DataFrame:
     """Unparsable period headers and text value cells of every workbook's data sheet."""
     lay = matrix_layout(data_sheets(spark, root))
-    rows = lay.select("file_id", "last_row", F.explode("rows").alias("r"))
-    cells = rows.select(
-        "file_id", "last_row", F.col("r.row_idx").alias("row_idx"), F.explode("r.cells").alias("c")
-    ).where(F.col("c.col_idx") > REGION_COL)
+    rows = explode_rows(lay, "rows", "r", "file_id", "last_row")
+    cells = explode_rows(rows, "r.cells", "c", "file_id", "last_row", F.col("r.row_idx").alias("row_idx")).where(
+        F.col("c.col_idx") > REGION_COL
+    )
     header_text = F.coalesce(F.col("c.text"), F.col("c.number").cast("string"))
     headers = cells.where(F.col("row_idx") == HEADER_ROW).select(
         "file_id", "row_idx", F.col("c.col_idx").alias("col_idx"), header_text.alias("text"),
@@ -51,9 +52,9 @@ def rate_bad_cells(spark: SparkSession, root: str) -> DataFrame:
     tables = page_tables(spark, root)
     titled_date = F.array_position(F.get(F.col("rows"), 0), KEY_RATE_DATE).cast("int") - 1
     date_cell = F.when(F.col("source_id").startswith("fx_"), F.lit(0)).otherwise(titled_date)
-    data = tables.select(
-        "page_id", date_cell.alias("date_cell"), _value_cell().alias("value_cell"),
-        F.posexplode("rows").alias("row_idx", "cells"), _preamble_rows().alias("skip"),
+    data = explode_rows(
+        tables, "rows", "cells", "page_id", date_cell.alias("date_cell"), _value_cell().alias("value_cell"),
+        _preamble_rows().alias("skip"), pos="row_idx",
     ).where(F.col("row_idx") >= F.col("skip"))
     dates = data.select(
         "page_id", "row_idx", F.col("date_cell").alias("cell"), F.get("cells", F.col("date_cell")).alias("text"),

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from statweave.functions.parse import parse_dotted_date, parse_locale_number
 from statweave.functions.series import with_next_date
+from statweave.operators.nested import explode_rows
 from statweave.sources.html import first_table_rows
 from statweave.tables import catalog, read_table
 
@@ -76,9 +77,9 @@ def table_data_rows(tables: DataFrame) -> DataFrame:
 
     Returns ``(page_id, source_id, fetched_at, value_cell, row_idx, cells)``.
     """
-    return tables.select(
+    return explode_rows(
+        tables, _data_rows(tables, _preamble_rows()), "d",
         "page_id", "source_id", "fetched_at", _value_cell().alias("value_cell"),
-        F.explode(_data_rows(tables, _preamble_rows())).alias("d"),
     ).select("page_id", "source_id", "fetched_at", "value_cell", "d.row_idx", "d.cells")
 
 
@@ -97,9 +98,9 @@ def _series_rows(tables: DataFrame, date_idx: Column, value_idx: Column, skip: i
         return F.struct(*fields)
 
     recs = F.transform(_data_rows(tables, skip), rec)
-    return tables.select(
-        "page_id", "source_id", "fetched_at", F.explode(with_next_date(recs)).alias("r")
-    ).select("page_id", "source_id", "fetched_at", "r.*")
+    return explode_rows(tables, with_next_date(recs), "r", "page_id", "source_id", "fetched_at").select(
+        "page_id", "source_id", "fetched_at", "r.*"
+    )
 
 
 def _with_indicator(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
@@ -267,7 +268,9 @@ def value_in_effect(spark: SparkSession, root: str, first_day: dt.date = dt.date
         F.coalesce(F.trunc(F.date_sub("until", 1), "month"), F.lit(last_day)),
     )
     days = F.when(lo <= hi, F.sequence(lo, hi, F.expr("interval 1 month")))
-    return spans.select("source_id", F.explode(days).alias("day"), "date_from", "value")
+    return explode_rows(spans, days, "day", "source_id", "date_from", "value").select(
+        "source_id", "day", "date_from", "value"
+    )
 
 
 def rate_series_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -289,10 +292,10 @@ def rate_series_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def html_table_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every td/th cell of each distinct rate page's first table, as text."""
     tables = page_tables(spark, root)
-    rows = tables.select("page_id", F.posexplode("rows").alias("row_idx", "cells"))
-    return rows.select(
-        "page_id", "row_idx", F.posexplode("cells").alias("col_idx", "text")
-    ).select("page_id", F.col("row_idx").cast("int"), F.col("col_idx").cast("int"), "text")
+    rows = explode_rows(tables, "rows", "cells", "page_id", pos="row_idx")
+    return explode_rows(rows, "cells", "text", "page_id", "row_idx", pos="col_idx").select(
+        "page_id", F.col("row_idx").cast("int"), F.col("col_idx").cast("int"), "text"
+    )
 
 
 def row_ordinal(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +319,7 @@ def validity_intervals(spark: SparkSession, root: str) -> DataFrame:
             parse_dotted_date(F.get(x["cells"], 0)).alias("date_from"), x["row_idx"].alias("pos")
         ),
     )
-    out = tables.select("page_id", F.explode(with_next_date(recs)).alias("r"))
+    out = explode_rows(tables, with_next_date(recs), "r", "page_id")
     return out.select("page_id", F.col("r.pos").alias("row_idx"), "r.date_from", "r.date_to")
 
 

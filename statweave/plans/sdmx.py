@@ -24,6 +24,7 @@ from statweave.functions.parse import (
     split_token,
     year_number,
 )
+from statweave.operators.nested import explode_rows
 from statweave.sources.sdmx import parse_messages
 from statweave.sources.sinks import publish_parquet
 from statweave.tables import read_table
@@ -68,15 +69,14 @@ def _labels(codes: Column, code: Column) -> Column:
 def series_rows(parsed: DataFrame) -> DataFrame:
     """One row per Series with its 1-based ``series_pos``, ``key``, ``attrs`` and ``obs``."""
     ids = [c for c in ("message_id", "request_id", "dataset_id", "fetched_at") if c in parsed.columns]
-    s = parsed.select(*ids, F.posexplode("series").alias("pos", "s"))
+    s = explode_rows(parsed, "series", "s", *ids, pos="pos")
     return s.select(*ids, (F.col("pos") + 1).cast("int").alias("series_pos"), "s.key", "s.attrs", "s.obs")
 
 
 def code_list_rows(parsed: DataFrame) -> DataFrame:
     """One row per Code of every CodeList: ``(message_id, concept, code_pos, code, label)``."""
-    lists = parsed.select("message_id", "dataset_id", F.explode("code_lists").alias("cl"))
-    codes = lists.select("message_id", "dataset_id", F.col("cl.id").alias("concept"),
-                         F.posexplode("cl.codes").alias("pos", "c"))
+    lists = explode_rows(parsed, "code_lists", "cl", "message_id", "dataset_id")
+    codes = explode_rows(lists, "cl.codes", "c", "message_id", "dataset_id", F.col("cl.id").alias("concept"), pos="pos")
     return codes.select(
         "message_id", "dataset_id", "concept", (F.col("pos") + 1).cast("int").alias("code_pos"),
         F.col("c.code").alias("code"), F.col("c.label").alias("label"),
@@ -109,7 +109,7 @@ def sdmx_code_lists(spark: SparkSession, root: str) -> DataFrame:
 def sdmx_observations(spark: SparkSession, root: str) -> DataFrame:
     """Every observation of every series with its year text and parsed value."""
     s = series_rows(messages(spark, root))
-    o = s.select("message_id", "series_pos", F.posexplode("obs").alias("pos", "o"))
+    o = explode_rows(s, "obs", "o", "message_id", "series_pos", pos="pos")
     return o.select(
         "message_id", "series_pos", (F.col("pos") + 1).cast("int").alias("obs_pos"),
         F.col("o.time").alias("year"), F.col("o.value_text").alias("value_text"),
@@ -129,7 +129,7 @@ def sdmx_attribute(spark: SparkSession, root: str) -> DataFrame:
 def sdmx_key_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Each series' key as (position, concept, code) rows, position 0-based."""
     s = series_rows(messages(spark, root))
-    k = s.select("message_id", "series_pos", F.posexplode("key").alias("position", "k"))
+    k = explode_rows(s, "key", "k", "message_id", "series_pos", pos="position")
     return k.select("message_id", "series_pos", F.col("position").cast("int"),
                     F.col("k.concept").alias("concept"), F.col("k.value").alias("code"))
 
@@ -150,9 +150,8 @@ def month_lookup(spark: SparkSession, root: str) -> DataFrame:
 def month_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (year, period) pairs of all observations with the month's first and last day."""
     s = series_rows(messages(spark, root))
-    pairs = s.select(
-        F.explode(F.transform("obs", lambda o: o["time"])).alias("year"),
-        pair_value(F.col("attrs"), PERIOD).alias("period"),
+    pairs = explode_rows(
+        s, F.transform("obs", lambda o: o["time"]), "year", pair_value(F.col("attrs"), PERIOD).alias("period")
     ).distinct()
     month = month_number("period")
     y = year_number("year")
@@ -165,22 +164,21 @@ def month_bounds(spark: SparkSession, root: str) -> DataFrame:
 def decode_dimension(spark: SparkSession, root: str, concept: str = REGION) -> DataFrame:
     """One key dimension's code replaced by its label(s) from the same message's code list."""
     parsed = messages(spark, root).withColumn("codes", codes_of(concept))
-    per_series = parsed.select(
-        "message_id",
-        F.posexplode(
-            F.transform(
-                "series",
-                lambda s: F.struct(
-                    has_concept(s["key"], concept).alias("has"),
-                    pair_value(s["key"], concept).alias("code"),
-                    _labels(F.col("codes"), pair_value(s["key"], concept)).alias("labels"),
-                ),
-            )
-        ).alias("pos", "s"),
+    per_series = explode_rows(
+        parsed,
+        F.transform(
+            "series",
+            lambda s: F.struct(
+                has_concept(s["key"], concept).alias("has"),
+                pair_value(s["key"], concept).alias("code"),
+                _labels(F.col("codes"), pair_value(s["key"], concept)).alias("labels"),
+            ),
+        ),
+        "s", "message_id", pos="pos",
     ).where("s.has")
-    return per_series.select(
+    return explode_rows(
+        per_series, "s.labels", "label",
         "message_id", (F.col("pos") + 1).cast("int").alias("series_pos"), F.col("s.code").alias("code"),
-        F.explode("s.labels").alias("label"),
     )
 
 
@@ -190,10 +188,8 @@ def used_codes(spark: SparkSession, root: str) -> DataFrame:
     in_use = F.array_distinct(
         F.flatten(F.transform("series", lambda s: s["key"]))
     )
-    lists = parsed.select("message_id", in_use.alias("in_use"), F.explode("code_lists").alias("cl"))
-    codes = lists.select(
-        "message_id", "in_use", F.col("cl.id").alias("concept"), F.posexplode("cl.codes").alias("pos", "c")
-    )
+    lists = explode_rows(parsed, "code_lists", "cl", "message_id", in_use.alias("in_use"))
+    codes = explode_rows(lists, "cl.codes", "c", "message_id", "in_use", F.col("cl.id").alias("concept"), pos="pos")
     kept = codes.where(
         F.exists("in_use", lambda k: (k["concept"] == F.col("concept")) & (k["value"] == F.col("c.code")))
     )
@@ -206,7 +202,7 @@ def used_codes(spark: SparkSession, root: str) -> DataFrame:
 def distinct_concepts(spark: SparkSession, root: str) -> DataFrame:
     """Which concept sits at each key position, per dataset, with the number of series showing it."""
     s = series_rows(messages(spark, root))
-    k = s.select("dataset_id", F.posexplode("key").alias("position", "k"))
+    k = explode_rows(s, "key", "k", "dataset_id", pos="position")
     return k.groupBy("dataset_id", F.col("position").cast("int").alias("position"),
                      F.col("k.concept").alias("concept")).agg(F.count("*").alias("series_count"))
 
@@ -219,8 +215,7 @@ def distinct_codes(spark: SparkSession, root: str) -> DataFrame:
     (dataset, concept, code, message) so no group is ever collected.
     """
     s = series_rows(messages(spark, root))
-    k = s.select("dataset_id", "message_id", "series_pos",
-                 F.explode(F.array_distinct("key")).alias("k"))
+    k = explode_rows(s, F.array_distinct("key"), "k", "dataset_id", "message_id", "series_pos")
     per_msg = k.groupBy("dataset_id", F.col("k.concept").alias("concept"), F.col("k.value").alias("code"),
                         "message_id").agg(F.count("*").alias("n"))
     return per_msg.groupBy("dataset_id", "concept", "code").agg(
@@ -239,13 +234,13 @@ def unknown_code_report(spark: SparkSession, root: str) -> DataFrame:
             ),
         )
     )
-    per_series = parsed.select(
-        "message_id", known.alias("known"),
-        F.explode(F.transform("series", lambda s: F.struct(F.array_distinct(s["key"]).alias("key"), F.size(s["obs"]).alias("n_obs")))).alias("s"),
-    )
-    unknown = per_series.select(
-        "message_id", "s.n_obs", F.explode(F.array_except("s.key", "known")).alias("k")
+    per_series = explode_rows(
+        parsed,
+        F.transform("series", lambda s: F.struct(F.array_distinct(s["key"]).alias("key"),
+                                                 F.coalesce(F.size(s["obs"]), F.lit(0)).alias("n_obs"))),
+        "s", "message_id", known.alias("known"),
     )
+    unknown = explode_rows(per_series, F.array_except("s.key", "known"), "k", "message_id", "s.n_obs")
     return unknown.groupBy("message_id", F.col("k.concept").alias("concept"), F.col("k.value").alias("code")).agg(
         F.count("*").alias("series_count"), F.sum("n_obs").cast("bigint").alias("obs_count")
     )
@@ -294,7 +289,7 @@ def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
 def approx_value_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Per dataset: the exact count of parsed values and approximate median and 90th percentile."""
-    obs = series_rows(messages(spark, root)).select("dataset_id", F.explode("obs").alias("o"))
+    obs = explode_rows(series_rows(messages(spark, root)), "obs", "o", "dataset_id")
     vals = obs.select("dataset_id", parse_locale_number(F.col("o.value_text")).alias("v")).where("v is not null")
     q = vals.groupBy("dataset_id").agg(
         F.count("*").alias("n"), F.percentile_approx("v", [0.5, 0.9], accuracy).alias("q")
@@ -331,20 +326,18 @@ def decoded_series(parsed: DataFrame) -> DataFrame:
         )
 
     ids = [c for c in ("message_id", "request_id", "dataset_id", "fetched_at") if c in parsed.columns]
-    return m.select(*ids, F.explode(F.transform("series", decode)).alias("s")).select(*ids, "s.*")
+    return explode_rows(m, F.transform("series", decode), "s", *ids).select(*ids, "s.*")
 
 
 def labelled_observations(series: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Explode decoded series into observations: a code missing from its list drops the row,
     a code listed n times gives n rows, an unknown month keeps the row with NULL dates."""
     month = month_number(F.col("period"))
-    rows = series.select(
-        "message_id", "dataset_id", *extra, month.alias("month"), "kinds", "goods", "obs",
-        F.explode("regions").alias("region"),
-    )
-    rows = rows.select("*", F.explode("kinds").alias("type_indicator")).drop("kinds")
-    rows = rows.select("*", F.explode("goods").alias("goods_label")).drop("goods")
-    rows = rows.select("*", F.explode("obs").alias("o")).drop("obs")
+    rows = explode_rows(series, "regions", "region",
+                        "message_id", "dataset_id", *extra, month.alias("month"), "kinds", "goods", "obs")
+    rows = explode_rows(rows, "kinds", "type_indicator", *[c for c in rows.columns if c != "kinds"])
+    rows = explode_rows(rows, "goods", "goods_label", *[c for c in rows.columns if c != "goods"])
+    rows = explode_rows(rows, "obs", "o", *[c for c in rows.columns if c != "obs"])
     year = year_number(F.col("o.time"))
     return rows.select(
         "message_id", "dataset_id", "region", "type_indicator", F.col("goods_label").alias("goods"),
@@ -464,7 +457,7 @@ def positional_zip(spark: SparkSession, root: str) -> DataFrame:
     right = F.filter(F.transform(obs, lambda o: o["value_text"]), lambda v: v.isNotNull())
     n = F.least(F.size(left), F.size(right))
     pairs = F.slice(F.arrays_zip(left.alias("year"), right.alias("value_text")), 1, n)
-    z = parsed.select("message_id", F.posexplode(pairs).alias("pos", "p"))
+    z = explode_rows(parsed, pairs, "p", "message_id", pos="pos")
     return z.select("message_id", (F.col("pos") + 1).cast("int").alias("ordinal"),
                     F.col("p.year").alias("year"), F.col("p.value_text").alias("value_text"))
 
@@ -475,13 +468,14 @@ def positional_zip(spark: SparkSession, root: str) -> DataFrame:
 def observation_candidates(parsed: DataFrame) -> DataFrame:
     """Every Obs with its raw key codes, year, period and parsed value, in document order."""
     s = series_rows(parsed)
-    o = s.select(
+    o = explode_rows(
+        s, "obs", "o",
         "message_id", "request_id", "dataset_id", "fetched_at", "series_pos",
         pair_value(F.col("key"), REGION).alias("terr_code"),
         pair_value(F.col("key"), KIND).alias("kind_code"),
         F.when(has_concept(F.col("key"), GOODS), pair_value(F.col("key"), GOODS)).alias("goods_code"),
         pair_value(F.col("attrs"), PERIOD).alias("period"),
-        F.posexplode("obs").alias("obs_pos", "o"),
+        pos="obs_pos",
     )
     return o.select(
         "*", F.col("o.time").alias("year_text"), parse_locale_number(F.col("o.value_text")).alias("value")

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statweave.operators.nested import explode_rows
 from statweave.plans.rates import KEY_RATE_DATE, KEY_RATE_VALUE, page_tables
 from statweave.sources.csv_files import csv_line, parse_fields, read_csv_records, record_arrays, write_line_files
 from statweave.tables import work_dir
@@ -72,8 +73,8 @@ def read_by_header(spark: SparkSession, path: str, columns: dict[str, str]) -> D
         return F.array(*[parsed[n] for n in names])
 
     # The header is the file's own first record, read inside the file's row.
-    with_header = files.select("page_id", fields(F.get("records", 0)).alias("header"),
-                               F.posexplode("records").alias("pos", "record"))
+    with_header = explode_rows(files, "records", "record", "page_id", fields(F.get("records", 0)).alias("header"),
+                               pos="pos")
     data = with_header.where(F.col("pos") > 0).select(
         "page_id", (F.col("pos") + 1).cast("int").alias("line_no"), "header", fields(F.col("record")).alias("fields")
     )

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from statweave.functions.parse import is_rollup_region, parse_dotted_date, parse_locale_number
 from statweave.functions.series import with_next_date
+from statweave.operators.nested import explode_rows
 from statweave.sources.xlsx import named_sheet, workbook_sheets
 from statweave.tables import catalog, read_table
 
@@ -102,9 +103,7 @@ def matrix_layout(sheets: DataFrame) -> DataFrame:
 def _grid(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     """One row per (data row, period column) of every file, with the cell found in-row."""
     lay = matrix_layout(data_sheets(spark, root, files))
-    rows = lay.select(
-        "file_id", "source_id", "fetched_at", "indicator", "axis", F.explode("data").alias("d")
-    )
+    rows = explode_rows(lay, "data", "d", "file_id", "source_id", "fetched_at", "indicator", "axis")
 
     def region_of(cells: Column) -> Column:
         text = _cell_text(F.get(F.filter(cells, lambda c: c["col_idx"] == REGION_COL), 0))
@@ -117,9 +116,9 @@ def _grid(spark: SparkSession, root: str, files: DataFrame | None = None) -> Dat
             F.get(F.filter(F.col("d.cells"), lambda c: c["col_idx"] == p["pos"]), 0).alias("cell"),
         ),
     )
-    out = rows.select(
-        "file_id", "source_id", "fetched_at", "indicator", F.col("d.row_idx").alias("row_idx"),
-        region_of(F.col("d.cells")).alias("region"), F.explode(cells).alias("p"),
+    out = explode_rows(
+        rows, cells, "p", "file_id", "source_id", "fetched_at", "indicator", F.col("d.row_idx").alias("row_idx"),
+        region_of(F.col("d.cells")).alias("region"),
     )
     value = F.coalesce(F.col("p.cell.number"), parse_locale_number(F.col("p.cell.text")))
     return out.select(
@@ -132,8 +131,8 @@ def _grid(spark: SparkSession, root: str, files: DataFrame | None = None) -> Dat
 def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every stored cell with content in every sheet of every workbook."""
     sheets = workbook_sheets(read_table(spark, root, "workbook_files"))
-    rows = sheets.select("file_id", "sheet", F.explode("rows").alias("r"))
-    cells = rows.select("file_id", "sheet", F.col("r.row_idx").alias("row_idx"), F.explode("r.cells").alias("c"))
+    rows = explode_rows(sheets, "rows", "r", "file_id", "sheet")
+    cells = explode_rows(rows, "r.cells", "c", "file_id", "sheet", F.col("r.row_idx").alias("row_idx"))
     return cells.select("file_id", "sheet", "row_idx", "c.col_idx", "c.text", "c.number")
 
 
@@ -145,7 +144,7 @@ def source_order(spark: SparkSession, root: str) -> DataFrame:
 def header_date_axis(spark: SparkSession, root: str) -> DataFrame:
     """Each workbook's period columns with their header date and the next header date."""
     lay = matrix_layout(data_sheets(spark, root))
-    axis = lay.select("file_id", F.explode("axis").alias("a"))
+    axis = explode_rows(lay, "axis", "a", "file_id")
     return axis.select(
         "file_id", F.col("a.pos").alias("col_idx"), "a.header_text", "a.date_from", "a.date_to"
     )

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statweave.operators.nested import explode_rows
+
 # One CSV record: quoted fields (with "" for a quote) or plain characters, up to
 # the end of the line. Quoted fields may hold commas and line breaks.
 _RECORD = r'((?:"(?:[^"]|"")*+"|[^"\n])*+)\n'
@@ -37,7 +39,7 @@ def write_line_files(docs: DataFrame, path: str, file_col: str, lines_col: str =
     by one task and land in one file without a shuffle; the local sort keeps
     them in order and satisfies the writer's grouping by the partition column.
     """
-    rows = docs.select(file_col, F.posexplode(lines_col).alias("line_no", "line"))
+    rows = explode_rows(docs, lines_col, "line", file_col, pos="line_no")
     (
         rows.sortWithinPartitions(file_col, "line_no")
         .drop("line_no")
@@ -69,7 +71,7 @@ def read_csv_records(spark: SparkSession, path: str, file_col: str = "page_id")
     """
     files = record_arrays(spark, path, file_col)
     parts = [c for c in files.columns if c != "records"]
-    recs = files.select(*parts, F.posexplode("records").alias("pos", "record"))
+    recs = explode_rows(files, "records", "record", *parts, pos="pos")
     return recs.select(*parts, (F.col("pos") + 1).cast("int").alias("line_no"), "record")
 
 

@@ -35,20 +35,28 @@ XML_OPTIONS = {
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a message body into ``struct<code_lists, series>`` with tidy field names."""
-    m = F.from_xml(body, MESSAGE_SCHEMA, XML_OPTIONS)
-    code_lists = F.transform(
-        F.coalesce(m["CodeLists"]["CodeList"], F.array()),
+    """Parse a message body into the nested XML shape (``CodeLists``, ``DataSet``)."""
+    return F.from_xml(body, MESSAGE_SCHEMA, XML_OPTIONS)
+
+
+def tidy_code_lists(m: Column) -> Column:
+    """``array<struct<id, codes: array<struct<code, label>>>>`` from a parsed message."""
+    return F.transform(
+        m["CodeLists"]["CodeList"],
         lambda cl: F.struct(
             cl["_id"].alias("id"),
             F.transform(
-                F.coalesce(cl["Code"], F.array()),
+                cl["Code"],
                 lambda c: F.struct(c["_value"].alias("code"), c["Description"]["_text"].alias("label")),
             ).alias("codes"),
         ),
     )
-    series = F.transform(
-        F.coalesce(m["DataSet"]["Series"], F.array()),
+
+
+def tidy_series(m: Column) -> Column:
+    """``array<struct<key, attrs, obs>>`` from a parsed message; key and attrs are (concept, value) pairs."""
+    return F.transform(
+        m["DataSet"]["Series"],
         lambda s: F.struct(
             _pairs(s["SeriesKey"]["Value"]).alias("key"),
             _pairs(s["Attributes"]["Value"]).alias("attrs"),
@@ -58,7 +66,6 @@ def parse_body(body: Column) -> Column:
             ).alias("obs"),
         ),
     )
-    return F.struct(code_lists.alias("code_lists"), series.alias("series"))
 
 
 def _pairs(values: Column) -> Column:
@@ -71,12 +78,16 @@ def _pairs(values: Column) -> Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One row per message: its identifiers plus ``code_lists`` and ``series`` arrays.
 
-    The body column is dropped right after parsing, so only the nested values
-    travel through the rest of the plan.
+    Parsing and renaming are two projections on purpose: both renamings read the
+    parsed message, and keeping the parse in its own projection (which the
+    optimizer will not inline into two consumers) evaluates ``from_xml`` once.
+    The body column is dropped right after parsing.
     """
     extra = [c for c in ("request_id", "dataset_id", "fetched_at") if c in messages.columns]
     messages = spread(messages, "message_id")
     parsed = messages.select("message_id", *extra, parse_body(F.col("body")).alias("m"))
     return parsed.select(
-        "message_id", *extra, F.col("m.code_lists").alias("code_lists"), F.col("m.series").alias("series")
+        "message_id", *extra,
+        F.coalesce(tidy_code_lists(F.col("m")), F.array()).alias("code_lists"),
+        F.coalesce(tidy_series(F.col("m")), F.array()).alias("series"),
     )
