@@ -20,7 +20,7 @@ from statweave.functions.parse import parse_dotted_date, parse_locale_number
 from statweave.functions.series import with_next_date
 from statweave.operators.nested import explode_rows
 from statweave.sources.html import first_table_rows
-from statweave.tables import catalog, read_table
+from statweave.tables import catalog, co_locate, read_table
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
@@ -38,19 +38,18 @@ def page_tables(spark: SparkSession, root: str, prefix: str | None = None,
                 pages: DataFrame | None = None) -> DataFrame:
     """Each distinct rate page once: ``(page_id, source_id, fetched_at, rows)``.
 
-    Pages are parsed first and de-duplicated afterwards, so the exchange moves
-    the compact parsed rows rather than raw HTML. Copies of a page are
-    identical rows, so keeping either one is the same.
+    Pages are hash-partitioned by id once, which spreads the parsing over all
+    cores and brings the identical copies of a re-landed page into one task,
+    where the parser keeps the first. No further exchange is needed.
     """
     pages = pages if pages is not None else read_table(spark, root, "rate_pages")
     if prefix is not None:
         pages = pages.where(F.col("source_id").startswith(prefix))
-    parsed = first_table_rows(pages, keep=("source_id", "fetched_at"))
     if pages.isStreaming:
         # A stream feeds newest-wins merges, where a page seen twice is harmless;
         # skipping the de-duplication keeps the stream free of unbounded state.
-        return parsed
-    return parsed.dropDuplicates(["page_id"])
+        return first_table_rows(pages, keep=("source_id", "fetched_at"))
+    return first_table_rows(co_locate(pages, "page_id"), keep=("source_id", "fetched_at"), unique_ids=True)
 
 
 def _data_rows(tables: DataFrame, skip_rows: Column | int) -> Column:

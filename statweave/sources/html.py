@@ -131,13 +131,16 @@ def titled_anchors(html: str | None, attr: str = "data-zoom-title") -> list[tupl
 
 
 def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
-                     keep: tuple[str, ...] = ()) -> DataFrame:
+                     keep: tuple[str, ...] = (), unique_ids: bool = False) -> DataFrame:
     """One row per page: ``(page_id, *keep, rows)`` with the first table as an array of row arrays.
 
     Keeping a page's table in one row lets later steps (header lookup, skipping
     preamble rows, validity intervals) run as narrow array expressions with no
     shuffle; ``posexplode`` turns it into cells when needed. ``keep`` names
-    columns passed through unchanged next to the parsed table.
+    columns passed through unchanged next to the parsed table. With
+    ``unique_ids`` a page id seen before in the same task is skipped: callers
+    hash-partition by id first (``co_locate``), so identical copies of a page
+    are dropped exactly, without another exchange.
     """
     src = spread(pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html")),
                  "page_id")
@@ -148,7 +151,11 @@ def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str =
     names = [f.name for f in out_schema.fields]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for b in batches:
+            if unique_ids:
+                b = b[~b["page_id"].isin(seen)].drop_duplicates("page_id")
+                seen.update(b["page_id"].tolist())
             b = b.copy()
             b["rows"] = [first_table(h) for h in b["html"]]
             yield b[names]

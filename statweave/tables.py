@@ -60,6 +60,18 @@ def spread(docs: DataFrame, key: str) -> DataFrame:
     return docs.repartition(target, key)
 
 
+def co_locate(docs: DataFrame, key: str) -> DataFrame:
+    """Hash-partition documents by ``key`` so that every copy of a document meets in one task.
+
+    Uses at least one partition per core, which also spreads the parsing that
+    follows. Streams are left as they are.
+    """
+    if docs.isStreaming:
+        return docs
+    target = max(docs.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
+    return docs.repartition(target, key)
+
+
 def _shared_base(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
