@@ -18,9 +18,10 @@ from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from statweave.tables import spread
 
@@ -188,3 +189,166 @@ def anchor_rows(pages: DataFrame, attr: str = "data-zoom-title", id_col: str = "
             yield pd.DataFrame(out, columns=list(out))
 
     return src.mapInPandas(parse, out_schema)
+
+
+def _span(value: str | None, limit: int) -> int:
+    """A rowspan/colspan attribute as a count: 1 when absent or invalid, 0 kept for rowspan."""
+    try:
+        n = int((value or "1").strip())
+    except ValueError:
+        return 1
+    return min(max(n, 0), limit)
+
+
+_ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+
+
+def _attrs(tag: str) -> dict[str, str]:
+    body = tag[1:-1]
+    parts = body.split(None, 1)
+    out: dict[str, str] = {}
+    if len(parts) > 1:
+        for m in _ATTR.finditer(parts[1]):
+            name = m.group(1).lower()
+            if name not in out:
+                out[name] = unescape(next((g for g in m.group(2, 3, 4) if g is not None), ""))
+    return out
+
+
+def all_tables(html: str | None) -> list[dict]:
+    """Every table of a page as a rectangular grid, nested tables listed separately.
+
+    Each table is ``{"table": i, "parent": j or None, "grid": [[cell, ...], ...]}``
+    where a cell is ``(text, is_header, origin_row, origin_col)``: a cell spanning
+    several rows or columns fills every slot it covers (the origin says where it
+    starts), short rows are padded with ``None``, and the text of a nested table
+    belongs to that table only. ``rowspan="0"`` spans to the last row.
+    """
+    if not html:
+        return []
+    tables: list[dict] = []
+    stack: list[dict] = []
+    for m in _TOKEN.finditer(html):
+        name = m.group(3)
+        tok = m.group(0)
+        top = stack[-1] if stack else None
+        if name is None:
+            if top is not None and top["cell"] is not None and (tok[0] != "<" or tok == "<"):
+                top["cell"]["text"].append(unescape(tok))
+            continue
+        name = name.lower()
+        closing = m.group(2) == "/"
+        if name == "table":
+            if not closing:
+                t = {"table": len(tables), "parent": top["table"] if top else None, "rows": [],
+                     "row": None, "cell": None, "head": False}
+                tables.append(t)
+                stack.append(t)
+            elif top is not None:
+                _close_row(top)
+                stack.pop()
+            continue
+        if top is None:
+            continue
+        if name == "thead":
+            top["head"] = not closing
+        elif name == "tr":
+            _close_row(top)
+            if not closing:
+                top["row"] = []
+        elif name in _CELL_TAGS:
+            _close_cell(top)
+            if not closing:
+                a = _attrs(tok)
+                if top["row"] is None:
+                    top["row"] = []
+                top["cell"] = {"text": [], "header": name == "th" or top["head"],
+                               "colspan": max(_span(a.get("colspan"), 1000), 1),
+                               "rowspan": _span(a.get("rowspan"), 65534)}
+    for t in stack:
+        _close_row(t)
+    return [{"table": t["table"], "parent": t["parent"], "grid": _grid(t["rows"])} for t in tables]
+
+
+def _close_cell(t: dict) -> None:
+    if t["cell"] is not None:
+        c = t["cell"]
+        c["text"] = "".join(c["text"]).strip(ASCII_SPACE)
+        t["row"].append(c)
+        t["cell"] = None
+
+
+def _close_row(t: dict) -> None:
+    _close_cell(t)
+    if t["row"] is not None:
+        t["rows"].append(t["row"])
+        t["row"] = None
+
+
+def _grid(rows: list[list[dict]]) -> list[list[tuple | None]]:
+    """Place cells on the table grid following the HTML table model (row and column spans)."""
+    n_rows = len(rows)
+    slots: dict[tuple[int, int], tuple] = {}
+    for r, cells in enumerate(rows):
+        col = 0
+        for c in cells:
+            while (r, col) in slots:
+                col += 1
+            down = (n_rows - r) if c["rowspan"] == 0 else c["rowspan"]
+            for dr in range(max(down, 1)):
+                for dc in range(c["colspan"]):
+                    if r + dr < n_rows:
+                        slots.setdefault((r + dr, col + dc), (c["text"], c["header"], r, col))
+            col += c["colspan"]
+    width = 1 + max((c for _, c in slots), default=-1)
+    return [[slots.get((r, c)) for c in range(width)] for r in range(n_rows)]
+
+
+_GRID_ARROW = pa.list_(pa.list_(pa.struct([
+    ("text", pa.string()), ("is_header", pa.bool_()), ("origin_row", pa.int32()), ("origin_col", pa.int32()),
+])))
+_GRID_TYPE = ArrayType(ArrayType(StructType([
+    StructField("text", StringType()),
+    StructField("is_header", BooleanType()),
+    StructField("origin_row", IntegerType()),
+    StructField("origin_col", IntegerType()),
+])))
+
+
+def table_grids(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per table of every page: ``(page_id, *keep, table_idx, parent_table, grid)``.
+
+    ``grid`` is the rectangular table (spans expanded, see ``all_tables``);
+    ``table_idx`` counts tables in document order and ``parent_table`` names
+    the table a nested one sits in.
+    """
+    src = spread(pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html")),
+                 "page_id")
+    passthrough = [f.name for f in src.schema.fields if f.name != "html"]
+    out_schema = StructType(
+        [f for f in src.schema.fields if f.name != "html"]
+        + [StructField("table_idx", IntegerType()), StructField("parent_table", IntegerType()),
+           StructField("grid", _GRID_TYPE)]
+    )
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            cols = b.to_pydict()
+            out: dict[str, list] = {n: [] for n in passthrough + ["table_idx", "parent_table", "grid"]}
+            for i, html in enumerate(cols["html"]):
+                for t in all_tables(html):
+                    for n in passthrough:
+                        out[n].append(cols[n][i])
+                    out["table_idx"].append(t["table"])
+                    out["parent_table"].append(t["parent"])
+                    out["grid"].append([[None if c is None else
+                                         {"text": c[0], "is_header": c[1], "origin_row": c[2], "origin_col": c[3]}
+                                         for c in row] for row in t["grid"]])
+            arrays = [pa.array(out[n], type=b.schema.field(n).type) for n in passthrough] + [
+                pa.array(out["table_idx"], pa.int32()), pa.array(out["parent_table"], pa.int32()),
+                pa.array(out["grid"], _GRID_ARROW),
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, names=passthrough + ["table_idx", "parent_table", "grid"])
+
+    return src.mapInArrow(parse, out_schema)

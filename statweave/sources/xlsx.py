@@ -13,6 +13,7 @@ per-workbook logic runs as narrow array expressions without a shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     StringType,
@@ -242,3 +244,167 @@ def named_sheet(files: DataFrame, sheet_col: str, id_col: str = "file_id", conte
             yield pd.DataFrame(out, columns=list(out))
 
     return src.mapInPandas(decode, out_schema)
+
+
+# Built-in number formats that display dates or times (ECMA-376, 18.8.30),
+# including the East Asian ranges.
+BUILTIN_DATE_FORMATS = frozenset([*range(14, 23), *range(27, 37), 45, 46, 47, *range(50, 59)])
+_QUOTED = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+_DATE_TOKENS = re.compile(r"[dmyhs]", re.I)
+_RANGE = re.compile(r"^([A-Z]+)([0-9]+)(?::([A-Z]+)([0-9]+))?$")
+
+
+def _is_date_format(code: str) -> bool:
+    """A custom number format displays a date when, outside literals and brackets, it uses d/m/y/h/s."""
+    return bool(_DATE_TOKENS.search(_QUOTED.sub("", code)))
+
+
+def _date_styles(z: zipfile.ZipFile) -> list[bool]:
+    """Per cell style (``s`` attribute) whether its number format shows a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {int(n.get("numFmtId", "0")): n.get("formatCode", "") for n in root.iter(_M + "numFmt")}
+    xfs = root.find(_M + "cellXfs")
+    flags = []
+    for xf in (list(xfs) if xfs is not None else []):
+        fid = int(xf.get("numFmtId", "0"))
+        flags.append(fid in BUILTIN_DATE_FORMATS or (fid in custom and _is_date_format(custom[fid])))
+    return flags
+
+
+def _uses_1904(z: zipfile.ZipFile) -> bool:
+    root = ET.fromstring(z.read("xl/workbook.xml"))
+    pr = root.find(_M + "workbookPr")
+    return pr is not None and pr.get("date1904", "0") in ("1", "true")
+
+
+def serial_date(serial: float, date1904: bool = False) -> dt.date | None:
+    """The calendar date of a spreadsheet date serial (time of day dropped)."""
+    if serial < 0 or serial > 2958465:
+        return None
+    if date1904:
+        return dt.date(1904, 1, 1) + dt.timedelta(days=int(serial))
+    if serial < 60:  # the 1900 system counts a non-existent 29 February 1900
+        return dt.date(1899, 12, 31) + dt.timedelta(days=int(serial))
+    return dt.date(1899, 12, 30) + dt.timedelta(days=int(serial))
+
+
+def decode_sheet_values(content: bytes | None, sheet: str) -> list[dict] | None:
+    """The displayed values of one sheet, by row: ``[{row_idx, cells: [{col_idx, text, number, date}]}]``.
+
+    Numbers formatted as dates become dates, and every cell of a merged range
+    shows the value of its top-left cell. ``None`` when the sheet is missing.
+    """
+    if not content:
+        return None
+    try:
+        z = zipfile.ZipFile(io.BytesIO(content))
+        sheets, shared = _sheet_parts(z)
+        part = next((p for n, p in sheets if n == sheet), None)
+        if part is None or part not in z.namelist():
+            return None
+        strings = _shared_strings(z, shared)
+        date_flags = _date_styles(z)
+        date1904 = _uses_1904(z)
+        cells: dict[tuple[int, int], dict] = {}
+        merges: list[tuple[int, int, int, int]] = []
+        with z.open(part) as f:
+            next_row = 1
+            for _, elem in ET.iterparse(f, events=("end",)):
+                if elem.tag == _M + "mergeCell":
+                    m = _RANGE.match(elem.get("ref", ""))
+                    if m and m.group(3):
+                        merges.append((int(m.group(2)), _col_number(m.group(1)),
+                                       int(m.group(4)), _col_number(m.group(3))))
+                    continue
+                if elem.tag != _M + "row":
+                    continue
+                r_attr = elem.get("r")
+                row_idx = int(r_attr) if r_attr else next_row
+                next_row = row_idx + 1
+                next_col = 1
+                for c in elem.iter(_M + "c"):
+                    ref = _REF.match(c.get("r") or "")
+                    col_idx = _col_number(ref.group(1)) if ref else next_col
+                    next_col = col_idx + 1
+                    t = c.get("t", "n")
+                    v = c.find(_M + "v")
+                    text = number = day = None
+                    if t == "inlineStr":
+                        is_ = c.find(_M + "is")
+                        if is_ is None:
+                            continue
+                        text = _text_of(is_)
+                    elif v is None or v.text is None:
+                        continue
+                    elif t == "s":
+                        i = int(v.text)
+                        text = strings[i] if 0 <= i < len(strings) else None
+                    elif t in ("str", "e"):
+                        text = v.text
+                    else:
+                        try:
+                            number = float(v.text)
+                        except ValueError:
+                            text = v.text
+                        style = int(c.get("s", "0"))
+                        if number is not None and t == "n" and 0 <= style < len(date_flags) and date_flags[style]:
+                            day = serial_date(number, date1904)
+                    cells[(row_idx, col_idx)] = {"row_idx": row_idx, "col_idx": col_idx, "text": text,
+                                                 "number": number, "date": day}
+                elem.clear()
+        for r1, c1, r2, c2 in merges:
+            top = cells.get((r1, c1))
+            if top is None:
+                continue
+            for r in range(r1, r2 + 1):
+                for c in range(c1, c2 + 1):
+                    if (r, c) != (r1, c1):
+                        cells[(r, c)] = {**top, "row_idx": r, "col_idx": c}
+        rows: dict[int, list[dict]] = {}
+        for (r, c), cell in sorted(cells.items()):
+            rows.setdefault(r, []).append(
+                {"col_idx": c, "text": cell["text"], "number": cell["number"], "date": cell["date"]})
+        return [{"row_idx": r, "cells": cs} for r, cs in rows.items()]
+    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError):
+        return None
+
+
+_VALUES_TYPE = ArrayType(StructType([
+    StructField("row_idx", IntegerType()),
+    StructField("cells", ArrayType(StructType([
+        StructField("col_idx", IntegerType()),
+        StructField("text", StringType()),
+        StructField("number", DoubleType()),
+        StructField("date", DateType()),
+    ]))),
+]))
+
+
+def sheet_values(files: DataFrame, sheet_col: str, id_col: str = "file_id", content_col: str = "content",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per workbook: ``(file_id, *keep, has_sheet, rows)`` with the displayed values of a named sheet."""
+    src = spread(files.select(
+        files[id_col].cast("bigint").alias("file_id"), *keep,
+        files[sheet_col].alias("wanted_sheet"), files[content_col].alias("content"),
+    ), "file_id")
+    passthrough = [f.name for f in src.schema.fields if f.name not in ("content", "wanted_sheet")]
+    out_schema = StructType(
+        [f for f in src.schema.fields if f.name in passthrough]
+        + [StructField("has_sheet", BooleanType()), StructField("rows", _VALUES_TYPE)]
+    )
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out: dict[str, list] = {n: [] for n in passthrough + ["has_sheet", "rows"]}
+            for rec in b.to_dict("records"):
+                wanted = rec["wanted_sheet"]
+                found = decode_sheet_values(rec["content"], wanted) if wanted is not None else None
+                for n in passthrough:
+                    out[n].append(rec[n])
+                out["has_sheet"].append(found is not None)
+                out["rows"].append(found or [])
+            yield pd.DataFrame(out, columns=list(out))
+
+    return src.mapInPandas(decode, out_schema)
