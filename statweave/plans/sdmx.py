@@ -259,14 +259,17 @@ def unknown_period_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def code_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """(concept, code) pairs carrying more than one distinct label across or within messages."""
+    """(concept, code) pairs carrying more than one distinct label across or within messages.
+
+    One aggregation per (concept, code): its distinct labels (a short set) and
+    the number of distinct messages listing it.
+    """
     rows = code_list_rows(messages(spark, root))
-    per_label = rows.where(F.col("label").isNotNull()).groupBy("concept", "code", "label").agg(F.lit(1).alias("one"))
-    labels = per_label.groupBy("concept", "code").agg(F.array_sort(F.collect_list("label")).alias("labels"))
-    multi = labels.where(F.size("labels") > 1)
-    msgs = rows.groupBy("concept", "code", "message_id").agg(F.lit(1).alias("one")).groupBy(
-        "concept", "code").agg(F.count("*").alias("messages"))
-    return multi.join(msgs, ["concept", "code"]).select("concept", "code", "labels", "messages")
+    per_code = rows.groupBy("concept", "code").agg(
+        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.count_distinct("message_id").alias("messages"),
+    )
+    return per_code.where(F.size("labels") > 1).select("concept", "code", "labels", "messages")
 
 
 def series_identity(key: Column) -> Column:
@@ -486,8 +489,10 @@ def sdmx_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Observation values that change between successive messages answering the same request."""
     cand = observation_candidates(messages(spark, root))
     key = ["request_id", "terr_code", "kind_code", "goods_code", "year_text", "period"]
+    # Last in document order; positions are below 2^31, so the order is an exact long.
+    doc_order = F.col("series_pos").cast("long") * (1 << 31) + F.col("obs_pos")
     per_msg = cand.groupBy(*key, "message_id", "fetched_at").agg(
-        F.max_by("value", F.struct("series_pos", "obs_pos")).alias("value")
+        F.max_by("value", doc_order).alias("value")
     )
     w = Window.partitionBy(*key).orderBy("fetched_at", "message_id")
     prev = per_msg.select(

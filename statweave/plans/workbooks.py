@@ -215,43 +215,38 @@ def rollup_consistency(spark: SparkSession, root: str) -> DataFrame:
 
     A district covers the rows after it up to the next district row; the
     national row (the first ending in the national suffix) covers the district
-    rows. Windows run per (file, period column), a bounded slice of one sheet.
+    rows. One pass: every window is partitioned by (file, period column) or a
+    refinement of it, so the workbooks are decoded once and shuffled once, and a
+    partition holds one column of one sheet.
     """
     cells = _grid(spark, root).select("file_id", "row_idx", "col_idx", "region", "value")
     is_district = F.coalesce(F.col("region").endswith(DISTRICT_SUFFIX), F.lit(False))
     is_national = F.coalesce(F.col("region").endswith(NATIONAL_SUFFIX), F.lit(False))
-    w = Window.partitionBy("file_id", "col_idx").orderBy("row_idx")
-    tagged = cells.withColumn(
-        "district", F.max(F.when(is_district, F.col("row_idx"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("is_district", is_district).withColumn("is_national", is_national)
-    national_row = tagged.where("is_national").groupBy("file_id").agg(F.min("row_idx").alias("nat_row"))
-
-    district_members = tagged.where(
-        F.col("district").isNotNull() & (F.col("row_idx") != F.col("district"))
-    ).groupBy("file_id", F.col("district").alias("row_idx"), "col_idx").agg(
-        F.sum("value").alias("members_sum"), F.count("value").alias("members")
+    column = Window.partitionBy("file_id", "col_idx")
+    running = column.orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = cells.select(
+        "*", is_district.alias("is_district"),
+        F.max(F.when(is_district, F.col("row_idx"))).over(running).alias("district"),
+        F.min(F.when(is_national, F.col("row_idx"))).over(column).alias("national_row"),
+        F.sum(F.when(is_district, F.col("value"))).over(column).alias("districts_sum"),
+        F.count(F.when(is_district, F.col("value"))).over(column).alias("districts_n"),
     )
-    districts = tagged.where("is_district").select("file_id", "row_idx", "col_idx", F.col("value").alias("total"))
-    district_out = districts.join(district_members, ["file_id", "row_idx", "col_idx"], "left").select(
-        "file_id", "row_idx", "col_idx", F.lit("district").alias("level"), "total",
-        "members_sum", F.coalesce("members", F.lit(0)).alias("members"),
+    covered = Window.partitionBy("file_id", "col_idx", "district")
+    member = F.col("row_idx") != F.col("district")
+    tagged = tagged.select(
+        "*",
+        F.sum(F.when(member, F.col("value"))).over(covered).alias("covered_sum"),
+        F.count(F.when(member, F.col("value"))).over(covered).alias("covered_n"),
     )
-
-    national_members = tagged.where("is_district").groupBy("file_id", "col_idx").agg(
-        F.sum("value").alias("members_sum"), F.count("value").alias("members")
-    )
-    nationals = tagged.join(national_row, "file_id").where(F.col("row_idx") == F.col("nat_row")).select(
-        "file_id", "row_idx", "col_idx", F.col("value").alias("total")
-    )
-    national_out = nationals.join(national_members, ["file_id", "col_idx"], "left").select(
-        "file_id", "row_idx", "col_idx", F.lit("national").alias("level"), "total",
-        "members_sum", F.coalesce("members", F.lit(0)).alias("members"),
-    )
-    out = district_out.unionByName(national_out)
-    return out.select(
-        "file_id", "row_idx", "col_idx", "level", "total", "members_sum",
-        F.col("members").cast("bigint").alias("members"),
-        (F.col("total") - F.col("members_sum")).alias("diff"),
+    totals = tagged.where(F.col("is_district") | (F.col("row_idx") == F.col("national_row")))
+    national = ~F.col("is_district")
+    members_sum = F.when(national, F.col("districts_sum")).otherwise(F.col("covered_sum"))
+    return totals.select(
+        "file_id", "row_idx", "col_idx",
+        F.when(national, F.lit("national")).otherwise(F.lit("district")).alias("level"),
+        F.col("value").alias("total"), members_sum.alias("members_sum"),
+        F.when(national, F.col("districts_n")).otherwise(F.col("covered_n")).cast("bigint").alias("members"),
+        (F.col("value") - members_sum).alias("diff"),
     )
 
 
@@ -263,8 +258,11 @@ def workbook_revisions(spark: SparkSession, root: str) -> DataFrame:
     value differs from the previous file's (NULL compared as a value).
     """
     rows = matrix_series_rows(spark, root).where(F.col("date_from").isNotNull())
+    # Rightmost column, then the later row; an exact integer order (sheets have under
+    # 2^21 rows) keeps the aggregation hash-based.
+    rightmost = F.col("col_idx").cast("long") * (1 << 21) + F.col("row_idx")
     per_file = rows.groupBy("source_id", "region", "date_from", "file_id", "fetched_at").agg(
-        F.max_by("value", F.struct("col_idx", "row_idx")).alias("value")
+        F.max_by("value", rightmost).alias("value")
     )
     w = Window.partitionBy("source_id", "region", "date_from").orderBy("fetched_at", "file_id")
     prev = per_file.select(

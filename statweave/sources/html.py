@@ -316,12 +316,13 @@ _GRID_TYPE = ArrayType(ArrayType(StructType([
 
 
 def table_grids(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), unique_ids: bool = False) -> DataFrame:
     """One row per table of every page: ``(page_id, *keep, table_idx, parent_table, grid)``.
 
     ``grid`` is the rectangular table (spans expanded, see ``all_tables``);
     ``table_idx`` counts tables in document order and ``parent_table`` names
-    the table a nested one sits in.
+    the table a nested one sits in. ``unique_ids`` skips a page id already seen
+    in the same task, as in ``first_table_rows``.
     """
     src = spread(pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html")),
                  "page_id")
@@ -333,10 +334,15 @@ def table_grids(pages: DataFrame, id_col: str = "page_id", html_col: str = "html
     )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for b in batches:
             cols = b.to_pydict()
             out: dict[str, list] = {n: [] for n in passthrough + ["table_idx", "parent_table", "grid"]}
             for i, html in enumerate(cols["html"]):
+                if unique_ids:
+                    if cols["page_id"][i] in seen:
+                        continue
+                    seen.add(cols["page_id"][i])
                 for t in all_tables(html):
                     for n in passthrough:
                         out[n].append(cols[n][i])

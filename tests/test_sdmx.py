@@ -295,3 +295,32 @@ def test_stream_ingest_equals_batch(spark, root, tmp_path):
     # Restarting on the same checkpoint appends nothing twice.
     again = sdmx_stream_ingest(spark, root, state=str(tmp_path / "s"))
     assert again.count() == len(batch)
+
+
+def test_label_conflicts_and_revisions(spark, root):
+    msgs = read_table(spark, root, "sdmx_messages").select("message_id", "request_id", "fetched_at", "body").collect()
+    labels, listed = {}, {}
+    obs = {}
+    for m in msgs:
+        lists, order, series = brute_message(m.body)
+        for concept, codes in order:
+            for code, label in codes:
+                listed.setdefault((concept, code), set()).add(m.message_id)
+                if label is not None:
+                    labels.setdefault((concept, code), set()).add(label)
+        for key, attrs, os_ in series:
+            goods = last(key, "GOODS") if "GOODS" in [c for c, _ in key] else None
+            for t, v in os_:
+                ident = (m.request_id, last(key, "TERR"), last(key, "KIND"), goods, t, last(attrs, "PERIOD"))
+                obs.setdefault(ident, {})[(m.fetched_at, m.message_id)] = parse_number(v)
+    want = sorted(((c, k, sorted(ls), len(listed[(c, k)])) for (c, k), ls in labels.items() if len(ls) > 1), key=repr)
+    got = sorted(((r.concept, r.code, list(r.labels), r.messages) for r in sdmx.code_label_conflicts(spark, root).collect()),
+                 key=repr)
+    assert got == want
+    changes = []
+    for ident, per_msg in obs.items():
+        ordered = sorted(per_msg.items())
+        for (prev_key, prev_v), (key, v) in zip(ordered, ordered[1:]):
+            if prev_v != v:
+                changes.append(ident + (prev_key[1], prev_v, key[1], v))
+    assert rows_as_set(sdmx.sdmx_revisions(spark, root)) == sorted(changes, key=repr)

@@ -183,3 +183,23 @@ def test_workbook_stream_equals_batch(spark, root, tmp_path):
     assert rows_as_set(workbook_stream_ingest(spark, root, state=str(tmp_path / "s")),
                        ["file_id", "indicator", "region", "value", "date_from", "date_to"]) == batch
     assert workbook_stream_ingest(spark, root, state=str(tmp_path / "s")).count() == len(batch)
+
+
+def test_revisions_between_workbooks(spark, root):
+    cat = {r.source_id: (r.indicator, r.sheet) for r in read_table(spark, root, "source_catalog").collect()}
+    cells = {}
+    for f in read_table(spark, root, "workbook_files").collect():
+        for r, c, region, value, d_from, _ in brute_grid(f.content, cat[f.source_id][1]):
+            if d_from is None or region is None or region.endswith("ФЕДЕРАЦИЯ") or region.endswith("ОКРУГ"):
+                continue
+            per_file = cells.setdefault((f.source_id, region, d_from), {})
+            k = (f.fetched_at, f.file_id)
+            if k not in per_file or (c, r) > per_file[k][0]:
+                per_file[k] = ((c, r), value)
+    want = []
+    for ident, per_file in cells.items():
+        ordered = sorted(per_file.items())
+        for (pk, (_, pv)), (k, (_, v)) in zip(ordered, ordered[1:]):
+            if pv != v:
+                want.append(ident + (pk[1], pv, k[1], v))
+    assert rows_as_set(workbooks.workbook_revisions(spark, root)) == sorted(want, key=repr)
