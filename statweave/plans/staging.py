@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from statweave.operators.nested import explode_rows
 from statweave.plans.rates import KEY_RATE_DATE, KEY_RATE_VALUE, page_tables
 from statweave.sources.csv_files import csv_line, parse_fields, read_csv_records, record_arrays, write_line_files
+from statweave.sources.sinks import new_version
 from statweave.tables import work_dir
 
 KEY_RATE_HEADER = [KEY_RATE_DATE, KEY_RATE_VALUE]
@@ -39,11 +40,13 @@ def staged_lines(tables: DataFrame) -> DataFrame:
 
 
 def stage_rate_tables(spark: SparkSession, root: str, output: str | None = None) -> str:
-    """Write one CSV file per distinct rate page under ``output`` (replacing earlier staging).
+    """Write one CSV file per distinct rate page as a new staging version under ``output``.
 
-    Files land in ``<output>/<kind>/page_id=<id>/``; returns ``output``.
+    Files land in ``<output>/version=<v>/<kind>/page_id=<id>/``; the new version
+    replaces earlier staging for the readers, which are handed its folder (the
+    returned path). Earlier versions are left in place.
     """
-    path = output or work_dir(spark, "rate_csv_staging")
+    path = os.path.join(output or work_dir(spark, "rate_csv_staging"), f"version={new_version()}")
     staged = staged_lines(page_tables(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     for kind in ("key_rate", "fx"):
         write_line_files(staged.where(F.col("kind") == kind), os.path.join(path, kind), "page_id")

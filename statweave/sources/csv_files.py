@@ -43,7 +43,7 @@ def write_line_files(docs: DataFrame, path: str, file_col: str, lines_col: str =
     (
         rows.sortWithinPartitions(file_col, "line_no")
         .drop("line_no")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(file_col)
         .text(path)
     )

@@ -2,9 +2,10 @@
 
 Each landed table is read as a file stream: new files in its folder are new
 documents. Progress lives in the stream's checkpoint, so a restarted query
-resumes where it stopped. Outputs are written per micro-batch id and
-overwrite that batch's own folder, which makes a batch that is replayed after
-a failure idempotent: every document is appended exactly once.
+resumes where it stopped. Outputs are written per micro-batch id into a fresh
+attempt folder, and readers keep one attempt per batch, which makes a batch
+that is replayed after a failure idempotent: every document is appended
+exactly once and nothing is deleted.
 
 Rate pages are merged with a streaming aggregation (newest fetch wins per
 source and date), whose state is checkpointed; duplicate page deliveries fall
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -47,11 +49,24 @@ def _dirs(spark: SparkSession, name: str, root: str, state: str | None) -> tuple
     return os.path.join(base, "checkpoint"), os.path.join(base, "data")
 
 
+def _attempt_dir(out: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at writing a micro-batch."""
+    return os.path.join(out, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+
+
 def _read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Appended rows, one committed attempt per micro-batch.
+
+    A batch replayed after a failure writes a second attempt instead of
+    deleting the first; if both completed, only the first (by name) is read,
+    so every document is counted once.
+    """
     try:
-        return spark.read.parquet(out).drop("batch")
+        data = spark.read.parquet(out)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    chosen = data.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return data.join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
 
 
 def append_stream(
@@ -63,13 +78,14 @@ def append_stream(
 ) -> None:
     """Run ``transform`` on every micro-batch and append its rows exactly once.
 
-    Each batch writes ``<out>/batch=<id>`` in overwrite mode: a batch replayed
-    after a failure replaces its own earlier attempt instead of adding to it.
-    The query processes what is available and stops (``availableNow``).
+    Each batch writes a new ``<out>/batch=<id>/attempt=<uuid>`` folder and the
+    reader keeps one attempt per batch, so a batch replayed after a failure is
+    neither lost nor counted twice, and nothing is deleted. The query
+    processes what is available and stops (``availableNow``).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        transform(batch).write.mode("errorifexists").parquet(_attempt_dir(out, batch_id))
 
     q = (
         stream.writeStream.foreachBatch(write)
@@ -134,7 +150,7 @@ def rate_page_stream_ingest(spark: SparkSession, root: str, state: str | None =
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Complete mode hands over the whole merged state; each batch publishes it as a new version.
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        batch.write.mode("errorifexists").parquet(_attempt_dir(out, batch_id))
 
     q = (
         merged.writeStream.outputMode("complete").foreachBatch(write)
@@ -142,10 +158,11 @@ def rate_page_stream_ingest(spark: SparkSession, root: str, state: str | None =
     )
     q.awaitTermination()
     try:
-        latest = spark.read.parquet(out).agg(F.max("batch")).first()[0]
+        latest = spark.read.parquet(out).groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(
+            F.col("batch").desc()).first()
     except AnalysisException:
         latest = None
     if latest is None:
         return spark.createDataFrame([], RATE_ROWS)
-    res = spark.read.parquet(os.path.join(out, f"batch={latest}"))
+    res = spark.read.parquet(os.path.join(out, f"batch={latest['batch']}", f"attempt={latest['attempt']}"))
     return res.select("source_id", "b.indicator", "date_from", "b.value", "b.fetched_at")
