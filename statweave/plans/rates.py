@@ -129,9 +129,6 @@ def exchange_rate_rows(spark: SparkSession, root: str, with_units: bool = False,
     return _with_indicator(spark, root, rows)
 
 
-SERIES_COLUMNS = ["page_id", "indicator", "region", "value", "date_from", "date_to"]
-
-
 def _series_out(rows: DataFrame) -> DataFrame:
     return rows.select(
         "page_id", "indicator", F.lit(None).cast("string").alias("region"), "value", "date_from", "date_to"
