@@ -10,6 +10,7 @@ exactly once and nothing is deleted.
 Rate pages are merged with a streaming aggregation (newest fetch wins per
 source and date), whose state is checkpointed; duplicate page deliveries fall
 out because the merge keeps the same winner however often a page arrives.
+Only changed winners are appended per micro-batch (update mode).
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def _attempt_dir(out: str, batch_id: int) -> str:
     return os.path.join(out, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
 
 
-def _read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
+def _read_output(spark: SparkSession, out: str, schema: str, keep_batch: bool = False) -> DataFrame:
     """Appended rows, one committed attempt per micro-batch.
 
     A batch replayed after a failure writes a second attempt instead of
@@ -66,7 +67,8 @@ def _read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], schema)
     chosen = data.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return data.join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
+    rows = data.join(chosen, ["batch", "attempt"]).drop("attempt")
+    return rows if keep_batch else rows.drop("batch")
 
 
 def append_stream(
@@ -101,7 +103,6 @@ OBSERVATION_ROWS = (
     "message_id bigint, dataset_id string, region string, type_indicator string, goods string, "
     "indicator_value double, date_from date, date_to date"
 )
-RATE_ROWS = "source_id string, indicator string, date_from date, value double, fetched_at timestamp_ntz"
 
 
 def workbook_stream_ingest(spark: SparkSession, root: str, state: str | None = None,
@@ -133,12 +134,13 @@ def rate_page_stream_ingest(spark: SparkSession, root: str, state: str | None =
                             max_files: int | None = None) -> DataFrame:
     """Per rate source and date, the value from the newest fetched page, merged as pages stream in.
 
-    Pages are decoded per micro-batch and reduced to one candidate per
-    (source, date): the page with the latest fetch time (then the larger id),
-    and within it the row nearest the top. The candidates feed a streaming
-    ``max_by`` aggregation whose state (one row per source and date) is kept
-    in the checkpoint, so an older page arriving late never replaces a newer
-    one, and a page delivered twice changes nothing.
+    Pages are decoded per micro-batch into (source, date) candidates ranked by
+    fetch time, then page id, then nearness to the top of the page. A streaming
+    ``max_by`` aggregation keeps one winner per (source, date) in checkpointed
+    state, so an older page arriving late never replaces a newer one and a page
+    delivered twice changes nothing. In update mode each micro-batch appends
+    only the keys whose winner changed; the result keeps, per key, the row of
+    the latest batch, so storage grows with changes rather than with the state.
     """
     checkpoint, out = _dirs(spark, "rate_page_stream_ingest", root, state)
     pages = table_stream(spark, root, "rate_pages", max_files)
@@ -149,20 +151,15 @@ def rate_page_stream_ingest(spark: SparkSession, root: str, state: str | None =
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole merged state; each batch publishes it as a new version.
         batch.write.mode("errorifexists").parquet(_attempt_dir(out, batch_id))
 
     q = (
-        merged.writeStream.outputMode("complete").foreachBatch(write)
+        merged.writeStream.outputMode("update").foreachBatch(write)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    try:
-        latest = spark.read.parquet(out).groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(
-            F.col("batch").desc()).first()
-    except AnalysisException:
-        latest = None
-    if latest is None:
-        return spark.createDataFrame([], RATE_ROWS)
-    res = spark.read.parquet(os.path.join(out, f"batch={latest['batch']}", f"attempt={latest['attempt']}"))
-    return res.select("source_id", "b.indicator", "date_from", "b.value", "b.fetched_at")
+    changes = _read_output(spark, out, "source_id string, date_from date, "
+                                       "b struct<indicator: string, value: double, fetched_at: timestamp_ntz>, "
+                                       "batch int", keep_batch=True)
+    latest = changes.groupBy("source_id", "date_from").agg(F.max_by("b", "batch").alias("b"))
+    return latest.select("source_id", "b.indicator", "date_from", "b.value", "b.fetched_at")

@@ -223,3 +223,37 @@ def test_csv_quoting_survives_round_trip(spark, tmp_path):
     assert [tuple(r) for r in got.orderBy("line_no").collect()] == [
         (7, 1, "a,b", 'say "hi"', "x"), (7, 2, "line\nbreak", None, None), (7, 3, "plain", "1 234,5", "-"),
     ]
+
+
+def test_rate_stream_over_many_files_with_restart(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from statweave.streaming.ingest import rate_page_stream_ingest
+
+    # Land the odd rate pages one file each, newest fetch first, with one page
+    # delivered again at the end; the stream reads one file per micro-batch.
+    src = os.path.join(data_dir, "odd")
+    schema = read_table(spark, src, "rate_pages").schema
+    pages = read_table(spark, src, "rate_pages").orderBy(F.col("fetched_at").desc()).collect()
+    single = tmp_path / "single"
+    files = []
+    for i, p in enumerate(pages + pages[:1]):
+        spark.createDataFrame([p], schema).coalesce(1).write.parquet(str(single / str(i)))
+        files += [single / str(i) / f for f in os.listdir(single / str(i)) if f.endswith(".parquet")]
+    root = tmp_path / "landed"
+    table = root / "rate_pages.parquet"
+    os.makedirs(table)
+    read_table(spark, src, "source_catalog").write.parquet(str(root / "source_catalog.parquet"))
+    state = str(tmp_path / "state")
+
+    def land(batch):
+        for i, f in batch:
+            os.link(f, table / f"{i:03d}.parquet")
+
+    # The first files land and are processed; the stream stops; the rest land; it resumes.
+    land(list(enumerate(files))[:2])
+    first = rows_as_set(rate_page_stream_ingest(spark, str(root), state=state, max_files=1))
+    assert first
+    land(list(enumerate(files))[2:])
+    final = rows_as_set(rate_page_stream_ingest(spark, str(root), state=state, max_files=1))
+    assert final == rows_as_set(rates.latest_rate_per_date(spark, src))
