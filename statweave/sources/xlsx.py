@@ -67,6 +67,15 @@ def _text_of(elem: ET.Element) -> str:
     return "".join(parts)
 
 
+def _shared(strings: list[str], index: str) -> str | None:
+    """The shared string at ``index`` (a cell's stored value), None when it is not a valid index."""
+    try:
+        i = int(float(index))
+    except ValueError:
+        return None
+    return strings[i] if 0 <= i < len(strings) else None
+
+
 def _shared_strings(z: zipfile.ZipFile, path: str | None) -> list[str]:
     if not path or path not in z.namelist():
         return []
@@ -133,8 +142,7 @@ def _sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> list[dict]
                 elif v is None or v.text is None:
                     continue
                 elif t == "s":
-                    i = int(v.text)
-                    text = strings[i] if 0 <= i < len(strings) else None
+                    text = _shared(strings, v.text)
                 elif t in ("str", "e"):
                     text = v.text
                 else:  # "n", "b" and dates stored as serial numbers
@@ -339,8 +347,7 @@ def decode_sheet_values(content: bytes | None, sheet: str) -> list[dict] | None:
                     elif v is None or v.text is None:
                         continue
                     elif t == "s":
-                        i = int(v.text)
-                        text = strings[i] if 0 <= i < len(strings) else None
+                        text = _shared(strings, v.text)
                     elif t in ("str", "e"):
                         text = v.text
                     else:
