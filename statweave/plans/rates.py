@@ -52,8 +52,8 @@ def page_tables(spark: SparkSession, root: str, prefix: str | None = None,
     return first_table_rows(co_locate(pages, "page_id"), keep=("source_id", "fetched_at"), unique_ids=True)
 
 
-def _data_rows(tables: DataFrame, skip_rows: Column | int) -> Column:
-    """Data rows after ``skip_rows`` header rows as ``struct<row_idx, cells>`` (0-based row_idx)."""
+def _data_rows(skip_rows: Column | int) -> Column:
+    """A page's data rows after ``skip_rows`` header rows as ``struct<row_idx, cells>`` (0-based row_idx)."""
     skip = F.lit(skip_rows) if isinstance(skip_rows, int) else skip_rows
     return F.filter(
         F.transform(F.col("rows"), lambda r, i: F.struct(i.alias("row_idx"), r.alias("cells"))),
@@ -77,7 +77,7 @@ def table_data_rows(tables: DataFrame) -> DataFrame:
     Returns ``(page_id, source_id, fetched_at, value_cell, row_idx, cells)``.
     """
     return explode_rows(
-        tables, _data_rows(tables, _preamble_rows()), "d",
+        tables, _data_rows(_preamble_rows()), "d",
         "page_id", "source_id", "fetched_at", _value_cell().alias("value_cell"),
     ).select("page_id", "source_id", "fetched_at", "value_cell", "d.row_idx", "d.cells")
 
@@ -96,7 +96,7 @@ def _series_rows(tables: DataFrame, date_idx: Column, value_idx: Column, skip: i
             fields.append(parse_locale_number(F.get(x["cells"], units_idx)).alias("units"))
         return F.struct(*fields)
 
-    recs = F.transform(_data_rows(tables, skip), rec)
+    recs = F.transform(_data_rows(skip), rec)
     return explode_rows(tables, with_next_date(recs), "r", "page_id", "source_id", "fetched_at").select(
         "page_id", "source_id", "fetched_at", "r.*"
     )
@@ -310,7 +310,7 @@ def validity_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Every data row of every page with the next date of its page as ``date_to``."""
     tables = page_tables(spark, root)
     recs = F.transform(
-        _data_rows(tables, _preamble_rows()),
+        _data_rows(_preamble_rows()),
         lambda x: F.struct(
             parse_dotted_date(F.get(x["cells"], 0)).alias("date_from"), x["row_idx"].alias("pos")
         ),
