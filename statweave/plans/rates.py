@@ -221,6 +221,25 @@ def monthly_average_rate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def monthly_rate_change(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of each exchange rate's monthly average.
+
+    ``previous_month`` is the source's preceding month with quotes (which may be
+    more than one calendar month earlier); ``change`` is the difference of the
+    averages and ``change_pct`` it relative to the previous average. The window
+    runs per source over one row per month.
+    """
+    monthly = monthly_average_rate(spark, root)
+    w = Window.partitionBy("source_id").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_avg = F.lag("avg_value").over(w)
+    return monthly.select(
+        "source_id", "month", "avg_value", prev_month.alias("previous_month"), prev_avg.alias("previous_avg"),
+        (F.col("avg_value") - prev_avg).alias("change"),
+        F.when(prev_avg != 0, (F.col("avg_value") - prev_avg) / prev_avg * 100).alias("change_pct"),
+    )
+
+
 def compact_rate_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive equal rates per source, each as one validity interval.
 
