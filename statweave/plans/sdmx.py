@@ -223,8 +223,17 @@ def distinct_codes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def unknown_code_report(spark: SparkSession, root: str) -> DataFrame:
-    """Key codes missing from their message's code list (decoding would drop those observations)."""
+def unknown_code_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Key codes missing from their message's code list (decoding would drop those observations).
+
+    The report is published as Parquet (next to the observations when
+    ``output`` is a sibling of their folder) and read back.
+    """
+    return publish_parquet(spark, unknown_codes(spark, root), output, "unknown_code_report")
+
+
+def unknown_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Per message, concept and code unknown to that message's lists: series and Obs counts."""
     parsed = messages(spark, root)
     known = F.flatten(
         F.transform(
