@@ -20,7 +20,7 @@ from statweave.functions.parse import parse_dotted_date, parse_locale_number
 from statweave.functions.series import with_next_date
 from statweave.operators.nested import explode_rows
 from statweave.sources.html import first_table_rows
-from statweave.tables import catalog, co_locate, read_table
+from statweave.tables import ROW_IDENTITY, catalog, co_locate, one_copy_each, read_documents, read_table
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
@@ -38,18 +38,22 @@ def page_tables(spark: SparkSession, root: str, prefix: str | None = None,
                 pages: DataFrame | None = None) -> DataFrame:
     """Each distinct rate page once: ``(page_id, source_id, fetched_at, rows)``.
 
-    Pages are hash-partitioned by id once, which spreads the parsing over all
-    cores and brings the identical copies of a re-landed page into one task,
-    where the parser keeps the first. No further exchange is needed.
+    Identical copies of a re-landed page are reduced to one before parsing
+    (``one_copy_each``), which also spreads the parsing over all cores. Pages
+    given without their physical identity are instead hash-partitioned by id
+    and the parser keeps the first copy it sees in its task.
     """
-    pages = pages if pages is not None else read_table(spark, root, "rate_pages")
+    pages = pages if pages is not None else read_documents(spark, root, "rate_pages")
     if prefix is not None:
         pages = pages.where(F.col("source_id").startswith(prefix))
+    keep = ("source_id", "fetched_at")
     if pages.isStreaming:
         # A stream feeds newest-wins merges, where a page seen twice is harmless;
         # skipping the de-duplication keeps the stream free of unbounded state.
-        return first_table_rows(pages, keep=("source_id", "fetched_at"))
-    return first_table_rows(co_locate(pages, "page_id"), keep=("source_id", "fetched_at"), unique_ids=True)
+        return first_table_rows(pages, keep=keep)
+    if all(c in pages.columns for c in ROW_IDENTITY):
+        return first_table_rows(one_copy_each(pages, "page_id"), keep=keep)
+    return first_table_rows(co_locate(pages, "page_id"), keep=keep, unique_ids=True)
 
 
 def _data_rows(skip_rows: Column | int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from statweave.operators.nested import explode_rows
 from statweave.sources.html import table_grids
 from statweave.sources.xlsx import sheet_values
-from statweave.tables import catalog, co_locate, read_table
+from statweave.tables import ROW_IDENTITY, catalog, one_copy_each, read_documents, read_table
 
 HEADER_JOIN = " / "
 
@@ -58,8 +58,8 @@ def table_frames(grids: DataFrame, *keep: str) -> DataFrame:
 
 def general_html_table_reader(spark: SparkSession, root: str) -> DataFrame:
     """Every table of every rate page (each distinct page once) and landing page as a frame."""
-    rate = read_table(spark, root, "rate_pages").select("page_id", "html")
-    rate = table_grids(co_locate(rate, "page_id"), unique_ids=True).withColumn("doc_kind", F.lit("rate_page"))
+    rate = one_copy_each(read_documents(spark, root, "rate_pages").select("page_id", "html", *ROW_IDENTITY), "page_id")
+    rate = table_grids(rate).withColumn("doc_kind", F.lit("rate_page"))
     landing = read_table(spark, root, "landing_pages").select("page_id", "html")
     landing = table_grids(landing).withColumn("doc_kind", F.lit("landing_page"))
     return table_frames(rate.unionByName(landing), "doc_kind")

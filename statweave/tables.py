@@ -25,6 +25,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+ROW_IDENTITY = ("_file", "_row")
+
+
+def read_documents(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a landed table with each row's physical identity (file and row index) as two columns.
+
+    The identity lets identical copies of a document be told apart, so one copy
+    can be chosen from compact keys (see ``one_copy_each``).
+    """
+    df = read_table(spark, root, name)
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def one_copy_each(docs: DataFrame, key: str) -> DataFrame:
+    """One physical row per ``key`` from a table read with ``read_documents``.
+
+    The copy is chosen on compact (key, file, row) rows, whose partial
+    aggregation sends at most one row per key and map task however many copies
+    a document has. The documents then meet the choice on their unique physical
+    identity, so they move evenly; both sides use one explicit partition count
+    (at least one per core) that adaptive execution keeps, which also spreads
+    the parsing that follows.
+    """
+    ident = list(ROW_IDENTITY)
+    chosen = docs.select(key, *ident).groupBy(key).agg(F.min(F.struct(*ident)).alias("c")).select(
+        *[F.col(f"c.{c}").alias(c) for c in ident]
+    )
+    n = max(docs.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
+    kept = docs.repartition(n, *ident).join(chosen.repartition(n, *ident), ident, "left_semi")
+    return kept.drop(*ident)
+
+
 def catalog(spark: SparkSession, root: str) -> DataFrame:
     """The source catalog: a small fixed list of sources, safe to broadcast."""
     return read_table(spark, root, "source_catalog")
