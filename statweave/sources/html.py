@@ -1,11 +1,11 @@
 """HTML pages as Spark rows: the first table of a page and its titled links.
 
 Spark has no HTML reader and its ``xpath`` functions reject real-world markup, so
-pages are tokenized in Python inside ``mapInPandas``: tables with one compiled
-regular expression (C speed, the bulk of the bytes), links with the standard
-library's ``html.parser``. Both behave like a browser where it matters here:
-entities are decoded, ``<script>``/``<style>`` bodies and comments are not
-markup, and omitted ``</td>`` / ``</tr>`` tags are implied. Each page is parsed
+pages are tokenized in Python inside ``mapInPandas`` / ``mapInArrow`` with one
+compiled regular expression (C speed over the bulk of the bytes). The
+tokenizer behaves like a browser where it matters here: entities are decoded,
+script, style, title and textarea bodies and comments are not markup, and
+omitted ``</td>`` / ``</tr>`` tags are implied. Each page is parsed
 by exactly one task, and everything after the tokenizer is ordinary Spark.
 """
 
@@ -15,7 +15,6 @@ import re
 import sys
 from collections.abc import Iterator
 from html import unescape
-from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow as pa
@@ -35,12 +34,12 @@ ASCII_SPACE = " \t\n\r\f"
 
 
 # One HTML token, matched the way an HTML tokenizer splits a page: comments,
-# declarations and processing instructions (ignored), script and style elements
-# whose bodies are raw text, start and end tags (attribute values may hold '>'),
-# runs of text, and a '<' that does not open a tag (text).
+# declarations and processing instructions (ignored), script, style, title and
+# textarea elements whose bodies are not markup, start and end tags (attribute
+# values may hold '>'), runs of text, and a '<' that does not open a tag (text).
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
+      | <(script|style|title|textarea)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
       | <![^>]*>?
       | <\?[^>]*>?
       | <(/?)([a-zA-Z][^\s/>]*)(?:[^>"']|"[^"]*"|'[^']*')*>
@@ -103,32 +102,23 @@ def first_table(html: str | None) -> list[list[str]]:
     return rows
 
 
-class _AnchorParser(HTMLParser):
-    """Collects ``<a>`` elements that carry a given attribute, in document order."""
-
-    def __init__(self, attr: str) -> None:
-        super().__init__(convert_charrefs=True)
-        self.attr = attr
-        self.anchors: list[tuple[str | None, str | None]] = []
-
-    def handle_starttag(self, tag, attrs):
-        if tag != "a":
-            return
-        d: dict[str, str | None] = {}
-        for k, v in attrs:
-            d.setdefault(k, v)
-        if self.attr in d:
-            self.anchors.append((d[self.attr], d.get("href")))
-
-
 def titled_anchors(html: str | None, attr: str = "data-zoom-title") -> list[tuple[str | None, str | None]]:
-    """(title, href) of every anchor carrying ``attr``; href is None when absent."""
+    """(title, href) of every ``<a>`` element carrying ``attr``, in document order.
+
+    Attribute values are entity-decoded; href is None when absent. Anchors
+    written inside scripts, comments, titles or text areas are not elements.
+    """
     if not html:
         return []
-    p = _AnchorParser(attr)
-    p.feed(html)
-    p.close()
-    return p.anchors
+    out = []
+    for m in _TOKEN.finditer(html):
+        name = m.group(3)
+        if name is None or m.group(2) == "/" or name.lower() != "a":
+            continue
+        a = _attrs(m.group(0))
+        if attr in a:
+            out.append((a[attr], a.get("href")))
+    return out
 
 
 def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
