@@ -383,9 +383,13 @@ def request_selection(spark: SparkSession, root: str) -> DataFrame:
     """
     req = read_table(spark, root, "data_requests")
     f = F.from_json("filters", FILTERS_SCHEMA)
-    toks = F.transform(
-        F.coalesce(f["selectedFilterIds"], F.array().cast("array<string>")),
-        lambda t: F.struct(split_token(t)[0].alias("concept"), split_token(t)[1].alias("code")),
+    # A token without '_' names no concept and is ignored.
+    toks = F.filter(
+        F.transform(
+            F.coalesce(f["selectedFilterIds"], F.array().cast("array<string>")),
+            lambda t: F.struct(split_token(t)[0].alias("concept"), split_token(t)[1].alias("code")),
+        ),
+        lambda t: t["concept"].isNotNull(),
     )
     r = req.select("request_id", toks.alias("toks"), f["years"].alias("years"), f["periods"].alias("periods"))
     concepts = F.array_distinct(F.transform("toks", lambda t: t["concept"]))
