@@ -25,7 +25,7 @@ def test_stream_resumes_without_loss_or_repeats(spark, data_dir, tmp_path, case)
     table, key, ingest, batch_job = CASES[case]
     src = os.path.join(data_dir, "odd")
     rows = read_table(spark, src, table)
-    # One file per document, landed newest fetch first (arrival order is not fetch order).
+    # One file per document, landed in descending id order (arrival order is not fetch order).
     ids = [r[0] for r in rows.select(key).orderBy(F.col(key).desc()).collect()]
     single = tmp_path / "single"
     files = []
