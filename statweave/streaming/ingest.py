@@ -45,6 +45,11 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def _dirs(spark: SparkSession, name: str, root: str, state: str | None) -> tuple[str, str]:
+    """Checkpoint and output folders of a stream over the landed tables at ``root``.
+
+    Without an explicit ``state`` the folder is keyed by the input folder: a
+    stream resumes over files landing later in the same folder.
+    """
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
     base = state or state_dir(spark, f"{name}/{tag}")
     return os.path.join(base, "checkpoint"), os.path.join(base, "data")

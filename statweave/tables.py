@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -126,6 +127,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(_shared_base(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+# Kept tables and stream checkpoints live under this folder of the shared
+# checkpoint location; the name carries the layout version of their contents.
+STATE_FOLDER = "statweave-state-v2"
+
+
 def state_dir(spark: SparkSession, name: str) -> str:
     """A stable folder, reused across runs, for kept tables and stream checkpoints."""
-    return os.path.join(_shared_base(spark), name)
+    return os.path.join(_shared_base(spark), STATE_FOLDER, name)
+
+
+def input_fingerprint(spark: SparkSession, root: str, *names: str) -> str:
+    """A short digest of the files behind the landed tables ``names`` under ``root``.
+
+    State kept across runs (a kept table, a stream checkpoint) is resumed only
+    for the same landed files: the digest covers every file path and, for
+    local files, size and modification time.
+    """
+    h = hashlib.sha1(root.encode())
+    for name in names:
+        for f in sorted(read_table(spark, root, name).inputFiles()):
+            h.update(f.encode())
+            local = f[len("file:"):] if f.startswith("file:") else f
+            if os.path.exists(local):
+                st = os.stat(local)
+                h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:16]
