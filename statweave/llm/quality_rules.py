@@ -92,10 +92,13 @@ def with_verdict(judged: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, lang and any others) that the rules keep, with their columns."""
+    """``docs`` (doc_id, text, lang and any others) without the documents that the rules reject.
+
+    All rows with a rejected row's id go; rows without an id stay.
+    """
     judged = saved(with_statistics(docs.select("doc_id", "lang", "text")).drop("text"), "statistics")
-    whole = with_statistics(docs.select(F.struct("*").alias("_row"), "lang", "text"))
-    return with_verdict(whole, safe_cutoffs(judged, labels)).where("kept").select("_row.*")
+    rejected = with_verdict(judged, safe_cutoffs(judged, labels)).where("not kept").select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
