@@ -1,4 +1,4 @@
-"""Quarantine of texts that fail to parse in workbooks and rate tables.
+"""What can't be read: documents that are damaged, and texts that fail to parse in workbooks and rate tables.
 
 The series jobs keep such rows with a NULL value or date; this report writes
 the offending cells to a separate table so they can be inspected and fixed at
@@ -7,6 +7,10 @@ the source. The '-' placeholder for a missing value is not an error.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from statweave.operators.nested import explode_rows
 from statweave.plans.rates import KEY_RATE_DATE, _preamble_rows, _value_cell, page_tables
 from statweave.plans.workbooks import FIRST_DATA_ROW, HEADER_ROW, REGION_COL, data_sheets, matrix_layout
 from statweave.sources.sinks import publish_parquet
+from statweave.sources.xlsx import workbook_problem
+from statweave.tables import read_table, spread
 
 PLACEHOLDER = "-"
 QUARANTINE_COLUMNS = ["doc_kind", "doc_id", "row_idx", "col_idx", "text", "reason"]
@@ -74,3 +80,38 @@ def parse_quarantine(spark: SparkSession, root: str, output: str | None = None)
     """Write every unparsable date or number text to the quarantine table and return it."""
     bad = workbook_bad_cells(spark, root).unionByName(rate_bad_cells(spark, root))
     return publish_parquet(spark, bad.select(QUARANTINE_COLUMNS), output, "parse_quarantine")
+
+
+def xml_problem(body: bytes | str | None) -> str | None:
+    """Why a message can't be read: it isn't one well-formed XML document; else None."""
+    try:
+        ET.fromstring(body or b"")
+    except (ET.ParseError, ValueError) as e:
+        return f"{type(e).__name__}: {e}"
+    return None
+
+
+def _damaged(docs: DataFrame, problem_of: Callable[[bytes | str | None], str | None]) -> DataFrame:
+    def examine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = b[["source_table", "doc_id"]].assign(problem=[problem_of(x) for x in b["content"]])
+            yield out[out["problem"].notna()]
+
+    return spread(docs, "doc_id").mapInPandas(examine, "source_table string, doc_id bigint, problem string")
+
+
+def unreadable_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Landed workbooks and XML messages that can't be read, with the reason.
+
+    Other jobs go on past such documents; this report shows what their results lack.
+    """
+    def docs(table: str, key: str, content: str) -> DataFrame:
+        rows = read_table(spark, root, table)
+        return rows.select(F.lit(table).alias("source_table"), F.col(key).alias("doc_id"), F.col(content).alias("content"))
+
+    published = read_table(spark, root, "published_files").select("file_id", "kind", "content")
+    of_kind = lambda kind: published.where(F.col("kind") == kind).select(
+        F.lit("published_files").alias("source_table"), F.col("file_id").alias("doc_id"), "content")
+    workbooks = docs("workbook_files", "file_id", "content").union(of_kind("xlsx"))
+    return _damaged(workbooks, workbook_problem).union(
+        _damaged(docs("sdmx_messages", "message_id", "body"), xml_problem)).union(_damaged(of_kind("xml"), xml_problem)).distinct()

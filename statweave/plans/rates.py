@@ -20,7 +20,7 @@ from statweave.functions.parse import parse_dotted_date, parse_locale_number
 from statweave.functions.series import with_next_date
 from statweave.operators.nested import explode_rows
 from statweave.sources.html import first_table_rows
-from statweave.tables import ROW_IDENTITY, catalog, co_locate, one_copy_each, read_documents, read_table
+from statweave.tables import ROW_IDENTITY, catalog, one_copy_each, read_documents, read_table
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
@@ -39,9 +39,7 @@ def page_tables(spark: SparkSession, root: str, prefix: str | None = None,
     """Each distinct rate page once: ``(page_id, source_id, fetched_at, rows)``.
 
     Identical copies of a re-landed page are reduced to one before parsing
-    (``one_copy_each``), which also spreads the parsing over all cores. Pages
-    given without their physical identity are instead hash-partitioned by id
-    and the parser keeps the first copy it sees in its task.
+    (``one_copy_each``), which also spreads the parsing over all cores.
     """
     pages = pages if pages is not None else read_documents(spark, root, "rate_pages")
     if prefix is not None:
@@ -52,8 +50,8 @@ def page_tables(spark: SparkSession, root: str, prefix: str | None = None,
         # skipping the de-duplication keeps the stream free of unbounded state.
         return first_table_rows(pages, keep=keep)
     if all(c in pages.columns for c in ROW_IDENTITY):
-        return first_table_rows(one_copy_each(pages, "page_id"), keep=keep)
-    return first_table_rows(co_locate(pages, "page_id"), keep=keep, unique_ids=True)
+        return first_table_rows(one_copy_each(pages, "page_id"), keep=keep, dealt=True)
+    return first_table_rows(pages.dropDuplicates(["page_id"]), keep=keep)
 
 
 def _data_rows(skip_rows: Column | int) -> Column:

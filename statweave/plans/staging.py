@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from statweave.operators.nested import explode_rows
 from statweave.plans.rates import KEY_RATE_DATE, KEY_RATE_VALUE, page_tables
-from statweave.sources.csv_files import csv_line, parse_fields, read_csv_records, record_arrays, write_line_files
+from statweave.sources.csv_files import csv_line, parse_fields, read_csv_records, record_arrays, record_fields, write_line_files
 from statweave.sources.sinks import new_version
 from statweave.tables import work_dir
 
 KEY_RATE_HEADER = [KEY_RATE_DATE, KEY_RATE_VALUE]
 FX_HEADER = ["0", "1", "2"]
 FX_FIELDS = ["date_from_src", "units_src", "value_src"]
-MAX_FIELDS = 8
 
 
 def staged_lines(tables: DataFrame) -> DataFrame:
@@ -69,17 +68,11 @@ def read_by_header(spark: SparkSession, path: str, columns: dict[str, str]) -> D
     the field under that title (NULL when the file lacks it).
     """
     files = record_arrays(spark, path)
-    names = [f"f{i}" for i in range(MAX_FIELDS)]
-
-    def fields(record):
-        parsed = parse_fields(record, names)
-        return F.array(*[parsed[n] for n in names])
-
     # The header is the file's own first record, read inside the file's row.
-    with_header = explode_rows(files, "records", "record", "page_id", fields(F.get("records", 0)).alias("header"),
+    with_header = explode_rows(files, "records", "record", "page_id", record_fields(F.get("records", 0)).alias("header"),
                                pos="pos")
     data = with_header.where(F.col("pos") > 0).select(
-        "page_id", (F.col("pos") + 1).cast("int").alias("line_no"), "header", fields(F.col("record")).alias("fields")
+        "page_id", (F.col("pos") + 1).cast("int").alias("line_no"), "header", record_fields(F.col("record")).alias("fields")
     )
     picks = [
         F.get("fields", F.array_position("header", F.lit(title)).cast("int") - 1).alias(out)

@@ -59,7 +59,7 @@ def table_frames(grids: DataFrame, *keep: str) -> DataFrame:
 def general_html_table_reader(spark: SparkSession, root: str) -> DataFrame:
     """Every table of every rate page (each distinct page once) and landing page as a frame."""
     rate = one_copy_each(read_documents(spark, root, "rate_pages").select("page_id", "html", *ROW_IDENTITY), "page_id")
-    rate = table_grids(rate).withColumn("doc_kind", F.lit("rate_page"))
+    rate = table_grids(rate, dealt=True).withColumn("doc_kind", F.lit("rate_page"))
     landing = read_table(spark, root, "landing_pages").select("page_id", "html")
     landing = table_grids(landing).withColumn("doc_kind", F.lit("landing_page"))
     return table_frames(rate.unionByName(landing), "doc_kind")

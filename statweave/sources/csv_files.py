@@ -3,7 +3,7 @@
 Spark's CSV reader does not report line numbers, and a global row counter would
 mix files and depend on how they are split. Here each file is read whole
 (``wholetext``), cut into records by a quote-aware pattern and parsed with
-``from_csv``; the line number is the record's position inside its own file, so
+a pattern for fields; the line number is the record's position inside its own file, so
 per-file rules (a header line, a preamble to skip) hold however files are
 split or ordered.
 """
@@ -18,7 +18,8 @@ from statweave.operators.nested import explode_rows
 # One CSV record: quoted fields (with "" for a quote) or plain characters, up to
 # the end of the line. Quoted fields may hold commas and line breaks.
 _RECORD = r'((?:"(?:[^"]|"")*+"|[^"\n])*+)\n'
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# One field with the comma before it (a record is read with a comma in front).
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def csv_field(text: Column) -> Column:
@@ -75,7 +76,14 @@ def read_csv_records(spark: SparkSession, path: str, file_col: str = "page_id")
     return recs.select(*parts, (F.col("pos") + 1).cast("int").alias("line_no"), "record")
 
 
+def record_fields(record: Column) -> Column:
+    """All fields of one CSV record, however many it has."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(record, "\r$", "")), F.lit(_FIELD), 1)
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
 def parse_fields(record: Column, names: list[str]) -> Column:
-    """Parse one CSV record into a struct of string fields, by position (missing fields NULL)."""
-    schema = ", ".join(f"`{n}` string" for n in names)
-    return F.from_csv(record, schema, _CSV_OPTIONS)
+    """Parse one CSV record into a struct of string fields, by position (missing fields NULL, empty ones empty)."""
+    fields = record_fields(record)
+    return F.struct(*[F.get(fields, i).alias(n) for i, n in enumerate(names)])

@@ -37,12 +37,13 @@ ASCII_SPACE = " \t\n\r\f"
 # declarations and processing instructions (ignored), script, style, title and
 # textarea elements whose bodies are not markup, start and end tags (attribute
 # values may hold '>'), runs of text, and a '<' that does not open a tag (text).
+# What is still open at the end of the page ends there, so no text is read twice.
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
+      | <(script|style|title|textarea)\b(?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+(?:>|\Z).*?(?:</\1\s*>|\Z)
       | <![^>]*>?
       | <\?[^>]*>?
-      | <(/?)([a-zA-Z][^\s/>]*)(?:[^>"']|"[^"]*"|'[^']*')*>
+      | <(/?)([a-zA-Z][^\s/>]*)(?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+(?:>|\Z)
       | [^<]+
       | <""",
     re.S | re.X | re.I,
@@ -122,19 +123,17 @@ def titled_anchors(html: str | None, attr: str = "data-zoom-title") -> list[tupl
 
 
 def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
-                     keep: tuple[str, ...] = (), unique_ids: bool = False) -> DataFrame:
+                     keep: tuple[str, ...] = (), dealt: bool = False) -> DataFrame:
     """One row per page: ``(page_id, *keep, rows)`` with the first table as an array of row arrays.
 
     Keeping a page's table in one row lets later steps (header lookup, skipping
     preamble rows, validity intervals) run as narrow array expressions with no
     shuffle; ``posexplode`` turns it into cells when needed. ``keep`` names
-    columns passed through unchanged next to the parsed table. With
-    ``unique_ids`` a page id seen before in the same task is skipped: callers
-    hash-partition by id first (``co_locate``), so identical copies of a page
-    are dropped exactly, without another exchange.
+    columns passed through unchanged next to the parsed table. Pages
+    are dealt over tasks first, unless the caller has ``dealt`` them already.
     """
-    src = spread(pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html")),
-                 "page_id")
+    src = pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html"))
+    src = src if dealt else spread(src, "page_id")
     out_schema = StructType(
         [f for f in src.schema.fields if f.name != "html"]
         + [StructField("rows", ArrayType(ArrayType(StringType())))]
@@ -142,12 +141,7 @@ def first_table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str =
     names = [f.name for f in out_schema.fields]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
         for b in batches:
-            if unique_ids:
-                b = b[~b["page_id"].isin(seen)].drop_duplicates("page_id")
-                seen.update(b["page_id"].tolist())
-            b = b.copy()
             b["rows"] = [first_table(h) for h in b["html"]]
             yield b[names]
 
@@ -253,6 +247,7 @@ def all_tables(html: str | None) -> list[dict]:
                 if top["row"] is None:
                     top["row"] = []
                 top["cell"] = {"text": [], "header": name == "th" or top["head"],
+                               # The HTML standard's own limits for spans.
                                "colspan": max(_span(a.get("colspan"), 1000), 1),
                                "rowspan": _span(a.get("rowspan"), 65534)}
     for t in stack:
@@ -306,16 +301,15 @@ _GRID_TYPE = ArrayType(ArrayType(StructType([
 
 
 def table_grids(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
-                keep: tuple[str, ...] = (), unique_ids: bool = False) -> DataFrame:
+                keep: tuple[str, ...] = (), dealt: bool = False) -> DataFrame:
     """One row per table of every page: ``(page_id, *keep, table_idx, parent_table, grid)``.
 
     ``grid`` is the rectangular table (spans expanded, see ``all_tables``);
     ``table_idx`` counts tables in document order and ``parent_table`` names
-    the table a nested one sits in. ``unique_ids`` skips a page id already seen
-    in the same task, as in ``first_table_rows``.
+    the table a nested one sits in. ``dealt`` is as in ``first_table_rows``.
     """
-    src = spread(pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html")),
-                 "page_id")
+    src = pages.select(pages[id_col].cast("bigint").alias("page_id"), *keep, pages[html_col].alias("html"))
+    src = src if dealt else spread(src, "page_id")
     passthrough = [f.name for f in src.schema.fields if f.name != "html"]
     out_schema = StructType(
         [f for f in src.schema.fields if f.name != "html"]
@@ -324,15 +318,10 @@ def table_grids(pages: DataFrame, id_col: str = "page_id", html_col: str = "html
     )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for b in batches:
             cols = b.to_pydict()
             out: dict[str, list] = {n: [] for n in passthrough + ["table_idx", "parent_table", "grid"]}
             for i, html in enumerate(cols["html"]):
-                if unique_ids:
-                    if cols["page_id"][i] in seen:
-                        continue
-                    seen.add(cols["page_id"][i])
                 for t in all_tables(html):
                     for n in passthrough:
                         out[n].append(cols[n][i])

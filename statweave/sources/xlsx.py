@@ -17,8 +17,10 @@ import datetime as dt
 import io
 import posixpath
 import re
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -156,6 +158,26 @@ def _sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> list[dict]
     return rows
 
 
+#: What reading a damaged workbook can raise: no archive, a part that can't be unpacked, broken XML, missing or odd entries.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, ValueError, NotImplementedError, RuntimeError,
+          OSError, OverflowError, struct.error)
+
+
+def workbook_problem(content: bytes | None) -> str | None:
+    """Why a workbook can't be read: a part that doesn't unpack, XML that isn't well-formed or no worksheet; else None."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as z:
+            sheets = 0
+            for part in z.namelist():
+                data = z.read(part)  # checks the part's checksum
+                if part.endswith((".xml", ".rels", ".vml")):
+                    root = ET.fromstring(data)
+                    sheets += root.tag == _M + "worksheet"
+            return None if sheets else "no worksheet"
+    except DAMAGE as e:
+        return f"{type(e).__name__}: {e}"
+
+
 def decode_workbook(content: bytes | None, only_sheet: str | None = None) -> list[tuple[int, str, list[dict]]]:
     """Sheets of one workbook as ``(sheet_pos, name, rows)``; unreadable files give none.
 
@@ -175,7 +197,7 @@ def decode_workbook(content: bytes | None, only_sheet: str | None = None) -> lis
             (pos, name, _sheet_rows(z, part, strings) if part in z.namelist() else [])
             for pos, (name, part) in enumerate(sheets, start=1)
         ]
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError):
+    except DAMAGE:
         return []
 
 
@@ -361,12 +383,14 @@ def decode_sheet_values(content: bytes | None, sheet: str) -> list[dict] | None:
                     cells[(row_idx, col_idx)] = {"row_idx": row_idx, "col_idx": col_idx, "text": text,
                                                  "number": number, "date": day}
                 elem.clear()
+        # A merged range can cover whole rows or columns; only the used part of the sheet is filled.
+        last_row, last_col = max((r for r, _ in cells), default=0), max((c for _, c in cells), default=0)
         for r1, c1, r2, c2 in merges:
             top = cells.get((r1, c1))
             if top is None:
                 continue
-            for r in range(r1, r2 + 1):
-                for c in range(c1, c2 + 1):
+            for r in range(r1, min(r2, last_row) + 1):
+                for c in range(c1, min(c2, last_col) + 1):
                     if (r, c) != (r1, c1):
                         cells[(r, c)] = {**top, "row_idx": r, "col_idx": c}
         rows: dict[int, list[dict]] = {}
@@ -374,7 +398,7 @@ def decode_sheet_values(content: bytes | None, sheet: str) -> list[dict] | None:
             rows.setdefault(r, []).append(
                 {"col_idx": c, "text": cell["text"], "number": cell["number"], "date": cell["date"]})
         return [{"row_idx": r, "cells": cs} for r, cs in rows.items()]
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError):
+    except DAMAGE:
         return None
 
 

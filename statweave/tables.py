@@ -53,8 +53,9 @@ def one_copy_each(docs: DataFrame, key: str) -> DataFrame:
     chosen = docs.select(key, *ident).groupBy(key).agg(F.min(F.struct(*ident)).alias("c")).select(
         *[F.col(f"c.{c}").alias(c) for c in ident]
     )
-    n = max(docs.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
-    kept = docs.repartition(n, *ident).join(chosen.repartition(n, *ident), ident, "left_semi")
+    n = task_count(docs.sparkSession)
+    # An inner join (the choice is unique) stays above the exchange, which a semi join would not.
+    kept = docs.repartition(n, *ident).join(chosen.repartition(n, *ident), ident)
     return kept.drop(*ident)
 
 
@@ -63,46 +64,19 @@ def catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "source_catalog")
 
 
-def rate_pages(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
-    """Distinct rate pages (a page landed twice counts once), optionally by source prefix.
-
-    Copies of a page are identical rows, so the de-duplication is a
-    ``dropDuplicates`` on ``page_id`` that only shuffles the page keys' rows once.
-    """
-    pages = read_table(spark, root, "rate_pages")
-    if prefix is not None:
-        pages = pages.where(F.col("source_id").startswith(prefix))
-    return pages.dropDuplicates(["page_id"])
+def task_count(spark: SparkSession) -> int:
+    """Tasks over which documents are dealt before parsing: the session's shuffle partitions, one per core at least."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(docs: DataFrame, key: str) -> DataFrame:
-    """Spread landed documents over all cores before CPU-heavy parsing.
-
-    A table of large documents can scan into fewer partitions than there are
-    cores (a few Parquet row groups hold many documents), and parsing is then
-    bound to those few tasks. When the scan is narrower than the cluster, the
-    documents are hash-partitioned by ``key`` into one partition per core; the
-    explicit count keeps adaptive execution from merging them back. Streams
-    and already wide scans are left as they are.
-    """
-    if docs.isStreaming:
-        return docs
-    target = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= target:
-        return docs
-    return docs.repartition(target, key)
-
+    """Deal landed documents evenly over tasks before CPU-heavy parsing.
 
-def co_locate(docs: DataFrame, key: str) -> DataFrame:
-    """Hash-partition documents by ``key`` so that every copy of a document meets in one task.
-
-    Uses at least one partition per core, which also spreads the parsing that
-    follows. Streams are left as they are.
+    A few Parquet row groups hold many documents, so a scan can be narrower than
+    the cluster. The explicit count keeps adaptive execution from merging the
+    tasks again. Streams are left as they are.
     """
-    if docs.isStreaming:
-        return docs
-    target = max(docs.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
-    return docs.repartition(target, key)
+    return docs if docs.isStreaming else docs.repartition(task_count(docs.sparkSession), key)
 
 
 def _shared_base(spark: SparkSession) -> str:
@@ -129,7 +103,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 # Kept tables and stream checkpoints live under this folder of the shared
 # checkpoint location; the name carries the layout version of their contents.
-STATE_FOLDER = "statweave-state-v2"
+STATE_FOLDER = "statweave-state-v3"
 
 
 def state_dir(spark: SparkSession, name: str) -> str:
@@ -137,19 +111,6 @@ def state_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(_shared_base(spark), STATE_FOLDER, name)
 
 
-def input_fingerprint(spark: SparkSession, root: str, *names: str) -> str:
-    """A short digest of the files behind the landed tables ``names`` under ``root``.
-
-    State kept across runs (a kept table, a stream checkpoint) is resumed only
-    for the same landed files: the digest covers every file path and, for
-    local files, size and modification time.
-    """
-    h = hashlib.sha1(root.encode())
-    for name in names:
-        for f in sorted(read_table(spark, root, name).inputFiles()):
-            h.update(f.encode())
-            local = f[len("file:"):] if f.startswith("file:") else f
-            if os.path.exists(local):
-                st = os.stat(local)
-                h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-    return h.hexdigest()[:16]
+def folder_key(root: str) -> str:
+    """A short name for an input folder, under which state about it is kept across runs."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]

@@ -115,3 +115,32 @@ def test_general_readers_on_landed_tables(spark, data_dir):
                         " AND text <> '-'").count() == 0
     html = tables.general_html_table_reader(spark, root)
     assert html.where("doc_kind = 'rate_page' AND table_idx = 0").count() > 0
+
+
+def test_records_keep_all_fields_and_tell_empty_from_missing(spark):
+    from statweave.sources.csv_files import parse_fields, record_fields
+
+    wide = ",".join(f"v{i}" for i in range(12))
+    df = spark.createDataFrame([(wide,), (',"a ""b"", c",',), ("x",)], "r string")
+    got = [r.f for r in df.select(record_fields(df["r"]).alias("f")).collect()]
+    assert got == [[f"v{i}" for i in range(12)], ["", 'a "b", c', ""], ["x"]]
+    assert [tuple(r.s) for r in df.select(parse_fields(df["r"], ["a", "b"]).alias("s")).collect()][2] == ("x", None)
+
+
+def test_unclosed_tags_are_read_once():
+    import time
+
+    from statweave.sources.html import first_table
+
+    started = time.monotonic()
+    assert first_table("<table><tr><td>1</table>" + "<a href='x " * 100_000) == [["1"]]
+    assert time.monotonic() - started < 5
+
+
+def test_damaged_workbooks_are_named(spark):
+    from statweave.plans.quality import xml_problem
+    from statweave.sources.xlsx import decode_workbook, workbook_problem
+
+    for content in (None, b"", b"<html>an error page, made up for this test</html>"):
+        assert workbook_problem(content) and decode_workbook(content) == []
+    assert xml_problem("<a/>") is None and xml_problem("<a>") and xml_problem(None)
