@@ -1,11 +1,11 @@
 """Repeated and nearly repeated lines across documents, by an exact set-similarity join.
 
-A line is the set of its words in lower case. Words are ordered by rarity, and a
-line is listed under its rarest words only: as many as guarantee that two
-similar lines share one of them. Members of a list are compared if their lengths
-and the places of the shared word still allow enough common words, and the
-Jaccard similarity of what is left is computed exactly. A line that matches an
-earlier one, by document id and then line number, is a repeat.
+A line's tokens are its distinct sequences of five words, in lower case. Tokens
+are ordered by rarity, and a line is listed under its rarest tokens only: as many
+as guarantee that two similar lines share one of them. Members of a list are
+compared if their lengths and the places of the shared token still allow enough
+common tokens, and the Jaccard similarity of what is left is computed exactly. A
+line that matches an earlier one, by document id and then line number, is a repeat.
 """
 
 from __future__ import annotations
@@ -19,33 +19,36 @@ from statweave.llm.storage import read_table, saved
 from statweave.llm.text_statistics import words_of
 
 PERCENT = 80
-#: Shorter lines (fewer different words) are never repeats: headings and short phrases recur in good texts.
-LEAST_WORDS = 5
-#: Counters for word frequencies: a fixed number, whatever the vocabulary.
+#: Words in a token. Shorter lines have none and are never repeats: headings and short phrases recur in good texts.
+WIDTH = 5
+#: Counters for token frequencies: a fixed number, whatever the corpus.
 COUNTERS = 1 << 16
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with enough different words: doc, line (from 0) and the words' hashes."""
+    """Lines that have tokens: doc, line (from 0) and the tokens' hashes."""
     lines = docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "words"))
-    lines = lines.select("doc", "line", F.array_distinct(F.transform(words_of(F.col("words")), lambda w: F.xxhash64(w))).alias("words"))
-    return lines.where(F.size("words") >= LEAST_WORDS)
+    lines = lines.select("doc", "line", words_of(F.col("words")).alias("words")).where(F.size("words") >= WIDTH)
+    places = F.sequence(F.lit(1), F.size("words") - (WIDTH - 1))
+    return lines.select("doc", "line", F.array_distinct(F.transform(places, lambda i: F.xxhash64(F.slice("words", i, WIDTH)))).alias("tokens"))
 
 
 def _by_rarity(docs: DataFrame):
-    """A function from a line's word hashes to the same words in one order for all lines, rare words first.
+    """A function from a line's token hashes to the same tokens in one order for all lines, rare ones first.
 
-    A word's code has its frequency class in the upper 8 bits and 56 bits of its
-    hash below them. Words that share a counter count together: that can misjudge
-    the rarity of a word, which costs time but no match.
+    A token's code has its frequency class in the upper 8 bits and 56 bits of its
+    hash below them. Tokens that share a counter count together: that can misjudge
+    the rarity of a token, which costs time but no match.
     """
-    word = F.explode(F.transform(words_of(F.lower("text")), lambda w: F.pmod(F.xxhash64(w), F.lit(COUNTERS))))
-    counts = {r[0]: r[1] for r in docs.select(word.alias("slot")).groupBy("slot").count().collect()}
-    classes = ",".join(str(int(2 * math.log2(counts.get(slot, 0) + 1))) for slot in range(COUNTERS))
+    # The outer form keeps Spark from testing each array's size below, where it would build the array again.
+    tokens = _lines(docs).select(F.explode_outer("tokens").alias("token"))
+    slots = tokens.groupBy(F.pmod("token", F.lit(COUNTERS)).alias("slot")).count()
+    counts = {r[0]: r[1] for r in slots.collect()}
+    classes = ",".join(str(int(4 * math.log2(counts.get(slot, 0) + 1))) for slot in range(COUNTERS))
     table = F.split(F.lit(classes), ",").cast("array<long>")
     code = lambda h: F.call_function("shiftleft", F.get(table, F.pmod(h, F.lit(COUNTERS)).cast("int")), F.lit(56)).bitwiseOR(
         h.bitwiseAND((1 << 56) - 1))
-    return lambda words: F.sort_array(F.transform(words, code))
+    return lambda tokens: F.sort_array(F.transform(tokens, code))
 
 
 def _least_overlap(a: str, b: str) -> str:
@@ -55,37 +58,37 @@ def _least_overlap(a: str, b: str) -> str:
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: doc_id, line (from 0), and match_doc_id and match_line, an earlier similar line.
 
-    Lines are similar if the Jaccard similarity of their word sets is at least
-    ``PERCENT`` / 100; equal sets are. Lines with fewer than ``LEAST_WORDS``
-    different words, and documents without an id or text, take no part. Rows with
+    Lines are similar if the Jaccard similarity of their tokens is at least
+    ``PERCENT`` / 100; equal lines are. Lines of fewer than ``WIDTH`` words, and
+    documents without an id or text, take no part. Rows with
     the same id and text count as one document. Other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
     by_rarity = _by_rarity(docs)
-    coded = _lines(docs).withColumn("words", by_rarity(F.col("words"))).withColumn("content", F.xxhash64("words"))
-    n = F.size("words")
-    rarest = F.slice("words", 1, (n - F.ceil(n * PERCENT / 100) + 1).cast("int"))
+    coded = _lines(docs).withColumn("tokens", by_rarity(F.col("tokens"))).withColumn("content", F.xxhash64("tokens"))
+    n = F.size("tokens")
+    rarest = F.slice("tokens", 1, (n - F.ceil(n * PERCENT / 100) + 1).cast("int"))
     lines = saved(coded.select("doc", "line", "content", n.alias("n"), rarest.alias("rarest")), "lines")
     first = saved(lines.groupBy("content").agg(F.min(F.struct("doc", "line")).alias("at")), "first-lines")
 
     # Each list is read in document order. A member first meets the list's first line, which most copies match.
-    postings = lines.select("doc", "content", "n", F.posexplode("rarest").alias("place", "word"))
-    head = "(partition by word order by doc, content rows between unbounded preceding and current row)"
-    met = postings.selectExpr("word", "content", "n", "place", *[f"first({c}) over {head} as head_{c}" for c in ("content", "n", "place")])
-    met = saved(met.where("content != head_content").dropDuplicates(["word", "content"]), "met")
-    members = met.select("word", "content", "n", "place").union(
-        met.select("word", "head_content", "head_n", "head_place").distinct())
-
-    # Whole word sets, of lines that met another one only.
+    postings = lines.select("doc", "content", "n", F.posexplode("rarest").alias("place", "token"))
+    head = "(partition by token order by doc, content rows between unbounded preceding and current row)"
+    met = postings.selectExpr("token", "content", "n", "place", *[f"first({c}) over {head} as head_{c}" for c in ("content", "n", "place")])
+    met = saved(met.where("content != head_content").dropDuplicates(["token", "content"]), "met")
+    members = met.select("token", "content", "n", "place").union(
+        met.select("token", "head_content", "head_n", "head_place").distinct())
+
+    # All tokens, of lines that met another one only.
     wanted = saved(members.select("content").distinct().join(first, "content").select("content", "at.doc", "at.line"), "wanted")
     sets = docs.join(wanted.select("doc").distinct(), "doc", "left_semi")
-    sets = _lines(sets).withColumn("words", by_rarity(F.col("words"))).join(wanted, ["doc", "line"])
-    sets = saved(sets.select("content", F.struct("doc", "line").alias("at"), "words").dropDuplicates(["content"]), "word-sets")
+    sets = _lines(sets).join(wanted, ["doc", "line"])
+    sets = saved(sets.select("content", F.struct("doc", "line").alias("at"), "tokens").dropDuplicates(["content"]), "token-sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Of pairs (content, other), the later line's content and the place of the earlier one, if they are similar."""
-        a = sets.select("content", F.col("at").alias("at_a"), F.col("words").alias("a"))
-        b = sets.select(F.col("content").alias("other"), F.col("at").alias("at_b"), F.col("words").alias("b"))
+        a = sets.select("content", F.col("at").alias("at_a"), F.col("tokens").alias("a"))
+        b = sets.select(F.col("content").alias("other"), F.col("at").alias("at_b"), F.col("tokens").alias("b"))
         shared = F.size(F.array_intersect("a", "b"))
         both = pairs.join(a, "content").join(b, "other").where(
             shared >= F.expr(_least_overlap("size(a)", "size(b)")))
@@ -93,12 +96,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return both.select(F.when(later, F.col("content")).otherwise(F.col("other")).alias("content"),
                            F.when(later, F.col("at_b")).otherwise(F.col("at_a")).alias("match"))
 
-    # Words before the shared one can match each other only, and so can those behind it.
+    # Tokens before the shared one can match each other only, and so can those behind it.
     possible = "least({a}n - {a}place, {b}n - {b}place) + least({a}place, {b}place) >= " + _least_overlap("{a}n", "{b}n")
     with_head = met.where(possible.format(a="", b="head_")).selectExpr("content", "head_content as other").distinct()
     found = saved(similar(with_head), "matches")
     open_lines = members.join(found.select("content").distinct(), "content", "left_anti")
-    pairs = open_lines.alias("x").join(members.alias("y"), "word").where(
+    pairs = open_lines.alias("x").join(members.alias("y"), "token").where(
         "x.content != y.content and " + possible.format(a="x.", b="y.")).selectExpr("x.content", "y.content as other").distinct()
     found = found.union(similar(pairs.join(with_head, ["content", "other"], "left_anti")))
 
