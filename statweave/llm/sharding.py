@@ -24,7 +24,7 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES
     """``rows`` with a column ``shard``: the hash bits that its shard stands for, '' if one shard holds all.
 
     The sizes in a shard add up to at most ``limit``; null and negative sizes
-    count as 0. A row larger than that has a shard of its own. Rows with equal
+    count as 0. A row larger than that has a shard of its own, all 128 bits of it. Rows with equal
     or null keys share the first 64 bits and split on the next 64, which differ
     by row: a very frequent key fills several shards, and every split comes to an end. A column of ``rows``
     that is called ``shard`` is replaced.
