@@ -100,10 +100,10 @@ def _pieces(vocabulary: str, capacity: int):
         encode = encoder(vocabulary).encode
         item = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                some = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 2500):
+                some = batch.slice(first, 2500)
                 rows = []
-                for i, ids in enumerate(encode(some.column("text").to_pylist())):
+                for i, ids in enumerate(encode(some.column("text"))):
                     ids, start = np.append(ids, np.uint32(END_ID)).astype("<u4"), 0
                     for piece, length in enumerate(cut(len(ids), capacity)):
                         rows.append((item, i, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())))

@@ -65,23 +65,31 @@ def _hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(first, offsets)
 
 
-def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the hashes of its words in order."""
+def text_bytes(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of consecutive texts, about ``size`` at a time, and the offsets at which texts begin and end.
+
+    A null text counts as empty; a longer text than that is a slice of its own.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.zeros(0, dtype=np.uint8)
     i = 0
     while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, side="right")) - 1)
-        part = offsets[i : j + 1]
-        if part[-1] == part[0]:
-            yield from (np.zeros(0, dtype=np.uint64) for _ in range(j - i))
-        else:
-            hashes, bounds = _hash_words(data[part[0] : part[-1]], part - part[0])
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, side="right")) - 1)
+        yield data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+        i = j
+
+
+def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its words in order."""
+    for data, offsets in text_bytes(texts):
+        if len(data):
+            hashes, bounds = _hash_words(data, offsets)
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 yield hashes[a:b]
-        i = j
+        else:
+            yield from (np.zeros(0, dtype=np.uint64) for _ in offsets[1:])
 
 
 def shingle_sequence(words: np.ndarray, width: int = WIDTH) -> np.ndarray:

@@ -162,9 +162,9 @@ def _tokenize(vocabulary: str):
         encode = encoder(vocabulary).encode
         part, row = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                some = batch.slice(start, 500)
-                ids = [np.append(x, np.uint32(END_ID)).astype("<u4").tobytes() for x in encode(some.column("text").to_pylist())]
+            for start in range(0, batch.num_rows, 2500):
+                some = batch.slice(start, 2500)
+                ids = [np.append(x, np.uint32(END_ID)).astype("<u4").tobytes() for x in encode(some.column("text"))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part] * len(ids), pa.int32()), pa.array(range(row, row + len(ids)), pa.int64()),
                      some.column("doc_id"), pa.array(ids, pa.binary())], ["part", "row", "doc_id", "ids"])
