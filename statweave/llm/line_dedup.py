@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statweave.llm.storage import read_table, saved
@@ -25,12 +25,25 @@ WIDTH = 5
 COUNTERS = 1 << 16
 
 
+def _line_words(docs: DataFrame) -> DataFrame:
+    """Lines that are long enough to have tokens: doc, line (from 0) and words."""
+    # Words are split before lines become rows: a condition on a line's words then doesn't split them again.
+    lines = F.transform(F.split(F.lower("text"), "\n"), words_of)
+    return docs.select("doc", F.posexplode_outer(lines).alias("line", "words")).where(F.size("words") >= WIDTH)
+
+
+def _token(place: Column) -> Column:
+    """The hash of the token that begins at a place (from 0) in ``words``."""
+    return F.xxhash64(*[F.get("words", place + k) for k in range(WIDTH)])
+
+
+def _places() -> Column:
+    return F.sequence(F.lit(0), F.size("words") - WIDTH)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines that have tokens: doc, line (from 0) and the tokens' hashes."""
-    lines = docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "words"))
-    lines = lines.select("doc", "line", words_of(F.col("words")).alias("words")).where(F.size("words") >= WIDTH)
-    places = F.sequence(F.lit(1), F.size("words") - (WIDTH - 1))
-    return lines.select("doc", "line", F.array_distinct(F.transform(places, lambda i: F.xxhash64(F.slice("words", i, WIDTH)))).alias("tokens"))
+    return _line_words(docs).select("doc", "line", F.array_distinct(F.transform(_places(), _token)).alias("tokens"))
 
 
 def _by_rarity(docs: DataFrame):
@@ -40,8 +53,7 @@ def _by_rarity(docs: DataFrame):
     hash below them. Tokens that share a counter count together: that can misjudge
     the rarity of a token, which costs time but no match.
     """
-    # The outer form keeps Spark from testing each array's size below, where it would build the array again.
-    tokens = _lines(docs).select(F.explode_outer("tokens").alias("token"))
+    tokens = _line_words(docs).select("words", F.explode(_places()).alias("place")).select(_token(F.col("place")).alias("token"))
     slots = tokens.groupBy(F.pmod("token", F.lit(COUNTERS)).alias("slot")).count()
     counts = {r[0]: r[1] for r in slots.collect()}
     classes = ",".join(str(int(4 * math.log2(counts.get(slot, 0) + 1))) for slot in range(COUNTERS))
