@@ -1,11 +1,14 @@
 """Repeated and nearly repeated lines across documents, by an exact set-similarity join.
 
-A line's tokens are its distinct sequences of five words, in lower case. Tokens
-are ordered by rarity, and a line is listed under its rarest tokens only: as many
-as guarantee that two similar lines share one of them. Members of a list are
-compared if their lengths and the places of the shared token still allow enough
-common tokens, and the Jaccard similarity of what is left is computed exactly. A
-line that matches an earlier one, by document id and then line number, is a repeat.
+A line's tokens are its distinct words, in lower case. Lines with equal tokens are
+grouped, whatever their length, and the first of each group stands for all.
+Groups are listed under their rarest tokens: as many as guarantee that two similar
+lines share one. A frequent token's list would be long, so it is split by the next
+token that similar lines must share, and by a third where two are still frequent.
+Members of a list are compared by a small sketch of their tokens first, which
+rules out most pairs for certain, and the Jaccard similarity of the others is
+computed exactly. A line that matches an earlier one, by document id and then line
+number, is a repeat.
 """
 
 from __future__ import annotations
@@ -19,106 +22,123 @@ from statweave.llm.storage import read_table, saved
 from statweave.llm.text_statistics import words_of
 
 PERCENT = 80
-#: Words in a token. Shorter lines have none and are never repeats: headings and short phrases recur in good texts.
-WIDTH = 5
 #: Counters for token frequencies: a fixed number, whatever the corpus.
-COUNTERS = 1 << 16
-
-
-def _line_words(docs: DataFrame) -> DataFrame:
-    """Lines that are long enough to have tokens: doc, line (from 0) and words."""
-    # Words are split before lines become rows: a condition on a line's words then doesn't split them again.
-    lines = F.transform(F.split(F.lower("text"), "\n"), words_of)
-    return docs.select("doc", F.posexplode_outer(lines).alias("line", "words")).where(F.size("words") >= WIDTH)
-
-
-def _token(place: Column) -> Column:
-    """The hash of the token that begins at a place (from 0) in ``words``."""
-    return F.xxhash64(*[F.get("words", place + k) for k in range(WIDTH)])
-
-
-def _places() -> Column:
-    return F.sequence(F.lit(0), F.size("words") - WIDTH)
+COUNTERS = 1 << 18
+#: Lists expected to be longer than this are split by another token.
+LIST_LENGTH = 32
+#: Lists of lines with more tokens than this aren't split: such lines are few, but have very many pairs of tokens.
+SPLIT_MOST = 80
+#: Smaller sets are similar to equal ones only.
+LEAST_SIZE = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines that have tokens: doc, line (from 0) and the tokens' hashes."""
-    return _line_words(docs).select("doc", "line", F.array_distinct(F.transform(_places(), _token)).alias("tokens"))
+    """Lines that have words: doc, line (from 0), their tokens' hashes in order, and a hash of all of them."""
+    # Words are split before lines become rows: a condition on a line's words then doesn't split them again.
+    lines = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.array_distinct(F.transform(words_of(line), lambda w: F.xxhash64(w))))
+    rows = docs.select("doc", F.posexplode_outer(lines).alias("line", "tokens")).where(F.size("tokens") > 0)
+    rows = rows.withColumn("tokens", F.sort_array("tokens"))
+    return rows.withColumn("content", F.xxhash64("tokens"))
 
 
-def _by_rarity(docs: DataFrame):
+def _by_rarity(lines: DataFrame):
     """A function from a line's token hashes to the same tokens in one order for all lines, rare ones first.
 
     A token's code has its frequency class in the upper 8 bits and 56 bits of its
     hash below them. Tokens that share a counter count together: that can misjudge
     the rarity of a token, which costs time but no match.
     """
-    tokens = _line_words(docs).select("words", F.explode(_places()).alias("place")).select(_token(F.col("place")).alias("token"))
-    slots = tokens.groupBy(F.pmod("token", F.lit(COUNTERS)).alias("slot")).count()
+    slots = lines.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(COUNTERS)).alias("slot")).count()
     counts = {r[0]: r[1] for r in slots.collect()}
-    classes = ",".join(str(int(4 * math.log2(counts.get(slot, 0) + 1))) for slot in range(COUNTERS))
+    classes = ",".join(str(_frequency_class(counts.get(slot, 0))) for slot in range(COUNTERS))
     table = F.split(F.lit(classes), ",").cast("array<long>")
     code = lambda h: F.call_function("shiftleft", F.get(table, F.pmod(h, F.lit(COUNTERS)).cast("int")), F.lit(56)).bitwiseOR(
         h.bitwiseAND((1 << 56) - 1))
     return lambda tokens: F.sort_array(F.transform(tokens, code))
 
 
-def _least_overlap(a: str, b: str) -> str:
-    return f"ceil({PERCENT} * ({a} + {b}) / {100 + PERCENT})"
+def _frequency_class(count: float) -> int:
+    return int(4 * math.log2(count + 1))
+
+
+def _keys(n_lines: int) -> Column:
+    """The lists that a line is in, from its ``codes`` (rare tokens first) and their number ``n``.
+
+    Similar lines share at least ``n - spare`` tokens, so the first that they share is
+    among a line's first ``spare + 1``, the second among its first ``spare + 2``, and so on.
+    How far a list is split depends on its tokens alone, and so is the same for all lines.
+    """
+    one, two = _frequency_class(LIST_LENGTH), _frequency_class(LIST_LENGTH * n_lines)
+    # Similar lines are both short enough for split lists or both long enough for whole ones; those in between are in both.
+    return F.expr(f"""concat(
+        if(n > {SPLIT_MOST}, array(), flatten(transform(slice(codes, 1, spare + 1), (a, i) ->
+            if(shiftright(a, 56) <= {one}, array(xxhash64(a)), flatten(transform(slice(codes, i + 2, spare + 1 - i), (b, j) ->
+                if(shiftright(a, 56) + shiftright(b, 56) <= {two}, array(xxhash64(a, b)),
+                    transform(slice(codes, i + j + 3, spare + 1 - i - j), c -> xxhash64(a, b, c))))))))),
+        if(100 * n < {PERCENT * SPLIT_MOST}, array(), transform(slice(codes, 1, spare + 1), a -> xxhash64(a, 'long'))))""")
+
+
+def _sketch(half: int) -> Column:
+    """64 bits, each telling whether an odd number of tokens falls on it; each half of the tokens has its own sketch.
+
+    Lines differ in at least as many tokens as their sketches differ in bits.
+    """
+    return F.expr(f"aggregate(tokens, 0L, (s, t) -> s ^ if((t & 64) = {64 * half}, shiftleft(1L, cast(t & 63 as int)), 0L))")
+
+
+def _may_match(a: str, b: str) -> str:
+    """Whether sizes and sketches allow the similarity: tokens that only one line has are at most the sizes less twice the overlap."""
+    least = f"ceil({PERCENT} * ({a}n + {b}n) / {100 + PERCENT})"
+    return (f"least({a}n, {b}n) >= {least} and "
+            f"bit_count({a}low ^ {b}low) + bit_count({a}high ^ {b}high) <= {a}n + {b}n - 2 * {least}")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: doc_id, line (from 0), and match_doc_id and match_line, an earlier similar line.
 
-    Lines are similar if the Jaccard similarity of their tokens is at least
-    ``PERCENT`` / 100; equal lines are. Lines of fewer than ``WIDTH`` words, and
+    Lines are similar if the Jaccard similarity of their distinct words is at least
+    ``PERCENT`` / 100; equal lines are, of any length. Lines without words, and
     documents without an id or text, take no part. Rows with
     the same id and text count as one document. Other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
-    by_rarity = _by_rarity(docs)
-    coded = _lines(docs).withColumn("tokens", by_rarity(F.col("tokens"))).withColumn("content", F.xxhash64("tokens"))
+    lines = saved(_lines(docs), "lines")
+    # Ids in the order of the groups' first lines.
+    first = lines.groupBy("content").agg(F.min(F.struct("doc", "line")).alias("at"))
+    first = saved(first.orderBy("at").withColumn("id", F.monotonically_increasing_id()), "first-lines")
+    sets = lines.join(first.select("content", "id", F.col("at.doc").alias("doc"), F.col("at.line").alias("line")), ["content", "doc", "line"])
+
     n = F.size("tokens")
-    rarest = F.slice("tokens", 1, (n - F.ceil(n * PERCENT / 100) + 1).cast("int"))
-    lines = saved(coded.select("doc", "line", "content", n.alias("n"), rarest.alias("rarest")), "lines")
-    first = saved(lines.groupBy("content").agg(F.min(F.struct("doc", "line")).alias("at")), "first-lines")
-
-    # Each list is read in document order. A member first meets the list's first line, which most copies match.
-    postings = lines.select("doc", "content", "n", F.posexplode("rarest").alias("place", "token"))
-    head = "(partition by token order by doc, content rows between unbounded preceding and current row)"
-    met = postings.selectExpr("token", "content", "n", "place", *[f"first({c}) over {head} as head_{c}" for c in ("content", "n", "place")])
-    met = saved(met.where("content != head_content").dropDuplicates(["token", "content"]), "met")
-    members = met.select("token", "content", "n", "place").union(
-        met.select("token", "head_content", "head_n", "head_place").distinct())
-
-    # All tokens, of lines that met another one only.
-    wanted = saved(members.select("content").distinct().join(first, "content").select("content", "at.doc", "at.line"), "wanted")
-    sets = docs.join(wanted.select("doc").distinct(), "doc", "left_semi")
-    sets = _lines(sets).join(wanted, ["doc", "line"])
-    sets = saved(sets.select("content", F.struct("doc", "line").alias("at"), "tokens").dropDuplicates(["content"]), "token-sets")
+    coded = sets.where(n >= LEAST_SIZE).select(
+        "id", n.alias("n"), _sketch(0).alias("low"), _sketch(1).alias("high"), _by_rarity(lines)(F.col("tokens")).alias("codes"))
+    coded = coded.withColumn("spare", (F.col("n") - F.ceil(F.col("n") * PERCENT / 100)).cast("int"))
+    postings = saved(coded.select("id", "n", "low", "high", F.explode(_keys(first.count())).alias("key")), "postings")
+
+    # A member first meets the list's first line, which most near copies match.
+    lists = postings.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
+    # Sketches join again later: most postings are alone in their list and needn't carry theirs along.
+    sketches = postings.select("id", "n", "low", "high").distinct()
+    members = saved(postings.select("key", "id").join(lists, "key").join(sketches, "id"), "members")
+    heads = members.where("id = head").select("head", F.col("n").alias("head_n"), F.col("low").alias("head_low"), F.col("high").alias("head_high")).distinct()
+    with_head = members.where("id > head").join(heads, "head").where(_may_match("", "head_")).select("id", F.col("head").alias("other")).distinct()
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Of pairs (content, other), the later line's content and the place of the earlier one, if they are similar."""
-        a = sets.select("content", F.col("at").alias("at_a"), F.col("tokens").alias("a"))
-        b = sets.select(F.col("content").alias("other"), F.col("at").alias("at_b"), F.col("tokens").alias("b"))
+        """Those of the pairs (id, other) whose lines are similar."""
+        pairs = saved(pairs, "pairs")
+        wanted = pairs.select("id").union(pairs.select("other")).distinct()
+        tokens = saved(sets.join(wanted, "id").select("id", "tokens").dropDuplicates(["id"]), "token-sets")
+        both = pairs.join(tokens.withColumnRenamed("tokens", "a"), "id").join(tokens.toDF("other", "b"), "other")
         shared = F.size(F.array_intersect("a", "b"))
-        both = pairs.join(a, "content").join(b, "other").where(
-            shared >= F.expr(_least_overlap("size(a)", "size(b)")))
-        later = F.col("at_a") > F.col("at_b")
-        return both.select(F.when(later, F.col("content")).otherwise(F.col("other")).alias("content"),
-                           F.when(later, F.col("at_b")).otherwise(F.col("at_a")).alias("match"))
-
-    # Tokens before the shared one can match each other only, and so can those behind it.
-    possible = "least({a}n - {a}place, {b}n - {b}place) + least({a}place, {b}place) >= " + _least_overlap("{a}n", "{b}n")
-    with_head = met.where(possible.format(a="", b="head_")).selectExpr("content", "head_content as other").distinct()
+        return both.where(shared * (100 + PERCENT) >= PERCENT * (F.size("a") + F.size("b"))).select("id", "other")
+
     found = saved(similar(with_head), "matches")
-    open_lines = members.join(found.select("content").distinct(), "content", "left_anti")
-    pairs = open_lines.alias("x").join(members.alias("y"), "token").where(
-        "x.content != y.content and " + possible.format(a="x.", b="y.")).selectExpr("x.content", "y.content as other").distinct()
-    found = found.union(similar(pairs.join(with_head, ["content", "other"], "left_anti")))
+    open_lines = members.where("id > head").join(found.select("id").distinct(), "id", "left_anti")
+    pairs = open_lines.alias("x").join(members.alias("y"), "key").where(
+        "x.id > y.id and y.id > y.head and " + _may_match("x.", "y.")).selectExpr("x.id", "y.id as other").distinct()
+    match = found.union(similar(pairs)).groupBy("id").agg(F.min("other").alias("other"))
 
-    match = found.groupBy("content").agg(F.min("match").alias("match"))
-    repeats = lines.select("doc", "line", "content").distinct().join(first, "content").join(match, "content", "left")
+    match = match.join(first.select(F.col("id").alias("other"), F.col("at").alias("match")), "other").select("id", "match")
+    repeats = lines.select("doc", "line", "content").distinct().join(first.join(match, "id", "left"), "content")
     repeats = repeats.withColumn("match", F.coalesce("match", "at")).where(F.struct("doc", "line") > F.col("match"))
     return repeats.select(F.col("doc").alias(doc_id), "line", F.col("match.doc").alias(f"match_{doc_id}"), F.col("match.line").alias("match_line"))
 

@@ -75,23 +75,25 @@ def test_words_split_at_the_six_spaces_only():
     assert [len(s) for s in shingle_sets(pa.array(["a b", "a a a a a a a"]))] == [1, 1]
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("list_length", [line_dedup.LIST_LENGTH, 1, 0])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, list_length):
+    monkeypatch.setattr(line_dedup, "LIST_LENGTH", list_length)
     rng = random.Random(5)
-    base = [[f"v{rng.randrange(500)}" for _ in range(n)] for n in (4, 5, 9, 30, 60)]
+    base = [[f"v{rng.randrange(500)}" for _ in range(n)] for n in (1, 3, 4, 5, 9, 12, 30, 60, 75, 90, 130)]
     docs = []
     for i in range(40):
         lines = []
         for words in base:
             words = list(words)
-            if rng.random() < 0.6:
-                words[rng.randrange(len(words))] = "changed" + str(rng.randrange(9))
+            for _ in range(rng.choice((0, 0, 1, 1, 1, len(words) // 12, len(words) // 8))):
+                words[rng.randrange(len(words))] = "changed" + str(rng.randrange(99))
+            words = words[: len(words) - rng.choice((0, 0, len(words) // 8))]
             lines.append(" ".join(words))
         docs.append((i, "\n".join(lines), "clash"))
     earlier, want = [], set()
     for i, text, _ in docs:
         for k, line in enumerate(text.split("\n")):
-            words = line.split()
-            tokens = {tuple(words[j : j + 5]) for j in range(len(words) - 4)}
+            tokens = set(line.split())
             if tokens and any(100 * len(tokens & t) >= 80 * len(tokens | t) for t in earlier):
                 want.add((i, k))
             earlier += [tokens] * bool(tokens)
@@ -102,6 +104,12 @@ def test_repeated_lines_equal_brute_force(spark):
     assert all(kept[i].split("\n") == [x for k, x in enumerate(t.split("\n")) if (i, k) not in want] for i, t, _ in docs if i in kept)
 
 
+def test_short_copies_and_lines_with_a_changed_word_are_repeats(spark):
+    line = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"Short heading\n{line}"), (2, f"short heading\n\n{line.replace('five', 'other')}")], "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0, 1, 0), (2, 2, 1, 1)}
+
+
 def test_benchmark_passages_are_found_with_an_edit_and_clean_texts_are_not(spark):
     rng = random.Random(3)
     text = lambda n: " ".join(f"t{rng.randrange(10**6)}" for _ in range(n))
