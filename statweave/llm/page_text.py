@@ -1,12 +1,12 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
 A page is read as a sequence of tokens: its tags, each told apart by the path of
-tags around it. Tokens that occur equally often on every page of a host (that
-share their occurrence vector) form an equivalence class. Classes of several
-tokens that most pages of the host have make up its template, nested by their
-paths. The template's slots are what its tokens enclose, and the innermost slot
-that holds nearly all of the host's running text is the article's. Within it,
-parts that are marked as something else are left out.
+tags around it, and its blocks of text, each with its path. Tokens that occur
+equally often on every page of a host (that share their occurrence vector) form an
+equivalence class. Classes of several tokens that most pages of the host have make
+up its template. Text that the template fixes is left out, and so are parts that
+are marked as something other than the article. All else that fills the template's
+slots is the article, in the order of the page.
 """
 
 from __future__ import annotations
@@ -26,11 +26,10 @@ from xxhash import xxh64_intdigest
 
 from statweave.llm.storage import read_table, saved
 
-#: Share of a host's pages that have a template token, and share of the running text in the article's slot.
+#: Share of a host's pages that have a template token.
 SUPPORT = 0.6
-TEXT_SHARE = 0.8
-#: Elements that can enclose an article.
-CONTAINERS = frozenset("article body div main section table tbody td tr".split())
+#: Text that fewer pages share can be the same by chance.
+LEAST_PAGES = 5
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -108,54 +107,67 @@ def _host(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
+def _text_token(path: tuple[str, ...], text: str) -> int:
+    return xxh64_intdigest("/".join(path) + "\n" + text) >> 1
+
+
+def _longest(texts: list[str]) -> list[str]:
+    """The longest texts, as many as make up half of all."""
+    texts = sorted(texts, key=lambda t: (-len(t), t))
+    sums = np.cumsum([0, *map(len, texts)])
+    return texts[: int(np.searchsorted(sums, sums[-1] / 2))]
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """By host and path: the pages that have it, their part of its occurrence vector, and the running text that it encloses."""
+    """By host and token: the pages that have it, their part of its occurrence vector, and the range of those pages' articles.
+
+    A page's longest blocks stand for its article, so that text of copied pages isn't taken for a template. Token 0 is on every page.
+    """
     for batch in batches:
-        found: dict[tuple[str, str], list[int]] = {}
+        found: dict[tuple[str, int, bool], list[int]] = {}
         for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
             host, page = _host(url), page or ""
-            times, size, last = Counter([""]), Counter(), ()
-            for path, text, inside in page_blocks(page):
+            times, last, texts = Counter([(0, False)]), (), []
+            for path, text, _ in page_blocks(page):
                 same = len(commonprefix([path, last]))
-                for depth in range(len(path) + 1):
-                    step = "/".join(path[:depth])
-                    times[step] += depth > same
-                    size[step] += len(text) * inside
+                for depth in range(same + 1, len(path) + 1):
+                    times[xxh64_intdigest("/".join(path[:depth])) >> 1, False] += 1
+                times[_text_token(path, text), True] += 1
+                texts.append(text)
                 last = path
             number = xxh64_intdigest(page)
-            for path, n in times.items():
-                cell = found.setdefault((host, path), [0, 0, 0])
+            article = xxh64_intdigest("\n".join(_longest(texts))) >> 1
+            for (token, is_text), n in times.items():
+                cell = found.setdefault((host, token, is_text), [0, 0, article, article])
                 cell[0] += 1
                 cell[1] ^= xxh64_intdigest(f"{number} {n}")
-                cell[2] += size[path]
+                cell[2:] = min(cell[2], article), max(cell[3], article)
         if found:
-            hosts, paths = zip(*found, strict=True)
-            pages, vector, size = zip(*found.values(), strict=True)
+            hosts, tokens, is_text = zip(*found, strict=True)
+            pages, vector, low, high = zip(*found.values(), strict=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts), pa.array(paths), pa.array(pages, pa.int64()),
-                 pa.array(np.array(vector, dtype=np.uint64).view(np.int64)), pa.array(size, pa.int64())],
-                ["host", "path", "pages", "vector", "size"])
-
-
-def article_slots(pages: DataFrame) -> DataFrame:
-    """The path of each host's article slot: (host, slot)."""
-    tokens = pages.select("url", "html").mapInArrow(_tokens, "host string, path string, pages long, vector long, size long")
-    tokens = saved(tokens.groupBy("host", "path").agg(
-        F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("size").alias("size")), "page-tokens")
-    hosts = tokens.where("path = ''").select("host", F.col("pages").alias("all_pages"), F.col("size").alias("all_size"))
-    classes = tokens.groupBy("host", "pages", "vector").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    steps = F.split("path", "/")
-    container = F.split(F.element_at(steps, -1), r"\.")[0].isin(*CONTAINERS)
-    slots = tokens.join(classes, ["host", "pages", "vector"]).join(hosts, "host").where(
-        container & (F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.col("size") >= TEXT_SHARE * F.col("all_size")))
-    return slots.groupBy("host").agg(F.max_by("path", F.struct(F.size(steps), "size", "path")).alias("slot"))
-
-
-def main_text(page: str | None, slot: str | None) -> str:
-    """The article's blocks, joined by empty lines. A page without text in the slot is read as a whole."""
+                [pa.array(hosts), pa.array(tokens, pa.int64()), pa.array(is_text), pa.array(pages, pa.int64()),
+                 pa.array(np.array(vector, dtype=np.uint64).view(np.int64)), pa.array(low, pa.int64()), pa.array(high, pa.int64())],
+                ["host", "token", "is_text", "pages", "vector", "low", "high"])
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """The text tokens that each host's template fixes: (host, fixed)."""
+    schema = "host string, token long, is_text boolean, pages long, vector long, low long, high long"
+    tokens = saved(pages.select("url", "html").mapInArrow(_tokens, schema).groupBy("host", "token", "is_text").agg(
+        F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.min("low").alias("low"), F.max("high").alias("high")), "page-tokens")
+    hosts = tokens.where("token = 0 and not is_text").select("host", F.col("pages").alias("all_pages"))
+    common = tokens.where(F.col("pages") >= LEAST_PAGES).join(hosts, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
+    classes = common.groupBy("host", "pages", "vector").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    fixed = common.where("is_text and low < high").join(classes, ["host", "pages", "vector"])
+    return fixed.groupBy("host").agg(F.collect_list("token").alias("fixed"))
+
+
+def main_text(page: str | None, fixed: list[int] | None) -> str:
+    """The article's blocks, joined by empty lines. A page that has only template text is read as a whole."""
     blocks = [(path, text) for path, text, inside in page_blocks(page or "") if inside]
-    around = tuple((slot or "").split("/")) if slot else ()
-    article = [text for path, text in blocks if path[: len(around)] == around]
+    known = frozenset(fixed or ())
+    article = [text for path, text in blocks if _text_token(path, text) not in known]
     return "\n\n".join(article or [text for _, text in blocks])
 
 
@@ -168,18 +180,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     spark_schema = pages.drop("text", "n_chars").schema
     rows = pages.drop("text", "n_chars").withColumn("_host", F.coalesce(F.lower(
         F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit("")))
-    slots = saved(article_slots(pages), "article-slots").withColumnsRenamed({"host": "_host", "slot": "_slot"})
+    templates = saved(template_texts(pages), "template-texts").withColumnsRenamed({"host": "_host", "fixed": "_fixed"})
     keep = [f.name for f in spark_schema if f.name != "html"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(*x) for x in zip(batch.column("html").to_pylist(), batch.column("_slot").to_pylist(), strict=True)]
+            texts = [main_text(*x) for x in zip(batch.column("html").to_pylist(), batch.column("_fixed").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 [*keep, "text", "n_chars"])
 
     schema = StructType([f for f in spark_schema if f.name != "html"]).add("text", "string").add("n_chars", "long")
-    return rows.join(slots, "_host", "left").mapInArrow(extract, schema)
+    return rows.join(templates, "_host", "left").mapInArrow(extract, schema)
 
 
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:

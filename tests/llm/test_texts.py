@@ -120,3 +120,13 @@ def test_page_text_is_the_article(spark):
     got = {r.page_id: r for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
     assert got[0].text == "Head long text\n\nOne & two long text\n\nthree" and got[0].n_chars == len(got[0].text)
     assert (got[8].text, got[9].text) == ("", "x")
+
+
+def test_page_text_keeps_all_slots_and_drops_shared_text(spark):
+    page = ("<main><h1>Head {0}</h1><div class=lead>Lead {0}</div><div class=body><p>{1}</p></div>"
+            "<div class=x7>All prices include taxes.</div></main>")
+    rows = [(i, "http://b.example/x", page.format(i, f"long text {i} " * 30)) for i in range(6)]
+    rows += [(i, "http://copies.example/x", f"<p>{'the same ' * 20}</p><p>seen {i}</p>") for i in range(10, 16)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Head {i}\n\nLead {i}\n\n{(f'long text {i} ' * 30).strip()}" for i in range(6))
+    assert all(got[i] == f"{('the same ' * 20).strip()}\n\nseen {i}" for i in range(10, 16))
