@@ -35,8 +35,12 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that never hold article text, and whose text isn't markup.
-RAW = "script|style|noscript|template|textarea|title|svg|iframe|select|option|object"
+#: Elements that never hold article text, and whose text isn't markup: without an end tag they go on to the page's end.
+RAW = "script|style|textarea|title|iframe"
+#: Elements that never hold article text. Without an end tag, only the tag itself is skipped.
+SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("noscript", "template", "svg", "select", "datalist", "object")}
+#: Shorter blocks, like those of menus, aren't running text.
+RUNNING = 40
 OUTSIDE = frozenset("nav footer aside form header menu dialog button head".split())
 #: Words in a class, id or role that mark a part as something other than the article.
 ASIDE_WORDS = frozenset(
@@ -54,28 +58,35 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none""", re.IGNORECASE)
 
 
-def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
-    """The text blocks of a page in order: the path of block elements around each, its text, and whether it is part of the article.
+def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...]]]:
+    """The text blocks of a page in order: the path of block elements around each, its text, and the marked parts that it is in.
 
     A path's steps are tag names with the words of their class, id and role.
-    Blocks in a part marked as something else (a menu, an advert, a
-    comment) are not.
+    Parts are marked if these say that they are something other than the article
+    (a menu, an advert, a comment). They are told apart by where they begin.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, step of the path, whether outside
+    stack: list[tuple[str, str, int]] = []  # tag, step of the path, where it begins if it is marked, else 0
     text: list[str] = []
 
     def block() -> list:
         whole = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        return [(tuple(step for tag, step, _ in stack if tag in BLOCKS), whole, not any(s[2] for s in stack))] if whole else []
+        return [(tuple(step for tag, step, _ in stack if tag in BLOCKS), whole, tuple(s[2] for s in stack if s[2]))] if whole else []
 
-    at = 0
-    for found in _MARKUP.finditer(page):
+    at, unclosed = 0, set()
+    while found := _MARKUP.search(page, at):
         text.append(page[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
             continue
+        if tag in SKIPPED:
+            if not found[2] and tag not in unclosed and not found[4].endswith("/"):
+                if end := SKIPPED[tag].search(page, at):
+                    at = end.end()
+                else:
+                    unclosed.add(tag)
+            continue
         if tag == "br":
             text.append(" ")
         if tag in BLOCKS:
@@ -97,7 +108,8 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
             if tag not in VOID:
                 words = re.findall(r"[a-z]+", " ".join(_MARKS.findall(found[4])).lower())
                 outside = tag in OUTSIDE or not ASIDE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(found[4]))
-                stack.append((tag, ".".join([tag, *words]), outside and tag not in ("html", "body", "main", "article")))
+                marked = outside and tag not in ("html", "body", "main", "article")
+                stack.append((tag, ".".join([tag, *words]), at if marked else 0))
     text.append(page[at:])
     yield from block()
 
@@ -164,11 +176,20 @@ def template_texts(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, fixed: list[int] | None) -> str:
-    """The article's blocks, joined by empty lines. A page that has only template text is read as a whole."""
-    blocks = [(path, text) for path, text, inside in page_blocks(page or "") if inside]
+    """The article's blocks, joined by empty lines. A page that has only template text is read as a whole.
+
+    A marked part is left out unless it holds most of the page's running text:
+    then its name tells of something else in it, or the page has no other article.
+    """
+    blocks = list(page_blocks(page or ""))
     known = frozenset(fixed or ())
-    article = [text for path, text in blocks if _text_token(path, text) not in known]
-    return "\n\n".join(article or [text for _, text in blocks])
+    blocks = [b for b in blocks if _text_token(b[0], b[1]) not in known] or blocks
+    total, inside = 0, Counter()
+    for _, text, marks in blocks:
+        if len(text) >= RUNNING:
+            total += len(text)
+            inside.update(dict.fromkeys(marks, len(text)))
+    return "\n\n".join(text for _, text, marks in blocks if all(2 * inside[m] > total for m in marks))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statweave.llm import packing, pseudonyms, quality_rules, rule_ensemble, token_store
-from statweave.llm.page_text import extract_text
+from statweave.llm.page_text import extract_text, main_text
 from statweave.llm.tokens import encoder, vocabulary_path
 
 TEXTS = [None, "", "one two", "one  two \n\t three", "<|endoftext|> é日本\U0001F600", "word " * 3000, "the end. " * 100]
@@ -130,3 +130,13 @@ def test_page_text_keeps_all_slots_and_drops_shared_text(spark):
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(got[i] == f"Head {i}\n\nLead {i}\n\n{(f'long text {i} ' * 30).strip()}" for i in range(6))
     assert all(got[i] == f"{('the same ' * 20).strip()}\n\nseen {i}" for i in range(10, 16))
+
+
+def test_a_name_drops_no_part_with_most_of_the_text():
+    text = "A sentence of the article that is long enough to be running text."
+    aside = "<div class=sidebar>A shorter sentence that stands beside the article.</div>"
+    for page in ("<div class='content with-sidebar'><p>{0}</p><p>{0}</p>{1}</div>", "<form><p>{0}</p>{1}<p>{0}</p></form>",
+                 "<datalist><option>a<option>b</datalist><p>{0}</p>{1}<p>{0}</p>", "<p>{0}</p><select><option>a{1}<p>{0}</p>",
+                 "<noscript><iframe src=x></noscript><p>{0}</p>{1}<p>{0}</p>",
+                 "<head><title>t</title><body><p>{0}</p>{1}<p>{0}</p>"):
+        assert main_text(page.format(text, aside), None).replace("a\n\n", "") == f"{text}\n\n{text}"
