@@ -125,6 +125,19 @@ def test_benchmark_passages_are_found_with_an_edit_and_clean_texts_are_not(spark
     assert next(r.first_word for r in found if r.doc_id == 1) == 50
 
 
+def test_passages_of_items_that_share_text_are_found_in_any_number_of_parts(spark):
+    rng = random.Random(4)
+    text = lambda n: [f"t{rng.randrange(10**6)}" for _ in range(n)]
+    twice, start = text(60), text(30)
+    items = [(0, twice), (1, twice), *((i, start + text(30)) for i in range(2, 8))]
+    copies = [[*words[:20], "changed", *words[21:]] for words in (twice, items[2][1])]
+    docs = spark.createDataFrame([(i, " ".join(text(20) + c + text(20))) for i, c in enumerate(copies)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
+    whole, parts = ({tuple(r) for r in decontaminate.find_passages(docs, benchmark, part_bytes=n).collect()} for n in (10**6, 500))
+    assert {r[:3] for r in whole} == {(0, 0, 20), (0, 1, 20), (1, 2, 20)}
+    assert {(*r[:3], round(r[3], 9)) for r in whole} == {(*r[:3], round(r[3], 9)) for r in parts}
+
+
 def test_shards_keep_their_limit(spark):
     sizes = np.random.default_rng(1).integers(0, 100, 500).tolist()
     rows = [(i if i % 3 else 0, s, "clash") for i, s in enumerate(sizes)] + [(1, None, ""), (None, 5000, "")]
