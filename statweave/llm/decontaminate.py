@@ -1,7 +1,7 @@
 """Benchmark passages inside training documents.
 
 Every window of a document that has the length of a benchmark item is a
-candidate copy of it. Windows and items get 64-bit SimHash fingerprints of
+candidate copy of it, and so is a whole document that is shorter. Windows and items get 64-bit SimHash fingerprints of
 their weighted word shingles. The fingerprints are indexed by eight blocks of
 eight bits: two fingerprints within ``RADIUS`` bits of each other agree in one
 block up to two bits, so looking up each block and its neighbours finds
@@ -116,24 +116,25 @@ def find_items(words: np.ndarray, index: Index, similarity: float = SIMILARITY)
         weights = of_hits[np.searchsorted(middles, np.arange(len(shingles)), side="right")]
         for length, positions in around.items():
             items = index.by_length[length]
-            starts = np.unique(np.add.outer(np.array(positions), -np.arange(items.span)))
-            starts = starts[(starts >= 0) & (starts + items.span <= len(shingles))]
+            span = min(items.span, len(shingles))  # a text shorter than the item is one window
+            starts = np.unique(np.add.outer(np.array(positions), -np.arange(span)))
+            starts = starts[(starts >= 0) & (starts + span <= len(shingles))]
             # Shingles of items must make up enough of a window's weight.
             own = np.zeros(len(shingles) + 1)
             own[np.array(positions) + 1] = weights[positions]
             own = np.cumsum(own)
-            starts = starts[own[starts + items.span] - own[starts] >= similarity * items.lightest - 1e-6]
+            starts = starts[own[starts + span] - own[starts] >= similarity * items.lightest - 1e-6]
             for lot in np.array_split(starts, max(1, len(starts) // 2000)):
-                _match(lot, shingles, weights, items, similarity, index.weight, best)
+                _match(lot, span, shingles, weights, items, similarity, index.weight, best)
     return best
 
 
-def _match(starts: np.ndarray, shingles: np.ndarray, weights: np.ndarray, items: Items, similarity: float,
+def _match(starts: np.ndarray, span: int, shingles: np.ndarray, weights: np.ndarray, items: Items, similarity: float,
            weight: dict[int, float], best: dict[int, tuple[int, float]]) -> None:
     if not len(starts):
         return
-    low, high = int(starts[0]), int(starts[-1]) + items.span
-    prints = fingerprints(shingles[low:high], weights[low:high], starts - low, items.span)
+    low, high = int(starts[0]), int(starts[-1]) + span
+    prints = fingerprints(shingles[low:high], weights[low:high], starts - low, span)
     blocks = prints.view(np.uint8).reshape(-1, 8)
     found = np.zeros((len(starts), len(items.where)), dtype=bool)
     for b in range(8):
@@ -142,7 +143,7 @@ def _match(starts: np.ndarray, shingles: np.ndarray, weights: np.ndarray, items:
     close = np.bitwise_count(prints[window] ^ items.prints[item]) <= RADIUS
     for w, i in zip(window[close].tolist(), item[close].tolist(), strict=True):
         start = int(starts[w])
-        have, want = Counter(shingles[start : start + items.span].tolist()), items.shingles[i]
+        have, want = Counter(shingles[start : start + span].tolist()), items.shingles[i]
         shared = sum(weight[s] * min(n, have[s]) for s, n in want.items() if s in have)
         missing = sum(weight[s] * n for s, n in want.items()) - shared
         n_shared = sum(min(n, have[s]) for s, n in want.items() if s in have)

@@ -138,6 +138,13 @@ def test_passages_of_items_that_share_text_are_found_in_any_number_of_parts(spar
     assert {(*r[:3], round(r[3], 9)) for r in whole} == {(*r[:3], round(r[3], 9)) for r in parts}
 
 
+def test_an_item_without_its_last_words_is_found_as_a_whole_document(spark):
+    words = [f"t{i}" for i in range(100)]
+    docs = spark.createDataFrame([(0, " ".join(words[:95])), (1, " ".join(words[:70]))], "doc_id long, text string")
+    found = decontaminate.find_passages(docs, spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.first_word, round(r.similarity, 3)) for r in found] == [(0, 5, 0, 0.948)]
+
+
 def test_shards_keep_their_limit(spark):
     sizes = np.random.default_rng(1).integers(0, 100, 500).tolist()
     rows = [(i if i % 3 else 0, s, "clash") for i, s in enumerate(sizes)] + [(1, None, ""), (None, 5000, "")]
