@@ -8,12 +8,15 @@ only the rows of shards that split.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statweave.llm.storage import read_table, saved
+from statweave.tables import work_dir
 
 SHARD_BYTES = 64_000_000
 #: Bits looked at in one pass over the sizes.
@@ -58,7 +61,25 @@ def write_shards(rows: DataFrame, path: str) -> None:
     rows.repartition("shard").write.partitionBy("shard").parquet(path)
 
 
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_shards`` wrote, with the ``shard`` that each is in; ``schema`` is that of the rows."""
+    return spark.read.schema(schema).parquet(path).withColumn("shard", F.coalesce("shard", F.lit("")))
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """Bytes of a row's values, written as text."""
+    return reduce(Column.__add__, [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)).cast("long") for c in rows.columns])
+
+
+def stored_in_shards(rows: DataFrame, key: str, limit: int = SHARD_BYTES) -> DataFrame:
+    """Write whole rows to shards of at most ``limit`` bytes and read them back: ``rows`` with the ``shard`` whose file holds each."""
+    placed = assign_shards(rows.withColumn("_bytes", row_bytes(rows)), key, "_bytes", limit).drop("_bytes")
+    path = os.path.join(work_dir(rows.sparkSession, "shards"), "rows")
+    write_shards(placed, path)
+    return read_shards(rows.sparkSession, path, placed.schema)
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shards for the texts of ``documents``: doc_id, n_bytes, shard."""
+    """What the shards of ``documents`` hold: doc_id, n_bytes, shard."""
     docs = read_table(spark, sf_dir, "documents")
-    return assign_shards(docs.select("doc_id", F.octet_length("text").alias("n_bytes")), "doc_id", "n_bytes")
+    return stored_in_shards(docs, "doc_id").select("doc_id", row_bytes(docs).alias("n_bytes"), "shard")

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from statweave.llm import decontaminate, line_dedup, set_join, sharding
 from statweave.llm.components import connected_components
@@ -157,3 +158,17 @@ def test_shards_keep_their_limit(spark):
     assert all(total[s] <= 1000 or total[s] == largest[s] for s in total)
     shared = [s for s in total if len(s) < 128]  # a row over the limit has all of its bits as its shard
     assert not any(a != b and b.startswith(a) for a in shared for b in shared)
+
+
+def test_shards_hold_whole_rows(spark):
+    rows = [(i, "text " * (i % 40), None if i % 3 else "en") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for limit in (2000, 10**6):
+        got = sharding.stored_in_shards(df, "doc_id", limit).withColumn("file", F.input_file_name()).collect()
+        assert sorted(r[:3] for r in got) == rows
+        assert len({r.file for r in got}) == len({r.shard for r in got}) and ({r.shard for r in got} == {""}) == (limit > 2000)
+        held = Counter()
+        for r in got:
+            held[r.shard] += sum(len(str(v)) for v in r[:3] if v is not None)
+            assert not r.shard or f"shard={r.shard}/" in r.file
+        assert max(held.values()) <= limit
