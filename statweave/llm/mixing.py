@@ -25,7 +25,7 @@ from statweave.llm.text_statistics import words_of
 #: A source is used this often at most.
 MOST_REPEATS = 3
 #: Documents of a source that one task settles.
-PART_DOCS = 100_000
+PART_DOCS = 10_000
 #: Probabilities this close to 0 or 1 are there.
 CLOSE = 1e-9
 
