@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from statweave.functions.parse import is_rollup_region, parse_dotted_date, parse_locale_number
 from statweave.functions.series import with_next_date
 from statweave.operators.nested import explode_rows
+from statweave.sources.sinks import staged
 from statweave.sources.xlsx import named_sheet, workbook_sheets
 from statweave.tables import catalog, read_table
 
@@ -137,8 +138,8 @@ def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_order(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded workbook cells in row-major order (a range-partitioned global sort)."""
-    return workbook_cells(spark, root).orderBy("file_id", "sheet", "row_idx", "col_idx")
+    """Decoded workbook cells in row-major order: a range-partitioned global sort of saved cells, so files are decoded once."""
+    return staged(workbook_cells(spark, root), "source_order").orderBy("file_id", "sheet", "row_idx", "col_idx")
 
 
 def header_date_axis(spark: SparkSession, root: str) -> DataFrame:
