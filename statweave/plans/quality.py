@@ -86,7 +86,7 @@ def xml_problem(body: bytes | str | None) -> str | None:
     """Why a message can't be read: it isn't one well-formed XML document; else None."""
     try:
         ET.fromstring(body or b"")
-    except (ET.ParseError, ValueError) as e:
+    except (ET.ParseError, ValueError, LookupError) as e:  # the last for an unknown encoding
         return f"{type(e).__name__}: {e}"
     return None
 

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statweave.operators.nested import explode_rows
 from statweave.plans.rates import KEY_RATE_DATE, KEY_RATE_VALUE, page_tables
-from statweave.sources.csv_files import csv_line, parse_fields, read_csv_records, record_arrays, record_fields, write_line_files
-from statweave.sources.sinks import new_version
+from statweave.sources.csv_files import by_position, csv_line, read_csv_records, record_arrays, write_line_files
+from statweave.sources.sinks import new_version, take_place
 from statweave.tables import work_dir
 
 KEY_RATE_HEADER = [KEY_RATE_DATE, KEY_RATE_VALUE]
@@ -38,41 +37,36 @@ def staged_lines(tables: DataFrame) -> DataFrame:
     )
 
 
-def stage_rate_tables(spark: SparkSession, root: str, output: str | None = None) -> str:
-    """Write one CSV file per distinct rate page as a new staging version under ``output``.
+def stage_rate_tables(spark: SparkSession, root: str, output: str | None = None, sources: str | None = None) -> str:
+    """Write one CSV file per distinct rate page, in place of earlier staging under ``output``, and return the folder.
 
-    Files land in ``<output>/version=<v>/<kind>/page_id=<id>/``; the new version
-    replaces earlier staging for the readers, which are handed its folder (the
-    returned path). Earlier versions are left in place.
+    Files land in ``<output>/rate_csv/kind=<kind>/page_id=<id>/``. With ``sources``, only the pages of
+    sources that start with it are staged.
     """
-    path = os.path.join(output or work_dir(spark, "rate_csv_staging"), f"version={new_version()}")
-    staged = staged_lines(page_tables(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    for kind in ("key_rate", "fx"):
-        write_line_files(staged.where(F.col("kind") == kind), os.path.join(path, kind), "page_id")
-    staged.unpersist()
+    base = output or work_dir(spark, "rate_csv_staging")
+    path, new = os.path.join(base, "rate_csv"), os.path.join(base, f"_new-{new_version()}")
+    write_line_files(staged_lines(page_tables(spark, root, sources)), new, "page_id", "kind")
+    take_place(spark, new, path)
     return path
 
 
 def rate_csv_staging(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stage every rate page as CSV and return the staged lines as read back from the files."""
-    path = stage_rate_tables(spark, root, output)
-    recs = read_csv_records(spark, os.path.join(path, "*"))
-    f = parse_fields(F.col("record"), ["c0", "c1", "c2"])
-    return recs.select("page_id", "line_no", f["c0"].alias("c0"), f["c1"].alias("c1"), f["c2"].alias("c2"))
+    return read_by_position(spark, stage_rate_tables(spark, root, output), ["c0", "c1", "c2"])
 
 
-def read_by_header(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+def read_by_header(spark: SparkSession, path: str, columns: dict[str, str], **folders: str) -> DataFrame:
     """Read line-numbered CSV files whose first line names the columns.
 
     ``columns`` maps an output name to a header title; each later line gives
     the field under that title (NULL when the file lacks it).
     """
-    files = record_arrays(spark, path)
+    files = record_arrays(spark, path, **folders)
     # The header is the file's own first record, read inside the file's row.
-    with_header = explode_rows(files, "records", "record", "page_id", record_fields(F.get("records", 0)).alias("header"),
+    with_header = explode_rows(files, "records", "record", "page_id", F.get("records", 0).alias("header"),
                                pos="pos")
     data = with_header.where(F.col("pos") > 0).select(
-        "page_id", (F.col("pos") + 1).cast("int").alias("line_no"), "header", record_fields(F.col("record")).alias("fields")
+        "page_id", (F.col("pos") + 1).cast("int").alias("line_no"), "header", F.col("record").alias("fields")
     )
     picks = [
         F.get("fields", F.array_position("header", F.lit(title)).cast("int") - 1).alias(out)
@@ -83,22 +77,19 @@ def read_by_header(spark: SparkSession, path: str, columns: dict[str, str]) -> D
 
 def csv_header_scan(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
     """Staged key-rate files read by column title: the date and rate text of each data line."""
-    path = staged or stage_rate_tables(spark, root)
-    return read_by_header(spark, os.path.join(path, "key_rate"),
-                          {"date_text": KEY_RATE_DATE, "rate_text": KEY_RATE_VALUE})
+    path = staged or stage_rate_tables(spark, root, sources="key_rate")
+    return read_by_header(spark, path, {"date_text": KEY_RATE_DATE, "rate_text": KEY_RATE_VALUE}, kind="key_rate")
 
 
-def read_by_position(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+def read_by_position(spark: SparkSession, path: str, names: list[str], **folders: str) -> DataFrame:
     """Read line-numbered headerless CSV files by position under a fixed string schema."""
-    recs = read_csv_records(spark, path)
-    f = parse_fields(F.col("record"), names)
-    return recs.select("page_id", "line_no", *[f[n].alias(n) for n in names])
+    return read_csv_records(spark, path, **folders).select("page_id", "line_no", *by_position(F.col("record"), names))
 
 
 def csv_schema_scan(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
     """Staged exchange-rate files read headerless by position: every line, header included."""
-    path = staged or stage_rate_tables(spark, root)
-    return read_by_position(spark, os.path.join(path, "fx"), FX_FIELDS)
+    path = staged or stage_rate_tables(spark, root, sources="fx_")
+    return read_by_position(spark, path, FX_FIELDS, kind="fx")
 
 
 def skip_lines(rows: DataFrame, n: int) -> DataFrame:

@@ -7,7 +7,8 @@ and the leading rows made only of header cells name the columns (several header
 rows are joined top to bottom, so a spanning group title and its sub-titles
 give ``group / sub-title``). Spreadsheets are read the same way from any
 anchor cell, with number formats (date serials become dates) and merged
-ranges (every covered cell shows the top-left value) applied.
+ranges (every covered cell shows the top-left value) applied. CSV files give
+a row per record and named column.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statweave.operators.nested import explode_rows
+from statweave.sources.csv_files import csv_records
 from statweave.sources.html import table_grids
 from statweave.sources.xlsx import sheet_values
-from statweave.tables import ROW_IDENTITY, catalog, one_copy_each, read_documents, read_table
+from statweave.tables import ROW_IDENTITY, catalog, one_copy_each, read_documents, read_table, spread
 
 HEADER_JOIN = " / "
 
@@ -153,3 +155,21 @@ def general_workbook_reader(spark: SparkSession, root: str, anchor: str | None =
     return workbook_frames(values.where("has_sheet"), first_row, first_col, header_rows, "sheet").select(
         "file_id", "sheet", "row_idx", "col_idx", "header", "text", "number", "date"
     )
+
+
+def csv_frames(files: DataFrame) -> DataFrame:
+    """The fields of headed CSV files (file_id, content): a row per record and header column, NULL where a record ends early.
+
+    Bytes that aren't UTF-8 are read as replacement characters.
+    """
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    records = explode_rows(files.select("file_id", csv_records(text).alias("records")), "records", "record",
+                           "file_id", F.get("records", 0).alias("header"), pos="record_no").where("record_no > 0")
+    fields = explode_rows(records, "header", "name", "file_id", F.col("record_no").cast("int").alias("record_no"), "record", pos="pos")
+    return fields.select("file_id", "record_no", (F.col("pos") + 1).cast("int").alias("col_idx"), "name", F.get("record", F.col("pos")).alias("text"))
+
+
+def general_csv_reader(spark: SparkSession, root: str) -> DataFrame:
+    """Every published CSV file, however many columns it has, as named fields."""
+    files = read_table(spark, root, "published_files").where(F.col("kind") == "csv").select("file_id", "content")
+    return csv_frames(spread(files, "file_id"))

@@ -1,9 +1,8 @@
-"""CSV files with line numbers: one staged file per document, read back per file.
+"""CSV texts as records of fields, and CSV files with line numbers: one staged file per document, read back per file.
 
 Spark's CSV reader does not report line numbers, and a global row counter would
 mix files and depend on how they are split. Here each file is read whole
-(``wholetext``), cut into records by a quote-aware pattern and parsed with
-a pattern for fields; the line number is the record's position inside its own file, so
+(``wholetext``) and cut into records; the line number is the record's position inside its own file, so
 per-file rules (a header line, a preamble to skip) hold however files are
 split or ordered.
 """
@@ -15,11 +14,36 @@ from pyspark.sql import functions as F
 
 from statweave.operators.nested import explode_rows
 
-# One CSV record: quoted fields (with "" for a quote) or plain characters, up to
-# the end of the line. Quoted fields may hold commas and line breaks.
-_RECORD = r'((?:"(?:[^"]|"")*+"|[^"\n])*+)\n'
-# One field with the comma before it (a record is read with a comma in front).
-_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
+# Marks for the commas and line ends that separate fields and records. The
+# character they start with is itself written as _ESCAPED while a text is cut.
+_MARK, _ESCAPED, _COMMA, _LINE = "\x01", "\x01x", "\x01c", "\x01n"
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a CSV text, each an array of its fields.
+
+    A quoted field may hold commas, line breaks and doubled quotes. Records end in
+    LF or CRLF; a byte-order mark is skipped. Fields are exact texts, and an empty one is
+    empty, not NULL. The text is cut at its quotes: what separates stands in the first, third,
+    fifth, ... part, however long the text is.
+    """
+    text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+    def marked(part: Column) -> Column:
+        for old, new in (("\r\n", "\n"), ("\n", _LINE), (",", _COMMA)):
+            part = F.replace(part, F.lit(old), F.lit(new))
+        return part
+
+    parts = F.transform(F.split(F.replace(text, F.lit(_MARK), F.lit(_ESCAPED)), '"'),
+                        lambda part, i: F.when(i % 2 == 0, marked(part)).otherwise(part))
+    lines = F.split(F.array_join(parts, '"'), _LINE)
+    lines = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+
+    def plain(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, '^"|"\\z', ""), F.lit('""'), F.lit('"'))
+        return F.replace(F.when(field.startswith('"'), inner).otherwise(field), F.lit(_ESCAPED), F.lit(_MARK))
+
+    return F.transform(lines, lambda line: F.transform(F.split(line, _COMMA), plain))
 
 
 def csv_field(text: Column) -> Column:
@@ -33,57 +57,48 @@ def csv_line(fields: Column) -> Column:
     return F.array_join(F.transform(fields, csv_field), ",")
 
 
-def write_line_files(docs: DataFrame, path: str, file_col: str, lines_col: str = "lines") -> None:
+def write_line_files(docs: DataFrame, path: str, file_col: str, *folders: str, lines_col: str = "lines") -> None:
     """Write one text file per row of ``docs``: its ``lines`` array, in order, under ``file_col=<id>``.
 
-    A document's lines are exploded from its own row, so they are all produced
-    by one task and land in one file without a shuffle; the local sort keeps
-    them in order and satisfies the writer's grouping by the partition column.
+    ``folders`` are columns whose values name the folders above that. A document's lines are
+    exploded from its own row, so they are all produced by one task and land in one file
+    without a shuffle; the local sort keeps them in order and satisfies the writer's
+    grouping by the partition columns.
     """
-    rows = explode_rows(docs, lines_col, "line", file_col, pos="line_no")
+    rows = explode_rows(docs, lines_col, "line", *folders, file_col, pos="line_no")
     (
-        rows.sortWithinPartitions(file_col, "line_no")
+        rows.sortWithinPartitions(*folders, file_col, "line_no")
         .drop("line_no")
         .write.mode("errorifexists")
-        .partitionBy(file_col)
+        .partitionBy(*folders, file_col)
         .text(path)
     )
 
 
-def record_arrays(spark: SparkSession, path: str, file_col: str = "page_id") -> DataFrame:
+def record_arrays(spark: SparkSession, path: str, file_col: str = "page_id", **folders: str) -> DataFrame:
     """One row per file under ``path``: ``(file_col, records)`` in file order.
 
-    ``file_col`` is the partition column naming each file's document. Files are
+    ``folders`` picks files by the partition folders they are in. ``file_col`` is the partition column naming each file's document. Files are
     read whole, one row per file, which suits documents of bounded size such as
     staged tables. A folder without files gives no rows.
     """
     files = spark.read.text(path, wholetext=True)
-    if file_col not in files.columns:
-        files = files.withColumn(file_col, F.lit(None).cast("bigint"))
-    parts = [file_col]
-    text = F.when(F.col("value").endswith("\n"), F.col("value")).otherwise(F.concat("value", F.lit("\n")))
-    return files.select(*parts, F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("records"))
+    for name in {file_col, *folders} - set(files.columns):  # there are no files
+        files = files.withColumn(name, F.lit(None).cast("bigint"))
+    for name, value in folders.items():
+        files = files.where(F.col(name) == value)
+    return files.select(file_col, csv_records(F.col("value")).alias("records"))
 
 
-def read_csv_records(spark: SparkSession, path: str, file_col: str = "page_id") -> DataFrame:
-    """Every record of every file under ``path``: ``(file_col, line_no, record)``.
+def read_csv_records(spark: SparkSession, path: str, file_col: str = "page_id", **folders: str) -> DataFrame:
+    """Every record of every file under ``path``: ``(file_col, line_no, record)``, a record being the array of its fields.
 
     ``line_no`` is 1-based within the file.
     """
-    files = record_arrays(spark, path, file_col)
-    parts = [c for c in files.columns if c != "records"]
-    recs = explode_rows(files, "records", "record", *parts, pos="pos")
-    return recs.select(*parts, (F.col("pos") + 1).cast("int").alias("line_no"), "record")
-
-
-def record_fields(record: Column) -> Column:
-    """All fields of one CSV record, however many it has."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(record, "\r$", "")), F.lit(_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f))
+    recs = explode_rows(record_arrays(spark, path, file_col, **folders), "records", "record", file_col, pos="pos")
+    return recs.select(file_col, (F.col("pos") + 1).cast("int").alias("line_no"), "record")
 
 
-def parse_fields(record: Column, names: list[str]) -> Column:
-    """Parse one CSV record into a struct of string fields, by position (missing fields NULL, empty ones empty)."""
-    fields = record_fields(record)
-    return F.struct(*[F.get(fields, i).alias(n) for i, n in enumerate(names)])
+def by_position(record: Column, names: list[str]) -> list[Column]:
+    """The fields of a record as columns of these names (missing fields NULL, empty ones empty)."""
+    return [F.get(record, i).alias(name) for i, name in enumerate(names)]

@@ -158,8 +158,8 @@ def _sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> list[dict]
     return rows
 
 
-#: What reading a damaged workbook can raise: no archive, a part that can't be unpacked, broken XML, missing or odd entries.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, ValueError, NotImplementedError, RuntimeError,
+#: What reading a damaged workbook can raise: no archive, a part that can't be unpacked, broken XML, missing or odd entries, an unknown encoding.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, NotImplementedError, RuntimeError,
           OSError, OverflowError, struct.error)
 
 
@@ -172,7 +172,7 @@ def workbook_problem(content: bytes | None) -> str | None:
                 data = z.read(part)  # checks the part's checksum
                 if part.endswith((".xml", ".rels", ".vml")):
                     root = ET.fromstring(data)
-                    sheets += root.tag == _M + "worksheet"
+                    sheets += root.tag.endswith("}worksheet")  # in either of the format's two name spaces
             return None if sheets else "no worksheet"
     except DAMAGE as e:
         return f"{type(e).__name__}: {e}"

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
 import os
 import zipfile
 
-from statweave.plans.tables import parse_anchor, table_frames, workbook_frames
+from pyspark.sql import functions as F
+
+from statweave.plans.tables import csv_frames, general_csv_reader, parse_anchor, table_frames, workbook_frames
+from statweave.sources.csv_files import csv_records
 from statweave.sources.html import all_tables, table_grids
 from statweave.sources.xlsx import decode_sheet_values, serial_date, sheet_values
+from tests.conftest import rows_as_set
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -117,14 +122,24 @@ def test_general_readers_on_landed_tables(spark, data_dir):
     assert html.where("doc_kind = 'rate_page' AND table_idx = 0").count() > 0
 
 
-def test_records_keep_all_fields_and_tell_empty_from_missing(spark):
-    from statweave.sources.csv_files import parse_fields, record_fields
+def test_csv_texts_read_like_pythons_reader(spark):
+    # Made-up texts: quotes, line breaks, marks of our own, and very long fields and records.
+    texts = ['a,b,c\n1,,"x, ""y""\r\nz"\r\n,2\n"",\n', "\ufeffname,name\nv\x01c,\x01\n", '"one"', "a\nb", 'h\n"' + 'q""' * 50_000 + '"\n', "a\n" + "b," * 50_000]
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "file_id bigint, content binary")
+    got = df.select("file_id", csv_records(F.col("content").cast("string")).alias("r")).collect()
+    assert {r.file_id: r.r for r in got} == {i: list(csv.reader(io.StringIO(t.removeprefix("\ufeff"), newline=""))) for i, t in enumerate(texts)}
+
 
-    wide = ",".join(f"v{i}" for i in range(12))
-    df = spark.createDataFrame([(wide,), (',"a ""b"", c",',), ("x",)], "r string")
-    got = [r.f for r in df.select(record_fields(df["r"]).alias("f")).collect()]
-    assert got == [[f"v{i}" for i in range(12)], ["", 'a "b", c', ""], ["x"]]
-    assert [tuple(r.s) for r in df.select(parse_fields(df["r"], ["a", "b"]).alias("s")).collect()][2] == ("x", None)
+def test_csv_frames_name_fields_and_tell_empty_from_missing(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    files = spark.read.parquet(os.path.join(root, "published_files.parquet")).where("kind = 'csv'").collect()
+    want = []
+    for f in files:
+        head, *records = csv.reader(io.StringIO(bytes(f.content).decode("utf-8-sig"), newline=""))
+        want += [(f.file_id, n, i + 1, name, r[i] if i < len(r) else None) for n, r in enumerate(records, 1) for i, name in enumerate(head)]
+    assert rows_as_set(general_csv_reader(spark, root)) == sorted(want, key=repr)
+    odd = spark.createDataFrame([(1, b""), (2, None), (3, b"a,b"), (4, b"a\n\xff\n")], "file_id bigint, content binary")
+    assert [tuple(r) for r in csv_frames(odd).collect()] == [(4, 1, 1, "a", "\ufffd")]
 
 
 def test_unclosed_tags_are_read_once():
@@ -144,3 +159,9 @@ def test_damaged_workbooks_are_named(spark):
     for content in (None, b"", b"<html>an error page, made up for this test</html>"):
         assert workbook_problem(content) and decode_workbook(content) == []
     assert xml_problem("<a/>") is None and xml_problem("<a>") and xml_problem(None)
+    odd = b"<?xml version='1.0' encoding='no-such-encoding'?><a/>"
+    assert xml_problem(odd)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("xl/workbook.xml", odd)
+    assert workbook_problem(packed.getvalue()) and decode_workbook(packed.getvalue()) == []

@@ -221,7 +221,7 @@ def test_csv_quoting_survives_round_trip(spark, tmp_path):
     write_line_files(df.select("page_id", F.transform("f", csv_line).alias("lines")), str(tmp_path / "c"), "page_id")
     got = staging.read_by_position(spark, str(tmp_path / "c"), ["c0", "c1", "c2"])
     assert [tuple(r) for r in got.orderBy("line_no").collect()] == [
-        (7, 1, "a,b", 'say "hi"', "x"), (7, 2, "line\nbreak", None, None), (7, 3, "plain", "1 234,5", "-"),
+        (7, 1, "a,b", 'say "hi"', "x"), (7, 2, "line\nbreak", "", ""), (7, 3, "plain", "1 234,5", "-"),
     ]
 
 
