@@ -343,13 +343,16 @@ def decoded_series(parsed: DataFrame) -> DataFrame:
 
 def labelled_observations(series: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Explode decoded series into observations: a code missing from its list drops the row,
-    a code listed n times gives n rows, an unknown month keeps the row with NULL dates."""
+    a code listed n times gives n rows, an unknown month keeps the row with NULL dates.
+
+    ``extra`` names further columns of the series to keep, or ``obs_pos``, an observation's place in its series.
+    """
     month = month_number(F.col("period"))
     rows = explode_rows(series, "regions", "region",
-                        "message_id", "dataset_id", *extra, month.alias("month"), "kinds", "goods", "obs")
+                        "message_id", "dataset_id", *[c for c in extra if c != "obs_pos"], month.alias("month"), "kinds", "goods", "obs")
     rows = explode_rows(rows, "kinds", "type_indicator", *[c for c in rows.columns if c != "kinds"])
     rows = explode_rows(rows, "goods", "goods_label", *[c for c in rows.columns if c != "goods"])
-    rows = explode_rows(rows, "obs", "o", *[c for c in rows.columns if c != "obs"])
+    rows = explode_rows(rows, "obs", "o", *[c for c in rows.columns if c != "obs"], pos="obs_pos")
     year = year_number(F.col("o.time"))
     return rows.select(
         "message_id", "dataset_id", "region", "type_indicator", F.col("goods_label").alias("goods"),
