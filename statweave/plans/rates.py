@@ -180,9 +180,10 @@ def close_open_rate_intervals(spark: SparkSession, root: str, as_of: dt.date = D
 def date_range_selection(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                          source_id: str | None = None) -> DataFrame:
     """Rate rows dated from the source's catalog start date to ``as_of``, both inclusive."""
-    rows = all_rate_rows(spark, root)
+    pages = read_documents(spark, root, "rate_pages")
     if source_id is not None:
-        rows = rows.where(F.col("source_id") == source_id)
+        pages = pages.where(F.col("source_id") == source_id)
+    rows = all_rate_rows(spark, root, pages)
     starts = F.broadcast(
         catalog(spark, root).select("source_id", parse_dotted_date("start_date").alias("start"))
     )
@@ -195,14 +196,14 @@ def date_range_selection(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     )
 
 
-def latest_rate_per_date(spark: SparkSession, root: str) -> DataFrame:
-    """Per (source, date): the value from the latest-fetched page listing it.
+def latest_rate_per_date(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
+    """Per (source, date): the value from the latest-fetched page listing it, among all rate rows or the given ones.
 
     Ties on fetch time go to the larger page id, and within one page to the row
     nearest the top. ``max_by`` aggregates partially on the map side, so only
     one candidate per key and partition crosses the shuffle.
     """
-    rows = all_rate_rows(spark, root).where(F.col("date_from").isNotNull())
+    rows = (rows if rows is not None else all_rate_rows(spark, root)).where(F.col("date_from").isNotNull())
     rank = F.struct("fetched_at", "page_id", (-F.col("pos")).alias("neg_pos"))
     best = rows.groupBy("source_id", "date_from").agg(
         F.max_by(F.struct("indicator", "value", "fetched_at"), rank).alias("b")
@@ -212,9 +213,7 @@ def latest_rate_per_date(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_average_rate(spark: SparkSession, root: str) -> DataFrame:
     """Mean, minimum and maximum exchange rate over the quoted days of each month."""
-    daily = latest_rate_per_date(spark, root).where(
-        F.col("source_id").startswith("fx_") & F.col("value").isNotNull()
-    )
+    daily = latest_rate_per_date(spark, root, exchange_rate_rows(spark, root)).where(F.col("value").isNotNull())
     return daily.groupBy("source_id", F.trunc("date_from", "month").alias("month")).agg(
         F.count("*").alias("days"),
         F.avg("value").alias("avg_value"),

@@ -425,16 +425,16 @@ def dimension_selection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sdmx_selected_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled observations restricted to their request: listed codes, year range and months."""
-    series = decoded_series(messages(spark, root))
-    sel = request_selection(spark, root)
-    kept = series.join(sel, "request_id").where(matches_selection(F.col("key"), F.col("selection")))
-    kept = kept.where(F.coalesce(F.array_contains("periods", F.col("period")), F.lit(False)))
-    kept = kept.withColumn(
-        "obs",
-        F.filter("obs", lambda o: year_number(o["time"]).between(F.get("years", 0), F.get("years", 1))),
-    )
-    return labelled_observations(kept, extra=("request_id",))
+    """Labelled observations restricted to their request: listed codes, year range and months.
+
+    A message meets its request once and is cut down in its own row, before its series are decoded.
+    """
+    asked = messages(spark, root).join(request_selection(spark, root), "request_id")
+    chosen = F.filter("series", lambda s: matches_selection(s["key"], F.col("selection"))
+                      & F.coalesce(F.array_contains("periods", pair_value(s["attrs"], PERIOD)), F.lit(False)))
+    in_range = lambda o: year_number(o["time"]).between(F.get("years", 0), F.get("years", 1))
+    chosen = F.transform(chosen, lambda s: s.withField("obs", F.filter(s["obs"], in_range)))
+    return labelled_observations(decoded_series(asked.withColumn("series", chosen)), extra=("request_id",))
 
 
 def request_delivery_check(spark: SparkSession, root: str) -> DataFrame:

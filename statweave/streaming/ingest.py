@@ -2,15 +2,15 @@
 
 Each landed table is read as a file stream: new files in its folder are new
 documents. Progress lives in the stream's checkpoint, so a restarted query
-resumes where it stopped. Outputs are written per micro-batch id into a fresh
-attempt folder, and readers keep one attempt per batch, which makes a batch
-that is replayed after a failure idempotent: every document is appended
-exactly once and nothing is deleted.
+resumes where it stopped. Workbooks and messages are transformed on their own, so
+their rows go to Spark's file sink, which appends every document exactly once.
 
 Rate pages are merged with a streaming aggregation (newest fetch wins per
 source and date), whose state is checkpointed; duplicate page deliveries fall
 out because the merge keeps the same winner however often a page arrives.
-Only changed winners are appended per micro-batch (update mode).
+Only changed winners are appended per micro-batch (update mode). The file sink has no
+such mode: each micro-batch is written to a fresh attempt folder, and readers keep one
+attempt per batch, so a batch that is replayed after a failure counts once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -76,31 +75,13 @@ def _read_output(spark: SparkSession, out: str, schema: str, keep_batch: bool =
     return rows if keep_batch else rows.drop("batch")
 
 
-def append_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    transform: Callable[[DataFrame], DataFrame],
-    checkpoint: str,
-    out: str,
-) -> None:
-    """Run ``transform`` on every micro-batch and append its rows exactly once.
-
-    Each batch writes a new ``<out>/batch=<id>/attempt=<uuid>`` folder and the
-    reader keeps one attempt per batch, so a batch replayed after a failure is
-    neither lost nor counted twice, and nothing is deleted. The query
-    processes what is available and stops (``availableNow``).
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("errorifexists").parquet(_attempt_dir(out, batch_id))
-
-    q = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def append_rows(rows: DataFrame, checkpoint: str, out: str, schema: str) -> DataFrame:
+    """Append what is available of a stream of rows to the folder ``out``, then stop and return all that it holds."""
+    rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    try:
+        return rows.sparkSession.read.schema(schema).parquet(out)
+    except AnalysisException:  # nothing has landed yet
+        return rows.sparkSession.createDataFrame([], schema)
 
 
 WORKBOOK_ROWS = "file_id bigint, indicator string, region string, value double, date_from date, date_to date"
@@ -114,25 +95,16 @@ def workbook_stream_ingest(spark: SparkSession, root: str, state: str | None = N
                            max_files: int | None = None) -> DataFrame:
     """Transform workbooks as they land, appending their regional indicator rows."""
     checkpoint, out = _dirs(spark, "workbook_stream_ingest", root, state)
-
-    def transform(files: DataFrame) -> DataFrame:
-        rows = matrix_series_rows(spark, root, files)
-        return rows.select("file_id", "indicator", "region", "value", "date_from", "date_to")
-
-    append_stream(spark, table_stream(spark, root, "workbook_files", max_files), transform, checkpoint, out)
-    return _read_output(spark, out, WORKBOOK_ROWS)
+    rows = matrix_series_rows(spark, root, table_stream(spark, root, "workbook_files", max_files))
+    return append_rows(rows.select("file_id", "indicator", "region", "value", "date_from", "date_to"), checkpoint, out, WORKBOOK_ROWS)
 
 
 def sdmx_stream_ingest(spark: SparkSession, root: str, state: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Decode SDMX messages as they land, appending labelled monthly observations."""
     checkpoint, out = _dirs(spark, "sdmx_stream_ingest", root, state)
-
-    def transform(msgs: DataFrame) -> DataFrame:
-        return monthly_observations(parse_messages(msgs))
-
-    append_stream(spark, table_stream(spark, root, "sdmx_messages", max_files), transform, checkpoint, out)
-    return _read_output(spark, out, OBSERVATION_ROWS)
+    rows = monthly_observations(parse_messages(table_stream(spark, root, "sdmx_messages", max_files)))
+    return append_rows(rows, checkpoint, out, OBSERVATION_ROWS)
 
 
 def rate_page_stream_ingest(spark: SparkSession, root: str, state: str | None = None,

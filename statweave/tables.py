@@ -103,7 +103,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 # Kept tables and stream checkpoints live under this folder of the shared
 # checkpoint location; the name carries the layout version of their contents.
-STATE_FOLDER = "statweave-state-v3"
+STATE_FOLDER = "statweave-state-v4"
 
 
 def state_dir(spark: SparkSession, name: str) -> str:

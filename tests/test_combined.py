@@ -102,7 +102,7 @@ def both_results(spark, root, tmp_path_factory):
 
 
 def test_only_current_observations_are_combined(spark, root, indicator_rows, both_results):
-    clean = lambda x: x if x is None else x.strip(" \t\r\n ")
+    clean = lambda x: x if x is None else x.strip(" \t\r\n\u00a0")
     labels = {r.source_id: r.indicator for r in read_table(spark, root, "source_catalog").collect()}
     current = {(r.message_id, *r.pos) for r in current_observations(spark, root).collect()}
     all_rows = labelled_observations(decoded_series(messages(spark, root)), extra=("series_pos", "obs_pos")).collect()
