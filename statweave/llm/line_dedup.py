@@ -7,7 +7,8 @@ lines share one. A frequent token's list would be long, so it is split by the ne
 token that similar lines must share, and by a third where two are still frequent.
 Members of a list are compared by a small sketch of their tokens first, which
 rules out most pairs for certain, and the Jaccard similarity of the others is
-computed exactly. A line that matches an earlier one, by document id and then line
+computed from all of their tokens. These are 32-bit hashes: two lines of 60 words have a
+collision between them about once in a million pairs. A line that matches an earlier one, by document id and then line
 number, is a repeat.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statweave.llm.storage import read_table, saved
@@ -26,6 +27,8 @@ PERCENT = 80
 COUNTERS = 1 << 18
 #: Lists expected to be longer than this are split by another token.
 LIST_LENGTH = 32
+#: A line meets this many lines right before it in a list at once. What is further away is joined, for lines that match none of these.
+NEAR = 32
 #: Lists of lines with more tokens than this aren't split: such lines are few, but have very many pairs of tokens.
 SPLIT_MOST = 80
 #: Smaller sets are similar to equal ones only.
@@ -33,19 +36,19 @@ LEAST_SIZE = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines that have words: doc, line (from 0), their tokens' hashes in order, and a hash of all of them."""
+    """Lines that have words: doc, line (from 0), a hash of their distinct words, and these words' 32-bit hashes."""
     # Words are split before lines become rows: a condition on a line's words then doesn't split them again.
     lines = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.array_distinct(F.transform(words_of(line), lambda w: F.xxhash64(w))))
-    rows = docs.select("doc", F.posexplode_outer(lines).alias("line", "tokens")).where(F.size("tokens") > 0)
-    rows = rows.withColumn("tokens", F.sort_array("tokens"))
-    return rows.withColumn("content", F.xxhash64("tokens"))
+    rows = docs.select("doc", F.posexplode_outer(lines).alias("line", "words")).where(F.size("words") > 0)
+    rows = rows.withColumn("words", F.sort_array("words"))
+    upper = F.transform("words", lambda w: F.call_function("shiftright", w, F.lit(32)).cast("int"))
+    return rows.select("doc", "line", F.xxhash64("words").alias("content"), upper.alias("tokens"))
 
 
 def _by_rarity(lines: DataFrame):
     """A function from a line's token hashes to the same tokens in one order for all lines, rare ones first.
 
-    A token's code has its frequency class in the upper 8 bits and 56 bits of its
-    hash below them. Tokens that share a counter count together: that can misjudge
+    A token's code has its frequency class in the upper 8 bits and its hash in the lower 32. Tokens that share a counter count together: that can misjudge
     the rarity of a token, which costs time but no match.
     """
     slots = lines.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(COUNTERS)).alias("slot")).count()
@@ -53,7 +56,7 @@ def _by_rarity(lines: DataFrame):
     classes = ",".join(str(_frequency_class(counts.get(slot, 0))) for slot in range(COUNTERS))
     table = F.split(F.lit(classes), ",").cast("array<long>")
     code = lambda h: F.call_function("shiftleft", F.get(table, F.pmod(h, F.lit(COUNTERS)).cast("int")), F.lit(56)).bitwiseOR(
-        h.bitwiseAND((1 << 56) - 1))
+        h.cast("long").bitwiseAND((1 << 32) - 1))
     return lambda tokens: F.sort_array(F.transform(tokens, code))
 
 
@@ -62,20 +65,23 @@ def _frequency_class(count: float) -> int:
 
 
 def _keys(n_lines: int) -> Column:
-    """The lists that a line is in, from its ``codes`` (rare tokens first) and their number ``n``.
+    """The lists that a line is in, from its ``codes`` (rare tokens first) and their number ``n``: key and ``rest``.
 
     Similar lines share at least ``n - spare`` tokens, so the first that they share is
     among a line's first ``spare + 1``, the second among its first ``spare + 2``, and so on.
     How far a list is split depends on its tokens alone, and so is the same for all lines.
+    ``rest`` is how many tokens the line has from the list's first token on: if that is the first
+    that two lines share, they share no more than the smaller ``rest``.
     """
     one, two = _frequency_class(LIST_LENGTH), _frequency_class(LIST_LENGTH * n_lines)
+    entry = lambda key: f"named_struct('key', xxhash64({key}), 'rest', n - i)"
     # Similar lines are both short enough for split lists or both long enough for whole ones; those in between are in both.
     return F.expr(f"""concat(
         if(n > {SPLIT_MOST}, array(), flatten(transform(slice(codes, 1, spare + 1), (a, i) ->
-            if(shiftright(a, 56) <= {one}, array(xxhash64(a)), flatten(transform(slice(codes, i + 2, spare + 1 - i), (b, j) ->
-                if(shiftright(a, 56) + shiftright(b, 56) <= {two}, array(xxhash64(a, b)),
-                    transform(slice(codes, i + j + 3, spare + 1 - i - j), c -> xxhash64(a, b, c))))))))),
-        if(100 * n < {PERCENT * SPLIT_MOST}, array(), transform(slice(codes, 1, spare + 1), a -> xxhash64(a, 'long'))))""")
+            if(shiftright(a, 56) <= {one}, array({entry("a")}), flatten(transform(slice(codes, i + 2, spare + 1 - i), (b, j) ->
+                if(shiftright(a, 56) + shiftright(b, 56) <= {two}, array({entry("a, b")}),
+                    transform(slice(codes, i + j + 3, spare + 1 - i - j), c -> {entry("a, b, c")})))))))),
+        if(100 * n < {PERCENT * SPLIT_MOST}, array(), transform(slice(codes, 1, spare + 1), (a, i) -> {entry("a, 'long'")})))""")
 
 
 def _sketch(half: int) -> Column:
@@ -87,12 +93,37 @@ def _sketch(half: int) -> Column:
 
 
 def _may_match(a: str, b: str) -> str:
-    """Whether sizes and sketches allow the similarity: tokens that only one line has are at most the sizes less twice the overlap."""
+    """Whether sizes, places in the order of tokens and sketches allow the similarity.
+
+    Tokens that only one line has are at most the sizes less twice the overlap.
+    """
     least = f"ceil({PERCENT} * ({a}n + {b}n) / {100 + PERCENT})"
-    return (f"least({a}n, {b}n) >= {least} and "
+    return (f"least({a}rest, {b}rest) >= {least} and "
             f"bit_count({a}low ^ {b}low) + bit_count({a}high ^ {b}high) <= {a}n + {b}n - 2 * {least}")
 
 
+def _with_earlier(postings: DataFrame) -> DataFrame:
+    """Places in lists (key, id, n and sketches) that may have a similar line before them.
+
+    ``head`` is the list's first line and ``near`` the ``NEAR`` lines right before this one, both only
+    if they may match. ``place`` is set where a list is longer than that, for all of its lines.
+    """
+    line = F.struct("id", "n", "rest", "low", "high")
+    in_list = Window.partitionBy("key").orderBy("id")
+    seen = postings.withColumns({
+        "head": F.first(line).over(in_list.rowsBetween(Window.unboundedPreceding, 0)),
+        "near": F.collect_list(line).over(in_list.rowsBetween(-NEAR, -1)),
+        "place": F.row_number().over(in_list),
+        "length": F.count(F.lit(1)).over(Window.partitionBy("key")),
+    }).where("length > 1")
+    return seen.select(
+        "key", "id", "n", "rest", "low", "high",
+        F.expr(f"if(id > head.id and {_may_match('', 'head.')}, head.id, null)").alias("head"),
+        F.expr(f"transform(filter(near, x -> x.id < id and {_may_match('', 'x.')}), x -> x.id)").alias("near"),
+        F.when(F.col("length") > NEAR + 1, F.col("place")).alias("place"),
+    ).where("head is not null or size(near) > 0 or place is not null")
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: doc_id, line (from 0), and match_doc_id and match_line, an earlier similar line.
 
@@ -105,40 +136,38 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     lines = saved(_lines(docs), "lines")
     # Ids in the order of the groups' first lines.
     first = lines.groupBy("content").agg(F.min(F.struct("doc", "line")).alias("at"))
-    first = saved(first.orderBy("at").withColumn("id", F.monotonically_increasing_id()), "first-lines")
-    sets = lines.join(first.select("content", "id", F.col("at.doc").alias("doc"), F.col("at.line").alias("line")), ["content", "doc", "line"])
+    first = first.orderBy("at").select(F.monotonically_increasing_id().alias("id"), "at.doc", "at.line", "content")
+    first = saved(first, "first-lines")
+    places = first.select("id", "doc", "line")
 
     n = F.size("tokens")
-    coded = sets.where(n >= LEAST_SIZE).select(
+    coded = lines.join(places, ["doc", "line"]).where(n >= LEAST_SIZE).dropDuplicates(["id"]).select(
         "id", n.alias("n"), _sketch(0).alias("low"), _sketch(1).alias("high"), _by_rarity(lines)(F.col("tokens")).alias("codes"))
     coded = coded.withColumn("spare", (F.col("n") - F.ceil(F.col("n") * PERCENT / 100)).cast("int"))
-    postings = saved(coded.select("id", "n", "low", "high", F.explode(_keys(first.count())).alias("key")), "postings")
-
-    # A member first meets the list's first line, which most near copies match.
-    lists = postings.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
-    # Sketches join again later: most postings are alone in their list and needn't carry theirs along.
-    sketches = postings.select("id", "n", "low", "high").distinct()
-    members = saved(postings.select("key", "id").join(lists, "key").join(sketches, "id"), "members")
-    heads = members.where("id = head").select("head", F.col("n").alias("head_n"), F.col("low").alias("head_low"), F.col("high").alias("head_high")).distinct()
-    with_head = members.where("id > head").join(heads, "head").where(_may_match("", "head_")).select("id", F.col("head").alias("other")).distinct()
+    postings = coded.select("id", "n", "low", "high", F.inline(_keys(first.count())))
+    listed = saved(_with_earlier(postings), "lists")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (id, other) whose lines are similar."""
-        pairs = saved(pairs, "pairs")
-        wanted = pairs.select("id").union(pairs.select("other")).distinct()
-        tokens = saved(sets.join(wanted, "id").select("id", "tokens").dropDuplicates(["id"]), "token-sets")
+        pairs = saved(pairs.distinct(), "pairs")
+        # Saved, so that Spark knows its size and needn't move all lines to meet a few.
+        wanted = saved(pairs.select("id").union(pairs.select("other")).distinct().join(places, "id"), "candidates")
+        tokens = saved(lines.join(wanted, ["doc", "line"]).select("id", "tokens").dropDuplicates(["id"]), "token-sets")
         both = pairs.join(tokens.withColumnRenamed("tokens", "a"), "id").join(tokens.toDF("other", "b"), "other")
         shared = F.size(F.array_intersect("a", "b"))
-        return both.where(shared * (100 + PERCENT) >= PERCENT * (F.size("a") + F.size("b"))).select("id", "other")
-
-    found = saved(similar(with_head), "matches")
-    open_lines = members.where("id > head").join(found.select("id").distinct(), "id", "left_anti")
-    pairs = open_lines.alias("x").join(members.alias("y"), "key").where(
-        "x.id > y.id and y.id > y.head and " + _may_match("x.", "y.")).selectExpr("x.id", "y.id as other").distinct()
-    match = found.union(similar(pairs)).groupBy("id").agg(F.min("other").alias("other"))
-
-    match = match.join(first.select(F.col("id").alias("other"), F.col("at").alias("match")), "other").select("id", "match")
-    repeats = lines.select("doc", "line", "content").distinct().join(first.join(match, "id", "left"), "content")
+        return saved(both.where(shared * (100 + PERCENT) >= PERCENT * (F.size("a") + F.size("b"))).select("id", "other"), "matches")
+
+    # Most near copies match a list's first line. Only the others are compared with more lines.
+    found = similar(listed.where("head is not null").select("id", F.col("head").alias("other")))
+    still_open = lambda rows: rows.join(found.select("id").distinct(), "id", "left_anti")
+    found = found.union(similar(still_open(listed.where("size(near) > 0")).select("id", F.explode("near").alias("other"))))
+    far = still_open(listed.where(f"place > {NEAR + 1}")).alias("x").join(listed.where("place is not null").alias("y"), "key").where(
+        f"y.place > 1 and y.place < x.place - {NEAR} and " + _may_match("x.", "y.")).selectExpr("x.id", "y.id as other")
+    match = found.union(similar(far)).groupBy("id").agg(F.min("other").alias("other"))
+
+    match = match.join(places.select(F.col("id").alias("other"), F.struct("doc", "line").alias("match")), "other").select("id", "match")
+    repeats = lines.select("doc", "line", "content").distinct().join(
+        first.select("id", "content", F.struct("doc", "line").alias("at")).join(match, "id", "left"), "content")
     repeats = repeats.withColumn("match", F.coalesce("match", "at")).where(F.struct("doc", "line") > F.col("match"))
     return repeats.select(F.col("doc").alias(doc_id), "line", F.col("match.doc").alias(f"match_{doc_id}"), F.col("match.line").alias("match_line"))
 

@@ -76,9 +76,10 @@ def test_words_split_at_the_six_spaces_only():
     assert [len(s) for s in shingle_sets(pa.array(["a b", "a a a a a a a"]))] == [1, 1]
 
 
-@pytest.mark.parametrize("list_length", [line_dedup.LIST_LENGTH, 1, 0])
-def test_repeated_lines_equal_brute_force(spark, monkeypatch, list_length):
+@pytest.mark.parametrize(("list_length", "near"), [(line_dedup.LIST_LENGTH, line_dedup.NEAR), (1, 2), (0, 1)])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, list_length, near):
     monkeypatch.setattr(line_dedup, "LIST_LENGTH", list_length)
+    monkeypatch.setattr(line_dedup, "NEAR", near)
     rng = random.Random(5)
     base = [[f"v{rng.randrange(500)}" for _ in range(n)] for n in (1, 3, 4, 5, 9, 12, 30, 60, 75, 90, 130)]
     docs = []
