@@ -21,9 +21,10 @@ from statweave.llm.storage import read_table
 
 ROUNDS = 8
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-#: Kinds of values, in the order in which they are tried.
+#: Kinds of values, in the order in which they are tried. A host name has at most 127 labels; the bound also keeps
+#: Java's matcher, which calls itself for each label, from running out of stack.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.){1,126}[A-Za-z]{2,}",
     "ip": rf"(?<![\d.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\.?\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}|\d{3}-\d{2}-\d{4})(?!\d)",
     "iso_date": r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)",

@@ -62,6 +62,13 @@ def test_token_store_round_trip(spark, tmp_path):
     assert len(got) == len(TEXTS)
 
 
+def test_a_very_long_dotted_address_is_read(spark):
+    # Made up for the test: far more labels than a host name can have, and an address after them.
+    text = "a@" + "ab." * 350_000 + "1 me@mail.example.com"
+    row = pseudonyms.pseudonymize(spark.createDataFrame([(text,)], "text string"), "key").first()
+    assert len(row.text) == len(text) and row.text.endswith(".com") and "me@mail" not in row.text
+
+
 def test_pseudonyms_keep_format_validity_and_links(spark):
     # Made-up numbers and addresses.
     texts = ["a 4111 1111 1111 1111 b", "4111111111111111!", "on 2024-02-29 or 31.12.2023", "x.y7@mail.example.com", "at 192.168.0.1.",
