@@ -20,7 +20,7 @@ from statweave.functions.parse import parse_dotted_date, parse_locale_number
 from statweave.functions.series import with_next_date
 from statweave.operators.nested import explode_rows
 from statweave.sources.html import first_table_rows
-from statweave.tables import ROW_IDENTITY, catalog, one_copy_each, read_documents, read_table
+from statweave.tables import ROW_IDENTITY, catalog, one_copy_each, read_documents
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
