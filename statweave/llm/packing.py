@@ -2,9 +2,15 @@
 
 Packing goes up a tree. At its leaves, independent lanes of documents are packed
 best-fit: longest first, each into the fullest sequence that still has room.
-Sequences that come out nearly full are done. The others are items themselves
+Sequences that come out nearly full are done. Underfull ones are items themselves
 for the next level, where several lanes meet in one and are packed again, until
 one lane is left.
+
+Two sequences only fit into one if one of them is at most half full, and best-fit
+leaves at most one such sequence in a lane. So where ``FAN_IN`` lanes meet, at most as
+many sequences find room in others, and the emptiest others serve them best. A lane
+therefore hands on its emptiest sequences, ``FAN_IN`` for each level above it and one
+more. Handing on all others as well would not save a sequence.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statweave.llm.storage import read_table, saved
@@ -28,9 +34,8 @@ END_ID = 2
 #: A sequence with at most this much room left is done.
 NEARLY_FULL = 4
 LANE_ITEMS = 20_000
-#: Lanes that meet in one, and the emptiest sequences that each hands on: both bound what one task holds.
-FAN_IN = 8
-HANDED_ON = 2_000
+#: Lanes that meet in one.
+FAN_IN = 64
 
 BINS = "lane long, size int, items binary"
 _ITEM = np.dtype([("item", "<i8"), ("length", "<i4")])
@@ -78,21 +83,36 @@ def pack_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", tex
     schema = f"item long, doc_id {rows.schema[0].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
     pieces = saved(rows.mapInArrow(_pieces(vocabulary, capacity), schema), "pieces")
 
-    lanes = max(1, math.ceil(pieces.where(F.col("length") < capacity).count() / lane_items))
-    level = pieces.select(F.pmod(F.xxhash64("item"), F.lit(lanes)).alias("lane"), F.col("length").cast("int").alias("size"), "item")
-    whole = level.where(F.col("size") == capacity).mapInPandas(_single, BINS)
+    sequences = pack_items(pieces.select("item", F.col("length").alias("size")), capacity, lane_items)
+    places = saved(sequences.withColumn("sequence_id", F.monotonically_increasing_id()), "sequences").mapInPandas(
+        _places, "item long, sequence_id long, offset long")
+    return pieces.join(places, "item").drop("item").withColumnRenamed("doc_id", doc_id)
+
+
+def lane_of(item: Column, lanes: int) -> Column:
+    return F.pmod(F.xxhash64(item), F.lit(lanes))
+
+
+def pack_items(items: DataFrame, capacity: int = CAPACITY, lane_items: int = LANE_ITEMS) -> DataFrame:
+    """Sequences of at most ``capacity`` for ``items`` (item, and size up to ``capacity``): lane, size and the packed items."""
+    lanes = max(1, math.ceil(items.where(F.col("size") < capacity).count() / lane_items))
+    level = items.select(lane_of(F.col("item"), lanes).alias("lane"), F.col("size").cast("int"), "item")
+    sequences = level.where(F.col("size") == capacity).mapInPandas(_single, BINS)
     level = level.where(F.col("size") < capacity).mapInPandas(_single, BINS)
-    sequences = whole
     while True:
-        packed = saved(level.groupBy("lane").applyInPandas(_pack(capacity, last=lanes == 1), BINS + ", done boolean"), "packed")
+        above = levels_above(lanes)
+        packed = level.groupBy("lane").applyInPandas(_pack(capacity, FAN_IN * above + 1 if above else 0), BINS + ", done boolean")
+        packed = saved(packed, "packed")
         sequences = sequences.union(packed.where("done").drop("done"))
-        if lanes == 1:
-            break
+        if not above:
+            return sequences
         lanes = math.ceil(lanes / FAN_IN)
         level = packed.where("not done").select(F.floor(F.col("lane") / FAN_IN).alias("lane"), "size", "items")
-    places = saved(sequences.withColumn("sequence_id", F.monotonically_increasing_id()), "sequences").mapInPandas(
-        _places, "item long, sequence_id long, offset long")
-    return pieces.join(places, "item").drop("item").withColumnRenamed("doc_id", doc_id)
+
+
+def levels_above(lanes: int) -> int:
+    """How often lanes meet until one is left."""
+    return 0 if lanes == 1 else 1 + levels_above(math.ceil(lanes / FAN_IN))
 
 
 def _pieces(vocabulary: str, capacity: int):
@@ -123,13 +143,13 @@ def _single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["lane", "size"]].assign(items=[x.tobytes() for x in items])
 
 
-def _pack(capacity: int, last: bool):
+def _pack(capacity: int, handed_on: int):
     def pack(lane: pd.DataFrame) -> pd.DataFrame:
         sizes, items = lane["size"].to_numpy(), lane["items"].to_numpy()
         bins = best_fit(sizes, capacity)
         out = pd.DataFrame({"lane": lane["lane"].iloc[0], "size": [int(sizes[b].sum()) for b in bins],
                             "items": [b"".join(items[b]) for b in bins]})
-        out["done"] = last | (out["size"] >= capacity - NEARLY_FULL) | (out["size"].rank(method="first") > HANDED_ON)
+        out["done"] = (out["size"] >= capacity - NEARLY_FULL) | (out["size"].rank(method="first") > handed_on)
         return out
     return pack
 

@@ -107,8 +107,10 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ..
                         break
             if tag not in VOID:
                 words = re.findall(r"[a-z]+", " ".join(_MARKS.findall(found[4])).lower())
-                outside = tag in OUTSIDE or not ASIDE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(found[4]))
-                marked = outside and tag not in ("html", "body", "main", "article")
+                signs = ASIDE_WORDS.intersection(words) | OUTSIDE.intersection([tag])
+                if "header" in signs and any(s[0] in ("article", "main") for s in stack):
+                    signs -= {"header"}  # the article's own, with its headline
+                marked = (signs or _HIDDEN.search(found[4])) and tag not in ("html", "body", "main", "article")
                 stack.append((tag, ".".join([tag, *words]), at if marked else 0))
     text.append(page[at:])
     yield from block()
@@ -178,18 +180,22 @@ def template_texts(pages: DataFrame) -> DataFrame:
 def main_text(page: str | None, fixed: list[int] | None) -> str:
     """The article's blocks, joined by empty lines. A page that has only template text is read as a whole.
 
-    A marked part is left out unless it holds most of the page's running text:
-    then its name tells of something else in it, or the page has no other article.
+    Marked parts are left out, however long they are. A mark is ignored if the part
+    holds the page's headline and running text: its name tells of something else in it.
+    If all running text is in marked parts, the one with most of it is taken for the article.
     """
     blocks = list(page_blocks(page or ""))
     known = frozenset(fixed or ())
     blocks = [b for b in blocks if _text_token(b[0], b[1]) not in known] or blocks
-    total, inside = 0, Counter()
-    for _, text, marks in blocks:
-        if len(text) >= RUNNING:
-            total += len(text)
-            inside.update(dict.fromkeys(marks, len(text)))
-    return "\n\n".join(text for _, text, marks in blocks if all(2 * inside[m] > total for m in marks))
+    tag = lambda path: path[-1].partition(".")[0] if path else ""
+    running = [(len(text), marks) for path, text, marks in blocks if len(text) >= RUNNING and not re.fullmatch("h[1-6]", tag(path))]
+    ignored = {m for path, _, marks in blocks if tag(path) == "h1" for m in marks} & {m for _, marks in running for m in marks}
+    while running and not any(ignored.issuperset(marks) for _, marks in running):
+        inside = Counter()
+        for length, marks in running:
+            inside[next(m for m in marks if m not in ignored)] += length
+        ignored.add(max(inside, key=inside.get))
+    return "\n\n".join(text for _, text, marks in blocks if ignored.issuperset(marks))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

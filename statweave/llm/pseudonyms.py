@@ -5,8 +5,8 @@ values, a letter 26, a byte of an IP address 256), and a Feistel network
 permutes the rows of that shape: in each round one half of the symbols is
 shifted by amounts that a keyed hash derives from the other half. So equal
 values get equal pseudonyms in all documents, different values different ones,
-and only the key leads back. What was valid stays valid: check digits, dates and
-addresses.
+and only the key leads back. Long numbers count if their check digit is right, and
+dates if they are days of the calendar; their pseudonyms are valid too.
 """
 
 from __future__ import annotations
@@ -80,10 +80,9 @@ def luhn_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10))
 
 
-def _checked(body: Column, last: Column, new_body: Column) -> Column:
-    """The new last digit of a number. Its distance from the right check digit is kept, so valid numbers stay valid."""
-    plain = lambda t: F.regexp_replace(t, "[ -]", "")
-    return F.pmod(last.cast("int") - luhn_digit(plain(body)) + luhn_digit(plain(new_body)), F.lit(10)).cast("string")
+def _check_digit(number: Column) -> Column:
+    """The check digit of a number that may be written in groups."""
+    return luhn_digit(F.regexp_replace(number, "[ -]", "")).cast("string")
 
 
 def _date(day: Column, pattern: Column, key: str) -> Column:
@@ -99,7 +98,10 @@ def _by_kind(kind: Column, forms: dict[str, Column], other: Column) -> Column:
 
 
 def pseudonym(match: Column, key: str) -> Column:
-    """The pseudonym of one value that matches one of ``PATTERNS``."""
+    """The pseudonym of one value that matches one of ``PATTERNS``.
+
+    Null for a number with a wrong check digit, and for what is no day from ``FIRST_DATE`` to August 2099.
+    """
     kind = F.coalesce(*[F.when(match.rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items()])
 
     def of_kind(kind: Column) -> Column:
@@ -110,9 +112,9 @@ def pseudonym(match: Column, key: str) -> Column:
         pattern = _by_kind(kind, {k: F.lit(p) for k, p in DATES.items()}, F.lit(None).cast("string"))
         day = F.date_diff(F.call_function("try_to_timestamp", match, pattern).cast("date"), F.lit(FIRST_DATE).cast("date"))
         general = _let(_text_permuted(body, key), lambda new: F.concat(
-            new, F.when(kind == "number", _checked(body, ending, new)).otherwise(ending)))
-        return F.when(kind == "ip", F.array_join(address, ".")).otherwise(_let(day, lambda day: F.when(
-            day.between(0, DATE_BASE**2 - 1), _date(day, pattern, key)).otherwise(general)))
+            new, F.when(kind == "number", _check_digit(new)).otherwise(ending)))
+        return F.when(kind == "ip", F.array_join(address, ".")).when(kind.isin(list(DATES)), _let(day, lambda day: F.when(
+            day.between(0, DATE_BASE**2 - 1), _date(day, pattern, key)))).when((kind != "number") | (ending == _check_digit(body)), general)
 
     return _let(kind, of_kind)
 
@@ -128,10 +130,12 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     docs = docs.withColumns({
         "_found": F.when(possible, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array().cast("array<string>")),
         "_between": F.when(possible, F.split(text, pattern, -1))})
-    pairs = F.arrays_zip("_between", F.transform("_found", lambda m: pseudonym(m, key)).alias("_new"))
-    joined = F.array_join(F.flatten(F.transform(pairs, lambda p: F.array(p["_between"], F.coalesce(p["_new"], F.lit(""))))), "")
+    docs = docs.withColumn("_new", F.transform("_found", lambda m: pseudonym(m, key)))
+    pairs = F.arrays_zip("_between", "_found", "_new")
+    joined = F.array_join(F.flatten(F.transform(pairs, lambda p: F.array(
+        p["_between"], F.coalesce(p["_new"], p["_found"], F.lit(""))))), "")
     return docs.withColumns({text: F.when(F.size("_found") > 0, joined).otherwise(F.col(text)),
-                             "n_replaced": F.size("_found").cast("long")}).drop("_found", "_between")
+                             "n_replaced": F.size(F.array_compact("_new")).cast("long")}).drop("_found", "_between", "_new")
 
 
 def pseudonymous_documents(spark: SparkSession, sf_dir: str, key: str = "change-this-key") -> DataFrame:

@@ -57,8 +57,12 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
-    """Write rows that have a ``shard`` to a folder of their own for each shard, in one file."""
-    rows.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write rows that have a ``shard`` to a folder of their own for each shard, in one file.
+
+    There are twice as many tasks as shards, so that few shards meet in one, however many there are.
+    """
+    shards = rows.select("shard").distinct().count()
+    rows.repartition(max(1, 2 * shards), "shard").write.partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

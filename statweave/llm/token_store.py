@@ -8,7 +8,7 @@ can start at any block, and inside it at any checkpoint. The decoder uses one
 table lookup for each id and works on all checkpoints of a block side by side.
 
 On disk a store is two Parquet tables: ``codes`` (id, bits) and ``blocks``, one
-row per block, in files whose name order is the order of ``doc_id``.
+row per block. Read by file name and then by row, blocks are in ascending order of ``doc_id``.
 """
 
 from __future__ import annotations
@@ -149,7 +149,9 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, doc_id: str = "doc_
     spark = docs.sparkSession
     spark.createDataFrame(pd.DataFrame({"id": np.flatnonzero(lengths), "bits": lengths[lengths > 0].astype(np.int32)}),
                           "id int, bits int").coalesce(1).write.parquet(os.path.join(path, "codes"))
-    tokens.mapInArrow(_encode(lengths), BLOCKS).write.parquet(os.path.join(path, "blocks"))
+    # Saved rows are read back in any order, so the blocks, which are small by now, are put in order.
+    blocks = saved(tokens.mapInArrow(_encode(lengths), BLOCKS), "blocks").repartitionByRange(_partitions(docs), "part", "first")
+    blocks.sortWithinPartitions("part", "first").write.parquet(os.path.join(path, "blocks"))
 
 
 def _partitions(docs: DataFrame) -> int:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,33 @@ def test_packing_places_every_id_once(spark):
         assert at == len(ids)
 
 
+def test_packing_loses_nothing_by_what_lanes_keep(spark, monkeypatch):
+    # Few lanes meet at once, so that there are several levels.
+    monkeypatch.setattr(packing, "FAN_IN", 3)
+    shapes = {"mixed": lambda i: 1 + i * i % 1023, "over half": lambda i: 520 + i % 300 if i % 23 else 1 + i % 90, "small": lambda i: 30 + i % 60}
+    for size in shapes.values():
+        lanes = 40
+        items = spark.createDataFrame([(i, size(i)) for i in range(lanes * 25)], "item long, size int")
+        groups = defaultdict(list)
+        for r in items.select("size", packing.lane_of(F.col("item"), lanes).alias("lane")).collect():
+            groups[r.lane].append(r.size)
+        full = 0
+        while True:  # the same tree, where lanes hand on all that isn't nearly full
+            above = defaultdict(list)
+            for lane, sizes in groups.items():
+                sums = [sum(sizes[i] for i in b) for b in packing.best_fit(np.array(sizes))]
+                full += sum(s >= 1024 - packing.NEARLY_FULL for s in sums)
+                above[lane // 3] += [s for s in sums if s < 1024 - packing.NEARLY_FULL]
+            if len(groups) == 1:
+                break
+            groups = above
+        packed = packing.pack_items(items, lane_items=25).collect()
+        members = [np.frombuffer(r["items"], dtype=[("item", "<i8"), ("length", "<i4")]) for r in packed]
+        assert sorted(np.concatenate([m["item"] for m in members])) == list(range(lanes * 25))
+        assert all(m["length"].sum() == r["size"] <= 1024 for m, r in zip(members, packed, strict=True))
+        assert len(packed) <= full + len(above[0])
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([0, *np.left_shift(1, np.arange(30))])
     for longest in (5, 8, 30):
@@ -62,6 +90,16 @@ def test_token_store_round_trip(spark, tmp_path):
     assert len(got) == len(TEXTS)
 
 
+def test_token_store_files_are_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "BLOCK_IDS", 300)
+    df = spark.createDataFrame([(i * 37 % 101, "word " * (i * i % 400)) for i in range(101)], "doc_id long, text string").repartition(7)
+    path = tmp_path / "store"
+    token_store.write_store(df, str(path), vocabulary_path())
+    files = sorted((path / "blocks").glob("part-*"))
+    assert len(files) > 1
+    assert [d for f in files for ids in pq.read_table(f)["doc_ids"].to_pylist() for d in ids] == list(range(101))
+
+
 def test_a_very_long_dotted_address_is_read(spark):
     # Made up for the test: far more labels than a host name can have, and an address after them.
     text = "a@" + "ab." * 350_000 + "1 me@mail.example.com"
@@ -85,6 +123,14 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert len({tuple(r.p) for r in values.collect()}) == 270
 
 
+def test_only_valid_numbers_and_dates_are_personal(spark):
+    # Made-up order numbers with wrong check digits, and days that no calendar has.
+    texts = ["order 4111 1111 1111 1112", "on 2023-02-30 and 31.11.2023", "card 4111111111111111, order 4111111111111112"]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()
+    assert [r.n_replaced for r in rows] == [0, 0, 1] and [r.text for r in rows[:2]] == texts[:2]
+    assert rows[2].text.endswith(", order 4111111111111112") and "4111111111111111" not in rows[2].text
+
+
 def test_quality_counts_equal_a_plain_reading(spark):
     texts = ["a b c a b c d", "x\n x\nx\n\n\n", "# $$ | <b>", "w " * 60, "p q r s p q r", *TEXTS]
     df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
@@ -147,3 +193,14 @@ def test_a_name_drops_no_part_with_most_of_the_text():
                  "<noscript><iframe src=x></noscript><p>{0}</p>{1}<p>{0}</p>",
                  "<head><title>t</title><body><p>{0}</p>{1}<p>{0}</p>"):
         assert main_text(page.format(text, aside), None).replace("a\n\n", "") == f"{text}\n\n{text}"
+
+
+def test_comments_and_notices_go_however_long():
+    # A made-up page.
+    text, other = "The only sentence of a short article, which is running text.", "Someone has much to say about this, and says it at length. "
+    for name in ("comments", "cookie-notice"):
+        page = f"<article><header class=article-header><h1>Head</h1></header><p>{text}</p></article><section class={name}>{f'<p>{other * 5}</p>' * 4}</section>"
+        assert main_text(page, None) == f"Head\n\n{text}"
+        assert main_text(page.replace("article>", "div>").replace("<header class=article-header>", "<header>"), None) == text
+    wrapped = f"<div class=with-comments><h1>Head</h1><p>{text}</p><div class=comments><p>{other * 9}</p></div></div><p>{other}</p>"
+    assert main_text(wrapped, None) == f"Head\n\n{text}\n\n{other.strip()}"
