@@ -26,8 +26,11 @@ PLACEHOLDER = "-"
 QUARANTINE_COLUMNS = ["doc_kind", "doc_id", "row_idx", "col_idx", "text", "reason"]
 
 
-def _bad(text, parsed) -> F.Column:
-    return text.isNotNull() & (text != "") & (text != PLACEHOLDER) & parsed.isNull()
+def _unparsable(cells: DataFrame) -> DataFrame:
+    """Cells whose ``text`` isn't what ``reason`` expects, a date or a number."""
+    text, reason = F.col("text"), F.col("reason")
+    return cells.where((text != "") & (text != PLACEHOLDER) & (
+        ((reason == "date") & parse_dotted_date(text).isNull()) | ((reason == "number") & parse_locale_number(text).isNull())))
 
 
 def workbook_bad_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -37,19 +40,11 @@ def workbook_bad_cells(spark: SparkSession, root: str) -> DataFrame:
     cells = explode_rows(rows, "r.cells", "c", "file_id", "last_row", F.col("r.row_idx").alias("row_idx")).where(
         F.col("c.col_idx") > REGION_COL
     )
-    headers = cells.where(F.col("row_idx") == HEADER_ROW).select(
-        "file_id", "row_idx", F.col("c.col_idx").alias("col_idx"), F.col("c.text").alias("text"),
-        F.lit("date").alias("reason"),
-    ).where(_bad(F.col("text"), parse_dotted_date(F.col("text"))))
-    values = cells.where(
-        (F.col("row_idx") >= FIRST_DATA_ROW) & (F.col("row_idx") <= F.col("last_row")) & F.col("c.text").isNotNull()
-    ).select(
-        "file_id", "row_idx", F.col("c.col_idx").alias("col_idx"), F.col("c.text").alias("text"),
-        F.lit("number").alias("reason"),
-    ).where(_bad(F.col("text"), parse_locale_number(F.col("text"))))
-    return headers.unionByName(values).select(
-        F.lit("workbook").alias("doc_kind"), F.col("file_id").alias("doc_id"), "row_idx", "col_idx", "text", "reason"
-    )
+    expected = F.when(F.col("row_idx") == HEADER_ROW, "date").when(
+        F.col("row_idx").between(F.lit(FIRST_DATA_ROW), F.col("last_row")), "number")
+    return _unparsable(cells.select(
+        F.lit("workbook").alias("doc_kind"), F.col("file_id").alias("doc_id"), "row_idx",
+        F.col("c.col_idx").alias("col_idx"), F.col("c.text").alias("text"), expected.alias("reason")))
 
 
 def rate_bad_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -61,19 +56,13 @@ def rate_bad_cells(spark: SparkSession, root: str) -> DataFrame:
         tables, "rows", "cells", "page_id", date_cell.alias("date_cell"), _value_cell().alias("value_cell"),
         _preamble_rows().alias("skip"), pos="row_idx",
     ).where(F.col("row_idx") >= F.col("skip"))
-    dates = data.select(
-        "page_id", "row_idx", F.col("date_cell").alias("cell"), F.get("cells", F.col("date_cell")).alias("text"),
-        F.lit("date").alias("reason"),
-    ).where(_bad(F.col("text"), parse_dotted_date(F.col("text"))))
-    values = data.select(
-        "page_id", "row_idx", F.col("value_cell").alias("cell"), F.get("cells", F.col("value_cell")).alias("text"),
-        F.lit("number").alias("reason"),
-    ).where(_bad(F.col("text"), parse_locale_number(F.col("text"))))
-    return dates.unionByName(values).select(
+    both = F.array(*[F.struct(F.col(cell).cast("int").alias("cell"), F.get("cells", F.col(cell)).alias("text"), F.lit(reason).alias("reason"))
+                     for cell, reason in (("date_cell", "date"), ("value_cell", "number"))])
+    return _unparsable(data.select("page_id", "row_idx", F.inline(both)).select(
         F.lit("rate_page").alias("doc_kind"), F.col("page_id").alias("doc_id"),
         (F.col("row_idx") + 1).cast("int").alias("row_idx"), (F.col("cell") + 1).cast("int").alias("col_idx"),
         "text", "reason",
-    )
+    ))
 
 
 def parse_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -290,11 +290,12 @@ def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.01) ->
     """Per dataset: the number of messages and a HyperLogLog estimate of distinct series."""
     parsed = messages(spark, root)
     per_msg = parsed.select(
-        "dataset_id", "message_id", F.transform("series", lambda s: series_identity(s["key"])).alias("ids")
+        "dataset_id", F.transform("series", lambda s: series_identity(s["key"])).alias("ids")
     )
-    ids = per_msg.select("dataset_id", "message_id", F.explode_outer("ids").alias("sid"))
+    # Messages are counted by their first row, so that one sketch per dataset and task is enough.
+    ids = per_msg.select("dataset_id", F.posexplode_outer("ids").alias("pos", "sid"))
     return ids.groupBy("dataset_id").agg(
-        F.countDistinct("message_id").alias("exact_messages"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("exact_messages"),
         F.greatest(F.approx_count_distinct("sid", rsd), F.lit(1)).cast("bigint").alias("series_estimate"),
     )
 
