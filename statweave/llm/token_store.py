@@ -141,7 +141,7 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, doc_id: str = "doc_
     order = ["doc_id", "text"]
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = rows.repartitionByRange(_partitions(docs), "doc_id").sortWithinPartitions(*order)
-    tokens = saved(rows.mapInArrow(_tokenize(vocabulary), "part int, row long, doc_id long, ids binary"), "token-ids")
+    tokens = saved(rows.mapInArrow(_tokenize(vocabulary), "part int, first long, doc_id long, ids binary"), "token-ids")
     counts = np.zeros(encoder(vocabulary).size, dtype=np.int64)
     for row in tokens.select("ids").mapInPandas(_count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row["id"]] = row["n"]  # at most one row for each id of the vocabulary
@@ -160,17 +160,18 @@ def _partitions(docs: DataFrame) -> int:
 
 def _tokenize(vocabulary: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of the documents, with their place: the range partition and the row in it."""
+        """Ids of the documents, with their place: the range partition and the number of ids before them in it."""
         encode = encoder(vocabulary).encode
-        part, row = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, batch.num_rows, 2500):
                 some = batch.slice(start, 2500)
                 ids = [np.append(x, np.uint32(END_ID)).astype("<u4").tobytes() for x in encode(some.column("text"))]
+                first = np.cumsum([before, *(len(x) // 4 for x in ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part] * len(ids), pa.int32()), pa.array(range(row, row + len(ids)), pa.int64()),
-                     some.column("doc_id"), pa.array(ids, pa.binary())], ["part", "row", "doc_id", "ids"])
-                row += len(ids)
+                    [pa.array([part] * len(ids), pa.int32()), pa.array(first[:-1], pa.int64()),
+                     some.column("doc_id"), pa.array(ids, pa.binary())], ["part", "first", "doc_id", "ids"])
+                before = int(first[-1])
     return tokenize
 
 
@@ -200,11 +201,11 @@ def _encode(lengths: np.ndarray):
                 ["part", "first", "doc_ids", "n_tokens", "n_ids", "bits", "checkpoints"])
 
         for batch in batches:
-            for part, row, doc, ids in zip(*(batch.column(c).to_pylist() for c in ("part", "row", "doc_id", "ids")), strict=True):
-                if held and (size >= BLOCK_IDS or (part, row) != (place[0], place[1] + len(held))):
+            for part, first, doc, ids in zip(*(batch.column(c).to_pylist() for c in ("part", "first", "doc_id", "ids")), strict=True):
+                if held and (size >= BLOCK_IDS or (part, first) != (place[0], place[1] + size)):
                     yield block()
                     held, size = [], 0
-                place = place if held else (part, row)
+                place = place if held else (part, first)
                 held.append((doc, np.frombuffer(ids, dtype="<u4")))
                 size += len(held[-1][1])
         if held:
@@ -233,13 +234,11 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(docs, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
     blocks = spark.read.schema(BLOCKS).parquet(os.path.join(path, "blocks"))
-    # Running totals need one number per block: per part they are summed first, then within each part.
-    sizes = blocks.select("part", "first", "n_ids")
-    before = sizes.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
+    # A block knows its place in its part. There is one part for each task that tokenized, so their totals can be broadcast.
+    before = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    starts = sizes.join(before, "part").select("part", "first", (
-        F.col("before") + F.sum("n_ids").over(Window.partitionBy("part").orderBy("first")) - F.col("n_ids")).alias("start"))
-    return blocks.join(starts, ["part", "first"]).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+    placed = blocks.join(F.broadcast(before), "part").withColumn("start", F.col("before") + F.col("first"))
+    return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
