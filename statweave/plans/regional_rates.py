@@ -39,6 +39,15 @@ def in_effect(days: DataFrame, rates: DataFrame, day: str, how: str = "inner") -
     return days.join(spans, on, how).drop("_month", "_from", "_to")
 
 
+def correlation(x: str, y: str) -> Column:
+    """Pearson's coefficient of two columns of a group, NULL if one of them is constant.
+
+    Spark computes every aggregate of a group before any condition on it, and its ``corr`` divides by zero for a constant.
+    """
+    constant = (F.min(x) == F.max(x)) | (F.min(y) == F.max(y))
+    return F.when(~constant, F.try_divide(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x)), F.stddev_pop(y)))
+
+
 def _regions_and_rates(spark: SparkSession, root: str, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
     rows = staged(consolidated_rows(spark, root, as_of).where("date_from is not null"), "indicator_rows")
     return rows.where("region is not null"), rows.where("region is null")
@@ -73,6 +82,5 @@ def rate_response_lags(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     changes = now.drop("_now", "_then").join(then.drop("_then"), ["date_from", "lag_months", "rate_indicator"])
     changes = changes.select("date_from", "lag_months", "rate_indicator", (F.col("_rate_now") - F.col("rate")).alias("change")).where("change is not null")
 
-    constant = (F.min("growth") == F.max("growth")) | (F.min("change") == F.max("change"))
     return growth.join(changes, "date_from").groupBy("indicator", "region", "rate_indicator", "lag_months").agg(
-        F.count(F.lit(1)).alias("pairs"), F.when(~constant, F.corr("growth", "change")).alias("correlation"))
+        F.count(F.lit(1)).alias("pairs"), correlation("growth", "change").alias("correlation"))

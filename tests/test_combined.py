@@ -94,6 +94,15 @@ def test_growth_follows_rates_with_a_lag(spark, root, indicator_rows):
             assert got[key].correlation == pytest.approx(math.fsum((x - mx) * (y - my) for x, y in found) / spread, abs=1e-6)
 
 
+def test_a_constant_has_no_correlation(spark):
+    groups = {"first constant": [(1.5, 1.0), (1.5, 2.0), (1.5, 4.0)], "second constant": [(1.0, 0.0), (2.0, 0.0)], "both constant": [(0.1, 0.1)] * 3,
+              "one pair": [(1.0, 2.0)], "rising": [(1.0, 10.0), (2.0, 20.0), (3.0, 30.0)], "falling": [(1.0, 5.0), (2.0, 3.0)]}
+    rows = spark.createDataFrame([(name, *pair) for name, pairs in groups.items() for pair in pairs], "name string, x double, y double")
+    got = dict(rows.groupBy("name").agg(regional_rates.correlation("x", "y")).collect())
+    assert got == {"first constant": None, "second constant": None, "both constant": None, "one pair": None,
+                   "rising": pytest.approx(1), "falling": pytest.approx(-1)}
+
+
 @pytest.fixture(scope="module")
 def both_results(spark, root, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("combined"))
