@@ -7,8 +7,9 @@ are cheap for opposite sizes:
   share their intersection, so they meet under it, and the sizes alone then
   prove the similarity.
 - A **heavy** set would have far too many subsets. It is listed under its rarest
-  shingles instead, enough of them that similar sets share one, and the lists'
-  members are compared by scanning inverted lists of whole sets.
+  shingles instead, enough of them that similar sets share one. Small sketches
+  rule out most of the lists' members, and the texts of the others are compared by
+  scanning inverted lists of whole sets.
 
 The boundary is the size at which enumerating starts to write more rows than
 listing and comparing would. It is computed from the corpus on each run.
@@ -38,6 +39,14 @@ COUNTERS = 1 << 20
 LIGHT_MOST = 14
 #: Shingles compared in one group; a larger group of candidates is split in blocks, and its blocks meet in pairs.
 GROUP_SHINGLES = 1_000_000
+#: Bits of a set's sketch. Up to about this many shingles, unrelated sets are told apart by it.
+SKETCH_BITS = 1024
+#: Groups with more members are compared without a look at their sketches, as these would have too many pairs.
+SKETCHED_MEMBERS = 1000
+#: Groups are dealt in this many parts when their sketches are compared.
+SKETCH_TASKS = 1024
+#: Bits that tell which documents are compared at all.
+WANTED_BITS = 1 << 24
 
 
 def least_overlap(a: int, b: int, percent: int = PERCENT) -> int:
@@ -58,20 +67,19 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    sets = saved(docs.mapInArrow(_describe(width), "id long, n long, content binary, small array<long>"), "sets")
+    sets = saved(docs.mapInArrow(_describe(width), "id long, n long, content binary, small array<long>, sketch array<long>"), "sets")
     known = sets.where("id is not null and n > 0")
     # Documents with equal sets are linked to the first of them, which stands for all in the join.
     first = saved(known.groupBy("content").agg(F.min("id").alias("first"), F.first("small").alias("small")), "first")
     copies = known.join(first, "content").where("id > first").select("id", "first")
     spare = copies.select("id").distinct().join(first.select(F.col("first").alias("id")), "id", "left_anti")
-    kept = docs.where("id is not null").join(spare, "id", "left_anti")
 
     counts = spark.sparkContext.broadcast(_shingle_counts(docs, width))
     small = first.where("small is not null")
     light = _light_boundary(small, counts, percent)
     links = copies.toDF("a", "b")
     links = links.union(_light_links(small.where(F.size("small") <= light), percent))
-    links = links.union(_heavy_links(kept, light, counts, width, percent, group_shingles))
+    links = links.union(_heavy_links(docs.where("id is not null"), known, spare, light, counts, width, percent, group_shingles))
     found = connected_components(links)
     return (
         sets.join(found, sets["id"] == found["node"], "left")
@@ -82,19 +90,26 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def _describe(width: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The size and a 128-bit digest of each set, and the set itself if it may be light."""
+        """The size, a 128-bit digest and a sketch of each set, and the set itself if it may be light."""
         for batch in batches:
-            n, content, small = [], [], []
+            n, content, small, sketch = [], [], [], []
             for s in shingle_sets(batch.column("text"), width):
                 n.append(len(s))
                 content.append(s.sum(dtype=np.uint64).tobytes() + mix(s ^ np.uint64(1)).sum(dtype=np.uint64).tobytes())
                 small.append(s.view(np.int64) if 0 < len(s) <= LIGHT_MOST else None)
+                sketch.append(_sketch(s))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(content, pa.binary()),
-                 pa.array(small, pa.list_(pa.int64()))], ["id", "n", "content", "small"])
+                 pa.array(small, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))], ["id", "n", "content", "small", "sketch"])
     return describe
 
 
+def _sketch(s: np.ndarray) -> np.ndarray:
+    """Bits that each tell whether an odd number of shingles falls on them. Sets differ in at least as many shingles as their sketches in bits."""
+    odd = np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 # Shingle frequencies -------------------------------------------------------------------------------
 
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -186,8 +201,8 @@ def _light_links(small: DataFrame, percent: int) -> DataFrame:
 
 # Heavy sets ----------------------------------------------------------------------------------------
 
-def _heavy_links(docs: DataFrame, light: int, counts: Broadcast, width: int, percent: int, group_shingles: int) -> DataFrame:
-    """Links that connect all similar sets of which one at least is heavy."""
+def _heavy_links(docs: DataFrame, sets: DataFrame, spare: DataFrame, light: int, counts: Broadcast, width: int, percent: int, group_shingles: int) -> DataFrame:
+    """Links that connect all similar sets of which one at least is heavy. Documents in ``spare`` are copies of others and take no part."""
     least = -(-percent * (light + 1) // 100)  # smaller sets are similar to light ones only
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,8 +221,10 @@ def _heavy_links(docs: DataFrame, light: int, counts: Broadcast, width: int, per
     # A list's members all join the group of its first member: rows grow with the lists, not with their pairs.
     rows = docs.mapInArrow(postings, "key long, node long, n int")
     hub = F.expr("first(node) over (partition by key order by node rows between unbounded preceding and current row)")
-    met = saved(rows.select("node", "n", hub.alias("hub")).where("node != hub").dropDuplicates(["node", "hub"]), "met")
-    members = met.union(_hubs_as_members(met))
+    met = rows.select("node", "n", hub.alias("hub")).where("node != hub").dropDuplicates(["node", "hub"])
+    # Copies are taken out here, where rows are few and small: the texts then needn't move for it.
+    met = saved(met.join(spare.withColumnRenamed("id", "node"), "node", "left_anti"), "met")
+    members = saved(_without_strangers(met.union(_hubs_as_members(met)), sets, percent), "members")
     size = saved(members.groupBy("hub").agg(F.sum("n").alias("size")), "groups")
     total = size.agg(F.sum("size")).first()[0] or 0
     groups = max(1, math.ceil(total / group_shingles))
@@ -224,16 +241,64 @@ def _heavy_links(docs: DataFrame, light: int, counts: Broadcast, width: int, per
         .select("node", F.when(F.col("blocks") == 1, -1).otherwise(F.col("pair")[0]).alias("i"), F.col("pair")[1].alias("j"), "task")
         .distinct()
     )
+    dealt = saved(dealt, "dealt")  # read twice
 
     def compare(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
         a, b = links_within(list(shingle_sets(group.column("text").combine_chunks(), width)), percent)
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
-    with_text = dealt.join(docs.select(F.col("id").alias("node"), "text"), "node")
+    with_text = dealt.join(_wanted(docs, dealt).select(F.col("id").alias("node"), "text"), "node")
     return with_text.groupBy("task", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def _without_strangers(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (node, n, hub) with each group split in those that may be similar, as far as sketches tell; who is left alone goes.
+
+    Sketches are much smaller than texts, and most groups come from a shingle that unrelated texts share.
+    """
+    counts = members.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
+    members = members.join(counts, "hub")
+    few = members.where(F.col("members") <= SKETCHED_MEMBERS).select("node", "hub")
+    sketched = few.join(sets.select(F.col("id").alias("node"), F.col("n").cast("int").alias("n"), "sketch"), "node")
+
+    def split(group: pa.Table) -> pa.Table:
+        group = group.sort_by("hub").combine_chunks()
+        nodes, n, hubs = (group.column(c).to_numpy() for c in ("node", "n", "hub"))
+        sketches = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+        label, bounds = nodes.copy(), np.flatnonzero(np.r_[True, hubs[1:] != hubs[:-1], True])
+        together = np.zeros(len(nodes), dtype=bool)
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            own = label[a:b]
+            for r in range(a, b):
+                both = n[a:b].astype(np.int64) + n[r]
+                differ = np.bitwise_count(sketches[a:b] ^ sketches[r]).sum(axis=1, dtype=np.int64)
+                similar = differ <= both - 2 * -(-percent * both // (100 + percent))
+                together[r] = np.count_nonzero(similar) > 1
+                if together[r]:
+                    own[np.isin(own, own[similar])] = own[similar].min()
+        return pa.table({"node": nodes[together], "n": n[together], "hub": label[together]})
+
+    return members.where(F.col("members") > SKETCHED_MEMBERS).select("node", "n", "hub").union(
+        sketched.groupBy(F.pmod(F.xxhash64("hub"), F.lit(SKETCH_TASKS)).alias("task")).applyInArrow(split, "node long, n int, hub long").dropDuplicates(["node", "hub"]))
+
+
+def _wanted(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``docs`` without most of those that aren't among ``nodes``, so that their texts needn't move to find that out."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(WANTED_BITS))
+    slots = nodes.select(slot("node").alias("slot")).distinct().toArrow()
+    bits = np.zeros(WANTED_BITS, dtype=np.uint8)
+    bits[slots["slot"].to_numpy()] = 1
+    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+
+    @F.pandas_udf("boolean")
+    def known(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((packed.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return docs.where(known(slot("id")))
+
+
 def _hubs_as_members(met: DataFrame) -> DataFrame:
     """Each group's first member as a member of its own; its size stands for that of the smallest it met."""
     return met.groupBy("hub").agg(F.min("n").alias("n")).select(F.col("hub").alias("node"), "n", "hub")

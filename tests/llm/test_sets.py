@@ -62,6 +62,17 @@ def test_classes_equal_brute_force(docs, texts, group_shingles):
     assert {tuple(r) for r in got} == {(i, len(s), root[i]) for i, s in enumerate(sets)} | {(None, len(sets[0]), None)}
 
 
+def test_unrelated_texts_that_share_a_passage_are_not_compared(spark):
+    rng = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(8))
+    one, two, three = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(3))
+    texts = [f"{one} {passage}", f"{two} {passage}", f"{two} {passage} more", f"{passage} {three}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    sets = docs.mapInArrow(set_join._describe(5), "id long, n long, content binary, small array<long>, sketch array<long>")
+    members = sets.select(F.col("id").alias("node"), F.col("n").cast("int").alias("n"), F.lit(0).cast("long").alias("hub"))
+    assert {(r.node, r.hub) for r in set_join._without_strangers(members, sets, 80).collect()} == {(1, 1), (2, 1)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(None, 3), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
