@@ -7,15 +7,14 @@ the source. The '-' placeholder for a missing value is not an error.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from xml.etree import ElementTree as ET
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statweave.functions.parse import parse_dotted_date, parse_locale_number
-from statweave.operators.nested import explode_rows
+from statweave.operators.nested import explode_rows, per_document
 from statweave.plans.rates import KEY_RATE_DATE, _preamble_rows, _value_cell, page_tables
 from statweave.plans.workbooks import FIRST_DATA_ROW, HEADER_ROW, REGION_COL, data_sheets, matrix_layout
 from statweave.sources.sinks import publish_parquet
@@ -81,12 +80,8 @@ def xml_problem(body: bytes | str | None) -> str | None:
 
 
 def _damaged(docs: DataFrame, problem_of: Callable[[bytes | str | None], str | None]) -> DataFrame:
-    def examine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = b[["source_table", "doc_id"]].assign(problem=[problem_of(x) for x in b["content"]])
-            yield out[out["problem"].notna()]
-
-    return spread(docs, "doc_id").mapInPandas(examine, "source_table string, doc_id bigint, problem string")
+    problem = per_document(problem_of, "string")("content").alias("problem")
+    return spread(docs, "doc_id").select("source_table", F.col("doc_id").cast("bigint").alias("doc_id"), problem).where("problem is not null")
 
 
 def unreadable_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 
 from statweave.sources.html import first_table_rows
+from statweave.sources.xlsx import named_sheet, sheet_values, workbook_sheets
 
 PAGES = [(i, f"<table><tr><td>{i}</td></tr></table>") for i in range(250)]
 
@@ -19,3 +20,10 @@ def test_pages_reach_the_parser_in_small_batches(spark, capsys):
     rows = first_table_rows(spark.createDataFrame(PAGES, "page_id long, html string"))
     assert "BatchEvalPython" in plan_of(rows, capsys) and "MapIn" not in plan_of(rows, capsys)
     assert sorted(map(tuple, rows.collect())) == [(i, [[str(i)]]) for i in range(250)]
+
+
+def test_workbooks_reach_the_parser_in_small_batches(spark, capsys):
+    files = spark.createDataFrame([(1, b"no archive", "Sheet"), (2, None, None)], "file_id long, content binary, sheet string")
+    for rows in (workbook_sheets(files), named_sheet(files, "sheet"), sheet_values(files, "sheet")):
+        assert "BatchEvalPython" in plan_of(rows, capsys) and "MapIn" not in plan_of(rows, capsys)
+    assert [tuple(r) for r in named_sheet(files, "sheet").orderBy("file_id").collect()] == [(1, False, []), (2, False, [])]
