@@ -24,6 +24,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,10 @@ COUNTERS = 1 << 20
 LIGHT_MOST = 14
 #: Shingles compared in one group; a larger group of candidates is split in blocks, and its blocks meet in pairs.
 GROUP_SHINGLES = 1_000_000
-#: Bits of a set's sketch. Up to about this many shingles, unrelated sets are told apart by it.
-SKETCH_BITS = 1024
+#: Bits of a set's sketch for each of its shingles, at least. Too few of them, and sets well below the limit look similar.
+SKETCH_BITS = 4
 #: Groups with more members are compared without a look at their sketches, as these would have too many pairs.
-SKETCHED_MEMBERS = 1000
+SKETCHED_MEMBERS = 10_000
 #: Groups are dealt in this many parts when their sketches are compared.
 SKETCH_TASKS = 1024
 #: Bits that tell which documents are compared at all.
@@ -105,11 +106,35 @@ def _describe(width: int):
 
 
 def _sketch(s: np.ndarray) -> np.ndarray:
-    """Bits that each tell whether an odd number of shingles falls on them. Sets differ in at least as many shingles as their sketches in bits."""
-    odd = np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """Bits that each tell whether an odd number of shingles falls on them. Sets differ in at least as many shingles as their sketches in bits.
+
+    Their number is a power of two that grows with the set. Folding a sketch once (upper half XOR lower half) gives the one of half the length.
+    """
+    bits = max(64, 1 << (SKETCH_BITS * len(s) - 1).bit_length())
+    odd = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _may_link(n: np.ndarray, sketches: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
+    """For each set that may be similar to others of at least its size, as far as sketches tell: their positions and its own.
+
+    ``n`` holds the sets' sizes in ascending order. Similar sets differ in size by less than
+    half, so the larger one's sketch is as long or twice as long.
+    """
+    words = np.array([len(s) for s in sketches])
+    ends = np.searchsorted(n, 100 * n // percent, side="right")
+    for length in np.unique(words).tolist():
+        at = np.flatnonzero((words == length) | (words == 2 * length))
+        table = np.stack([s if len(s) == length else s[:length] ^ s[length:] for s in (sketches[i] for i in at)])
+        for k in range(np.count_nonzero(words == length)):
+            stop = np.searchsorted(at, ends[at[k]])
+            both = n[at[k:stop]] + n[at[k]]
+            differ = np.bitwise_count(table[k:stop] ^ table[k]).sum(axis=1, dtype=np.int64)
+            similar = at[k:stop][differ <= both - 2 * -(-percent * both // (100 + percent))]
+            if len(similar) > 1:
+                yield similar
+
+
 # Shingle frequencies -------------------------------------------------------------------------------
 
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -263,19 +288,18 @@ def _without_strangers(members: DataFrame, sets: DataFrame, percent: int) -> Dat
     sketched = few.join(sets.select(F.col("id").alias("node"), F.col("n").cast("int").alias("n"), "sketch"), "node")
 
     def split(group: pa.Table) -> pa.Table:
-        group = group.sort_by("hub").combine_chunks()
+        group = group.sort_by([("hub", "ascending"), ("n", "ascending")]).combine_chunks()
         nodes, n, hubs = (group.column(c).to_numpy() for c in ("node", "n", "hub"))
-        sketches = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+        lists = group.column("sketch").combine_chunks()
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+        sketches = np.split(lists.flatten().to_numpy().view(np.uint64), ends[:-1])
         label, bounds = nodes.copy(), np.flatnonzero(np.r_[True, hubs[1:] != hubs[:-1], True])
         together = np.zeros(len(nodes), dtype=bool)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             own = label[a:b]
-            for r in range(a, b):
-                both = n[a:b].astype(np.int64) + n[r]
-                differ = np.bitwise_count(sketches[a:b] ^ sketches[r]).sum(axis=1, dtype=np.int64)
-                similar = differ <= both - 2 * -(-percent * both // (100 + percent))
-                together[r] = np.count_nonzero(similar) > 1
-                if together[r]:
+            for similar in _may_link(n[a:b].astype(np.int64), sketches[a:b], percent):
+                together[a + similar] = True
+                if (own[similar] != own[similar[0]]).any():
                     own[np.isin(own, own[similar])] = own[similar].min()
         return pa.table({"node": nodes[together], "n": n[together], "hub": label[together]})
 

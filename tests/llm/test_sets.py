@@ -73,6 +73,16 @@ def test_unrelated_texts_that_share_a_passage_are_not_compared(spark):
     assert {(r.node, r.hub) for r in set_join._without_strangers(members, sets, 80).collect()} == {(1, 1), (2, 1)}
 
 
+def test_long_unrelated_texts_that_share_a_passage_are_not_compared(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(3000))
+    long = text()
+    docs = spark.createDataFrame(list(enumerate([text(), long, text(), long + " and a few more words", text()])), "id long, text string")
+    sets = docs.mapInArrow(set_join._describe(5), "id long, n long, content binary, small array<long>, sketch array<long>")
+    members = sets.select(F.col("id").alias("node"), F.col("n").cast("int").alias("n"), F.lit(0).cast("long").alias("hub"))
+    assert {(r.node, r.hub) for r in set_join._without_strangers(members, sets, 80).collect()} == {(1, 1), (3, 1)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(None, 3), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
