@@ -10,8 +10,10 @@ import re
 import xml.etree.ElementTree as ET
 
 import pytest
+from pyspark.sql import functions as F
 
 from statweave.plans import sdmx
+from statweave.sources.sdmx import parse_messages
 from statweave.tables import read_table
 from tests.conftest import rows_as_set
 
@@ -324,3 +326,26 @@ def test_label_conflicts_and_revisions(spark, root):
             if prev_v != v:
                 changes.append(ident + (prev_key[1], prev_v, key[1], v))
     assert rows_as_set(sdmx.sdmx_revisions(spark, root)) == sorted(changes, key=repr)
+
+
+def test_messages_are_read_as_xml(spark):
+    """Texts are whole whatever interrupts them, prefixes needn't be declared, and a damaged message has no series."""
+    # Made up for the test, as is the damage to the second message.
+    message = ("<m:Data><m:CodeLists><CodeList id='TERR'><Code value='07'><Description>North<!-- and --> &amp; <![CDATA[South]]></Description></Code>"
+               "<Code value='08'><Description> </Description></Code></CodeList></m:CodeLists>"
+               "<m:DataSet><g:Series><g:SeriesKey><Value concept='TERR' value='07'/></g:SeriesKey><g:Obs><Time>2020</Time><ObsValue value='1,5'/></g:Obs><g:Obs/></g:Series></m:DataSet></m:Data>")
+    rows = spark.createDataFrame([(1, message), (2, message[:-9]), (3, None)], "message_id long, body string")
+    got = {r.message_id: r.asDict(recursive=True) for r in parse_messages(rows).collect()}
+    assert got[1]["code_lists"] == [{"id": "TERR", "codes": [{"code": "07", "label": "North & South"}, {"code": "08", "label": None}]}]
+    assert got[1]["series"] == [{"key": [{"concept": "TERR", "value": "07"}], "attrs": [],
+                                 "obs": [{"time": "2020", "value_text": "1,5"}, {"time": None, "value_text": None}]}]
+    assert all(got[i][c] == [] for i in (2, 3) for c in ("code_lists", "series"))
+
+
+def test_labels_of_repeated_and_unknown_codes(spark):
+    codes = "array<struct<code: string, label: string>>"
+    lists = {"once": [("a", "A"), ("b", None), (None, "N")], "twice": [("a", "A"), ("b", "B"), ("a", "C")], "none": None}
+    rows = spark.createDataFrame([(k, v, code) for k, v in lists.items() for code in ("a", "b", "x", None)], f"name string, codes {codes}, code string")
+    rows = rows.withColumn("book", sdmx._code_book(F.col("codes"))).select("name", "code", sdmx._labels_in(F.col("book"), F.col("code")).alias("labels"))
+    got = {(r.name, r.code): r.labels for r in rows.collect()}
+    assert {k: v for k, v in got.items() if v} == {("once", "a"): ["A"], ("once", "b"): [None], ("twice", "a"): ["A", "C"], ("twice", "b"): ["B"]}
