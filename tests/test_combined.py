@@ -13,7 +13,7 @@ from itertools import product
 import pytest
 
 from statweave.functions.parse import MONTH_NAMES
-from statweave.plans import combined, regional_rates
+from statweave.plans import combined, regional_rates, upsert
 from statweave.plans.publish import consolidated_rows
 from statweave.plans.sdmx import decoded_series, labelled_observations, messages
 from statweave.plans.upsert import current_observations
@@ -163,3 +163,10 @@ def test_missing_observations(spark, root):
     current = {tuple(r[:6]): r.indicator_value for r in current_observations(spark, root).collect()}
     want = [(*cell, n, cell in current) for cell, n in wanted.items() if current.get(cell) is None]
     assert rows_as_set(combined.missing_observations(spark, root)) == sorted(want, key=repr) and want
+
+
+def test_parsed_messages_are_not_parsed_again(spark, root, tmp_path, monkeypatch):
+    want = rows_as_set(current_observations(spark, root, state=str(tmp_path / "a")))
+    parsed = messages(spark, root)
+    monkeypatch.setattr(upsert, "parse_messages", None)
+    assert rows_as_set(current_observations(spark, root, state=str(tmp_path / "b"), parsed=parsed)) == want
