@@ -8,9 +8,11 @@ import io
 import os
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from statweave.plans.tables import csv_frames, general_csv_reader, parse_anchor, table_frames, workbook_frames
+from statweave.sources import html
 from statweave.sources.csv_files import csv_records
 from statweave.sources.html import all_tables, table_grids
 from statweave.sources.xlsx import decode_sheet_values, serial_date, sheet_values
@@ -165,3 +167,13 @@ def test_damaged_workbooks_are_named(spark):
     with zipfile.ZipFile(packed, "w") as z:
         z.writestr("xl/workbook.xml", odd)
     assert workbook_problem(packed.getvalue()) and decode_workbook(packed.getvalue()) == []
+
+
+def test_a_page_is_handed_on_before_the_next_is_parsed(monkeypatch):
+    parsed = []
+    monkeypatch.setattr(html, "all_tables", lambda page, parse=html.all_tables: parsed.append(page) or parse(page))
+    pages = [f"<table><tr><td>{i}</td></tr></table>" for i in range(3)]
+    found = html.grid_batches(iter([pa.RecordBatch.from_pydict({"page_id": [0, 1, 2], "html": pages})]))
+    assert next(found)["grid"].to_pylist() == [[[{"text": "0", "is_header": False, "origin_row": 0, "origin_col": 0}]]]
+    assert parsed == pages[:1]
+    assert [b["page_id"].to_pylist() for b in found] == [[1], [2]]
