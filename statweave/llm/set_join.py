@@ -144,7 +144,6 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     fixed size and costs no result, as the join needs only an order that all
     documents agree on, with the very frequent shingles last.
     """
-    chunk = COUNTERS // 64
     no_slots = np.zeros(0, dtype=np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,11 +153,22 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
             for s in shingle_sets(batch.column("text"), width):
                 slots.append(s & np.uint64(COUNTERS - 1))
             total += np.bincount(np.concatenate([*slots, no_slots]).astype(np.int64), minlength=COUNTERS)
-        for k in range(64):
-            part = total[k * chunk : (k + 1) * chunk]
-            if part.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["k", "counts"])
+        for k, part in count_parts(total):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part], pa.binary())], ["k", "counts"])
+
+    return total_counts(docs.select("text").mapInArrow(count, "k int, counts binary"))
+
+
+def count_parts(counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """A task's ``COUNTERS`` counts in numbered parts, without those that are all zero."""
+    for k, part in enumerate(np.split(counts, 64)):
+        if part.any():
+            yield k, part.tobytes()
+
+
+def total_counts(parts: DataFrame) -> np.ndarray:
+    """The sum of all tasks' counts, from their parts (k, counts)."""
+    chunk = COUNTERS // 64
 
     def add(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(chunk, dtype=np.int64)
@@ -167,8 +177,7 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
                 total += np.frombuffer(counts, dtype=np.int64)
         yield pd.DataFrame({"k": [key[0]], "counts": [np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()]})
 
-    schema = "k int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("k").applyInPandas(add, schema).collect()
+    rows = parts.groupBy("k").applyInPandas(add, "k int, counts binary").collect()
     total = np.zeros(COUNTERS, dtype=np.int32)
     for row in rows:
         total[row["k"] * chunk : (row["k"] + 1) * chunk] = np.frombuffer(row["counts"], dtype=np.int32)

@@ -48,7 +48,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return _powers(base, 1 << max(n, 2).bit_length())
 
 
-def _hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the texts ``data[offsets[i]:offsets[i + 1]]``, and where each text's words begin."""
     inside = ~_SPACE[data]
     starts = inside.copy()
@@ -85,7 +85,7 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the hashes of its words in order."""
     for data, offsets in text_bytes(texts):
         if len(data):
-            hashes, bounds = _hash_words(data, offsets)
+            hashes, bounds = hash_words(data, offsets)
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 yield hashes[a:b]
         else:

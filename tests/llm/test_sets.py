@@ -127,6 +127,24 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, list_length, near)
     assert all(kept[i].split("\n") == [x for k, x in enumerate(t.split("\n")) if (i, k) not in want] for i, t, _ in docs if i in kept)
 
 
+def listed_places(line: str, rarity: np.ndarray) -> set[tuple[int, int]]:
+    lines = next(line_dedup._lines(pa.array([line])))
+    return {(largest, key) for largest, keys, _ in line_dedup._places(lines, rarity) for key in keys.tolist()}
+
+
+def test_similar_lines_of_all_sizes_meet_in_few_lists():
+    rng = random.Random(5)
+    rarity = np.array([rng.randrange(60) for _ in range(line_dedup.COUNTERS)], dtype=np.uint8)
+    for n in [*range(4, 60), 86, 87, 108, 174, 175, 400]:
+        for _ in range(6):
+            words = rng.sample(range(10**6), 2 * n)
+            gone = rng.randint(0, n // 5)
+            new = max(k for k in range(n) if 100 * (n - gone) >= 80 * (n + k))  # as different as similar lines can be
+            one, other = (listed_places(" ".join(f"w{w}" for w in line), rarity) for line in (words[:n], words[gone : n + new]))
+            assert one & other
+            assert len(one) <= max(10, n // 2) + 5
+
+
 def test_short_copies_and_lines_with_a_changed_word_are_repeats(spark):
     line = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(1, f"Short heading\n{line}"), (2, f"short heading\n\n{line.replace('five', 'other')}")], "doc_id long, text string")
