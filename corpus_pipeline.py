@@ -15,7 +15,7 @@ from statweave.llm.line_dedup import without_repeated_lines
 from statweave.llm.packing import pack_documents
 from statweave.llm.quality_rules import keep_good_documents
 from statweave.llm.set_join import one_of_each
-from statweave.llm.storage import read_table, saved
+from statweave.llm.storage import read_table, saved, small_batches
 from statweave.llm.tokens import vocabulary_path
 
 
@@ -57,6 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table: a row per piece of a document with its place in a sequence."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statweave.llm import decontaminate, line_dedup, set_join, sharding
 from statweave.llm.components import connected_components
 from statweave.llm.shingles import shingle_sets, word_hashes
+from statweave.llm.storage import BATCH_ROWS, small_batches
 
 ROWS = "doc_id long, text string, component_id string, ids string"
 
@@ -212,3 +213,11 @@ def test_shards_hold_whole_rows(spark):
             held[r.shard] += sum(len(str(v)) for v in r[:3] if v is not None)
             assert not r.shard or f"shard={r.shard}/" in r.file
         assert max(held.values()) <= limit
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in batches)
+    before = spark.conf.get(BATCH_ROWS)
+    with small_batches(spark, 100):
+        assert [r.n for r in spark.range(0, 250, 1, 1).mapInArrow(sizes, "n long").collect()] == [100, 100, 50]
+    assert spark.conf.get(BATCH_ROWS) == before
